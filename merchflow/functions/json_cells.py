@@ -12,6 +12,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 MISSING = "missing"
 NULL = "null"
@@ -55,7 +56,7 @@ def as_string(cell: Column) -> Column:
     return F.try_variant_get(cell, "$", "string")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _member_repr(payload: pd.Series, name: pd.Series) -> pd.Series:
     """Python's repr of one member of a JSON object (NULL input gives NULL)."""
     out = []
