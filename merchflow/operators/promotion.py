@@ -94,8 +94,15 @@ def limit_order_groups(queue: DataFrame, n: int | None) -> DataFrame:
     return queue.join(refs, queue["paypal_reference"].eqNullSafe(refs["paypal_reference"]), "left_semi")
 
 
-def script_lines(order_entry: DataFrame) -> DataFrame:
-    cleaned = entry_rules(select_queue(order_entry))
+def _queue(order_entry: DataFrame, arrived_by=None) -> DataFrame:
+    queue = select_queue(order_entry)
+    if arrived_by is not None:
+        queue = queue.filter(F.col("created_at") <= F.lit(arrived_by).cast("timestamp"))
+    return queue
+
+
+def script_lines(order_entry: DataFrame, arrived_by=None) -> DataFrame:
+    cleaned = entry_rules(_queue(order_entry, arrived_by))
     return cleaned.select(
         F.col("id").alias("line_key"),
         "ok",
@@ -116,8 +123,8 @@ def script_lines(order_entry: DataFrame) -> DataFrame:
     )
 
 
-def sql_lines(order_entry: DataFrame, limit: int | None = None) -> DataFrame:
-    queue = limit_order_groups(select_queue(order_entry), limit)
+def sql_lines(order_entry: DataFrame, limit: int | None = None, arrived_by=None) -> DataFrame:
+    queue = limit_order_groups(_queue(order_entry, arrived_by), limit)
     handle, handle_error = text.sql_handle_rule(F.col("insta_handle"))
     return queue.select(
         F.col("id").alias("line_key"),
@@ -398,13 +405,18 @@ def mark_outcomes(order_entry: DataFrame, outcomes: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-def promote_entries(t: ShopTables, profile: str = "script", limit: int | None = None) -> Promotion:
-    """Promote the staging queue of ``t`` under the ``script`` or ``sql`` rules."""
+def promote_entries(
+    t: ShopTables, profile: str = "script", limit: int | None = None, arrived_by=None
+) -> Promotion:
+    """Promote the staging queue of ``t`` under the ``script`` or ``sql`` rules.
+
+    ``arrived_by`` (a timestamp) limits the queue to rows created up to that time.
+    """
     p = PROFILES[profile]
     if p.name == "sql":
-        lines = sql_lines(t.order_entry, limit)
+        lines = sql_lines(t.order_entry, limit, arrived_by)
     elif p.name == "script":
-        lines = script_lines(t.order_entry)
+        lines = script_lines(t.order_entry, arrived_by)
     else:
         raise ValueError("the sheet profile promotes sheet rows; use promote_sheet")
     return promote(t, lines, p)
@@ -444,3 +456,92 @@ def run_summary(run: Promotion, queued_any: Column | None = None) -> DataFrame:
         "errors",
         F.when(F.col("_orders") == 0, F.lit("No unprocessed entries found.")).alias("message"),
     )
+
+
+# Views of one run, one per promotion step ------------------------------------------------
+
+def grouped_orders(run: Promotion) -> DataFrame:
+    """One row per order: header fields, line count and the ids of its lines ascending."""
+    ids = run.line_facts.groupBy("orank").agg(F.sort_array(F.collect_list("line_key")).alias("entry_ids"))
+    return run.orders.join(ids, "orank").select(
+        F.col("group_ref").alias("paypal_reference"),
+        F.col("h.first_line").alias("first_entry_id"),
+        F.col("h.handle").alias("insta_handle"),
+        F.col("h.customer_name").alias("customer_name"),
+        F.col("h.order_date").alias("order_date"),
+        F.col("h.status").alias("status"),
+        "line_count",
+        "entry_ids",
+    )
+
+
+def resolved_variants(run: Promotion) -> DataFrame:
+    return run.line_facts.select(
+        F.col("line_key").alias("entry_id"),
+        F.col("code").alias("variant_code"),
+        F.col("variant_key").isNotNull().alias("found"),
+        "variant_key",
+        F.col("stock").alias("current_stock"),
+    )
+
+
+def duplicate_orders(run: Promotion) -> DataFrame:
+    return run.orders.select(
+        F.col("group_ref").alias("paypal_reference"),
+        F.col("existing_order_number").isNotNull().alias("duplicate"),
+        "existing_order_number",
+    )
+
+
+def order_verdicts(run: Promotion) -> DataFrame:
+    return run.orders.select(F.col("group_ref").alias("paypal_reference"), "accepted")
+
+
+def rejection_reasons(run: Promotion) -> DataFrame:
+    return run.orders.filter(~F.col("accepted")).select(
+        F.col("group_ref").alias("paypal_reference"), F.col("message").alias("error_note")
+    )
+
+
+def order_numbers(run: Promotion) -> DataFrame:
+    return run.orders.filter("accepted").select(F.col("group_ref").alias("paypal_reference"), "order_number")
+
+
+def customers_after(t: ShopTables, run: Promotion) -> DataFrame:
+    old = t.customers.select("insta_handle", "customer_name", F.lit(False).alias("is_new"))
+    new = run.new_customers.select("insta_handle", "customer_name", F.lit(True).alias("is_new"))
+    return old.unionByName(new)
+
+
+def order_headers(run: Promotion) -> DataFrame:
+    return run.new_orders.select(
+        F.col("order_id").alias("order_number"),
+        F.col("handle").alias("insta_handle"),
+        "order_date",
+        "status",
+        "paypal_reference",
+    )
+
+
+def order_item_rows(run: Promotion) -> DataFrame:
+    return run.new_items.select(
+        F.col("entry_key").alias("entry_id"),
+        "order_number",
+        F.col("variant_id").alias("variant_key"),
+        "quantity",
+        "unit_price",
+    )
+
+
+def stock_after(run: Promotion) -> DataFrame:
+    return run.stock.select("id", "variant_id", "current_stock")
+
+
+def entry_flags(t: ShopTables, run: Promotion) -> DataFrame:
+    return mark_outcomes(t.order_entry, run.outcomes).select("id", "processed", "error_note")
+
+
+def entry_outcomes(run: Promotion, key: str = "entry_id") -> DataFrame:
+    return run.outcomes.select(
+        F.col("line_key").alias(key), "processed", "error_note", "order_number", "insta_handle"
+    )

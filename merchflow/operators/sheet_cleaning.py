@@ -124,7 +124,7 @@ def date_rule(cell: Cell) -> tuple[Column, Column]:
     date_part = F.when(
         (cell.kind == "str") & written.rlike(DATE_TEXT), F.regexp_extract(written, DATE_TEXT, 1)
     )
-    parsed = F.try_to_date(date_part, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(date_part, "yyyy-MM-dd")
     error = F.when(
         parsed.isNull(),
         F.concat(F.lit("order_date: expected YYYY-MM-DD format, got "), cell.raw_quoted()),

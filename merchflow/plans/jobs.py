@@ -7,10 +7,15 @@ Jobs that publish tables write under the session's shared work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from merchflow.operators import cleansing, reports, sheet_cleaning
+from merchflow.operators import audit, cleansing, dashboard, intake, promotion, reports, sheet_cleaning
+from merchflow.plans import incremental, publish
+from merchflow.session import fresh_work_path
 from merchflow.sources import sheet
-from merchflow.sources.tables import load_shop_tables, load_report, read_table
+from merchflow.sources.snapshots import SnapshotStore
+from merchflow.sources.tables import load_report, load_shop_tables, read_table
+from merchflow.streaming import streams
 
 
 def _tables(spark: SparkSession, root: str, *names: str):
@@ -137,3 +142,218 @@ def clean_statuses(spark: SparkSession, root: str) -> DataFrame:
 
 def unwrap_links(spark: SparkSession, root: str) -> DataFrame:
     return sheet_cleaning.unwrap_links(read_table(spark, root, "sheet_rows"))
+
+
+# Promotion -------------------------------------------------------------------------------
+
+PROMOTION_INPUTS = ("order_entry", "customers", "shop_orders", "order_items", "product_variants")
+
+
+def _promotion(spark: SparkSession, root: str, profile: str = "script", limit: int | None = None):
+    t = _tables(spark, root, *PROMOTION_INPUTS)
+    return t, promotion.promote_entries(t, profile, limit)
+
+
+def _published_outcomes(spark, t, run, name: str, key: str) -> DataFrame:
+    store = SnapshotStore(spark, fresh_work_path(spark, name))
+    path = publish.publish_promotion(store, t, run, name)
+    out = store.read(path, publish.OUTCOMES)
+    return out.select(F.col("line_key").alias(key), "processed", "error_note", "order_number", "insta_handle")
+
+
+def promote_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Promote the staging queue (default rules), publish the new tables, return line outcomes."""
+    t, run = _promotion(spark, root)
+    return _published_outcomes(spark, t, run, "promote_orders", "entry_id")
+
+
+def promote_orders_sql(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    t, run = _promotion(spark, root, "sql", limit)
+    return _published_outcomes(spark, t, run, "promote_orders_sql", "entry_id")
+
+
+def promote_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants")
+    run = promotion.promote_sheet(t, read_table(spark, root, "sheet_rows"))
+    return _published_outcomes(spark, t, run, "promote_sheet_rows", "position")
+
+
+def group_orders(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.grouped_orders(_promotion(spark, root)[1])
+
+
+def resolve_variants(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.resolved_variants(_promotion(spark, root)[1])
+
+
+def reject_duplicate_orders(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.duplicate_orders(_promotion(spark, root)[1])
+
+
+def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.order_verdicts(_promotion(spark, root)[1])
+
+
+def explain_rejections(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.rejection_reasons(_promotion(spark, root)[1])
+
+
+def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+    t, run = _promotion(spark, root)
+    return promotion.customers_after(t, run)
+
+
+def assign_order_ids(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.order_numbers(_promotion(spark, root)[1])
+
+
+def build_orders(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.order_headers(_promotion(spark, root)[1])
+
+
+def build_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.order_item_rows(_promotion(spark, root)[1])
+
+
+def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.stock_after(_promotion(spark, root)[1])
+
+
+def mark_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    t, run = _promotion(spark, root)
+    return promotion.entry_flags(t, run)
+
+
+def limit_order_groups(spark: SparkSession, root: str, n: int | None = None) -> DataFrame:
+    queue = cleansing.select_queue(read_table(spark, root, "order_entry"))
+    return promotion.limit_order_groups(queue, n).select(F.col("id").alias("entry_id"), "paypal_reference")
+
+
+def stock_after_promotion(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, *PROMOTION_INPUTS, "products")
+    return dashboard.stock_after_promotion(t)
+
+
+def run_summary(spark: SparkSession, root: str, limit: int | None = None, cap: int | None = None) -> DataFrame:
+    return dashboard.run_summary(_tables(spark, root, *PROMOTION_INPUTS), limit, cap)
+
+
+def promote_incremental(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:
+    """Promote in ``runs`` arrival windows spanning the queue, each run published as a snapshot."""
+    t = _tables(spark, root, *PROMOTION_INPUTS)
+    store = SnapshotStore(spark, fresh_work_path(spark, "promote_incremental"))
+    return incremental.promote_incremental(store, t, incremental.even_cutoffs(t.order_entry, runs))
+
+
+# Dashboard documents ---------------------------------------------------------------------
+
+def export_json(spark: SparkSession, root: str) -> DataFrame:
+    """The paid monthly report as one JSON document, written to a folder and read back."""
+    t = _tables(spark, root, "order_items", "shop_orders", "product_variants", "products")
+    path = fresh_work_path(spark, "export_json")
+    dashboard.monthly_paid_json(t).coalesce(1).write.text(path)
+    return spark.read.text(path).select(F.col("value").alias("doc"))
+
+
+def dashboard_metadata_json(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.metadata_json(_tables(spark, root, "order_entry", "customers", "shop_orders", "order_items"))
+
+
+# Intake ----------------------------------------------------------------------------------
+
+INTAKE_INPUTS = ("product_variants", "products", "order_entry")
+
+
+def prefill_prices(spark: SparkSession, root: str) -> DataFrame:
+    return intake.prefill_prices(read_table(spark, root, "intake_requests"), _tables(spark, root, *INTAKE_INPUTS))
+
+
+def validate_intake(spark: SparkSession, root: str) -> DataFrame:
+    return intake.validate_intake(read_table(spark, root, "intake_requests"), _tables(spark, root, *INTAKE_INPUTS))
+
+
+def append_entries(spark: SparkSession, root: str) -> DataFrame:
+    rows = intake.append_entries(read_table(spark, root, "intake_requests"), _tables(spark, root, *INTAKE_INPUTS))
+    return rows.drop("id")
+
+
+def intake_orders(spark: SparkSession, root: str) -> DataFrame:
+    results, _ = intake.intake(read_table(spark, root, "intake_requests"), _tables(spark, root, *INTAKE_INPUTS))
+    return results
+
+
+def enforce_row_caps(spark: SparkSession, root: str, intake_cap: int = 50, order_cap: int = 100) -> DataFrame:
+    t = _tables(spark, root, "product_variants", "order_entry", "shop_orders")
+    return intake.enforce_row_caps(read_table(spark, root, "intake_requests"), t, intake_cap, order_cap)
+
+
+def append_restocks(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, "restock_log", "product_variants")
+    return intake.append_restocks(t.restock_log, t.product_variants).select("id", "ok", "error", "restocked_at")
+
+
+def intake_then_promote(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Stage form submissions, then promote under the stored-function rules; the run's summary."""
+    t = _tables(spark, root, *PROMOTION_INPUTS, "products")
+    _, new_rows = intake.intake(read_table(spark, root, "intake_requests"), t)
+    enlarged = intake.with_appended(t, new_rows)
+    run = promotion.promote_entries(enlarged, "sql", limit)
+    store = SnapshotStore(spark, fresh_work_path(spark, "intake_then_promote"))
+    publish.publish_promotion(store, enlarged, run, "intake-then-promote")
+    return promotion.run_summary(run)
+
+
+# Audits ----------------------------------------------------------------------------------
+
+def audit_values(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_values(_tables(spark, root))
+
+
+def audit_unique(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_unique(_tables(spark, root))
+
+
+def audit_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_foreign_keys(_tables(spark, root))
+
+
+def audit_split_ratios(spark: SparkSession, root: str) -> DataFrame:
+    return audit.audit_split_ratios(_tables(spark, root, "profit_splits"))
+
+
+# Snapshots -------------------------------------------------------------------------------
+
+def write_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Promote, then publish the five changed tables as one snapshot; their row counts."""
+    t, run = _promotion(spark, root)
+    after = promotion.tables_after(t, run)
+    store = SnapshotStore(spark, fresh_work_path(spark, "write_tables"))
+    tables = {n: getattr(after, n) for n in publish.CHANGED_BY_PROMOTION}
+    return publish.write_tables(store, tables, "promotion")
+
+
+def reset_tables(spark: SparkSession, root: str) -> DataFrame:
+    store = SnapshotStore(spark, fresh_work_path(spark, "reset_tables"))
+    return publish.reset_tables(store, _tables(spark, root))
+
+
+# Streams ---------------------------------------------------------------------------------
+
+def stream_quarantine_entries(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_work_path(spark, "stream_quarantine_entries")
+    return streams.stream_quarantine_entries(spark, root, out, glob="order_entry.parquet")
+
+
+def stream_intake_requests(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_work_path(spark, "stream_intake_requests")
+    catalog = _tables(spark, root, *INTAKE_INPUTS)
+    return streams.stream_intake_requests(spark, root, catalog, out, glob="intake_requests.parquet")
+
+
+def stream_promote_entries(spark: SparkSession, root: str) -> DataFrame:
+    work = fresh_work_path(spark, "stream_promote_entries")
+    baseline = _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants")
+    store = SnapshotStore(spark, f"{work}/store")
+    return streams.stream_promote_entries(
+        spark, root, baseline, store, f"{work}/_checkpoint", glob="order_entry.parquet"
+    )
