@@ -38,10 +38,14 @@ def element(variant: Column, index: int) -> Column:
 
 def kind(cell: Column) -> Column:
     """The Python type a JSON value loads as, or 'missing' / 'null'."""
-    schema = F.schema_of_variant(cell)
+    return kind_from_schema(cell, F.schema_of_variant(cell))
+
+
+def kind_from_schema(cell: Column, schema: Column) -> Column:
+    """``kind`` given the cell's ``schema_of_variant``, computed once by the caller."""
     return (
         F.when(cell.isNull(), F.lit(MISSING))
-        .when(F.is_variant_null(cell), F.lit(NULL))
+        .when(schema == "VOID", F.lit(NULL))
         .when(schema == "STRING", F.lit("str"))
         .when(schema == "BOOLEAN", F.lit("bool"))
         .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("int"))
@@ -56,30 +60,43 @@ def as_string(cell: Column) -> Column:
     return F.try_variant_get(cell, "$", "string")
 
 
-@F.pandas_udf(T.StringType())
-def _member_repr(payload: pd.Series, name: pd.Series) -> pd.Series:
-    """Python's repr of one member of a JSON object (NULL input gives NULL)."""
-    out = []
-    for text, key in zip(payload, name):
-        if text is None or key is None:
-            out.append(None)
+# Members whose error messages print the raw cell.
+RAW_MEMBERS = ("order_date", "variant_id", "quantity", "unit_price")
+_RAW_TYPE = T.StructType([T.StructField(m, T.StringType(), True) for m in RAW_MEMBERS])
+
+
+@F.pandas_udf(_RAW_TYPE)
+def _member_reprs(payload: pd.Series) -> pd.DataFrame:
+    """Python's repr of the raw members of a JSON object (NULL input gives NULLs)."""
+    rows = []
+    for text in payload:
+        if text is None:
+            rows.append((None,) * len(RAW_MEMBERS))
             continue
         try:
-            out.append(repr(json.loads(text)[key]))
-        except (ValueError, KeyError, TypeError):
-            out.append(None)
-    return pd.Series(out, dtype="object")
+            doc = json.loads(text)
+        except ValueError:
+            rows.append((None,) * len(RAW_MEMBERS))
+            continue
+        rows.append(tuple(repr(doc[m]) if m in doc else None for m in RAW_MEMBERS))
+    return pd.DataFrame(rows, columns=list(RAW_MEMBERS), dtype="object")
 
 
-def python_text(payload: Column, cell: Column, cell_kind: Column, name: str) -> Column:
-    """The cell as Python's ``f'{value}'`` prints it.
+def python_reprs(payload: Column, kinds: dict[str, Column]) -> Column:
+    """Python-rendered raw cells, computed only for rows where some member needs Python.
 
-    Text, None, booleans and integers are rendered natively. Floats, lists and objects need
-    Python's own formatting (shortest float repr, single quotes, key order as written), so only
-    those rows are sent, in Arrow batches, to a small helper that loads the member and prints it.
+    Floats (shortest repr), lists and objects (single quotes, key order as written) are
+    printed by Python itself; rows are sent in Arrow batches, one call per row.
     """
-    needs_python = cell_kind.isin("float", "list", "dict")
-    rendered = _member_repr(F.when(needs_python, payload), F.lit(name))
+    needs = None
+    for m in RAW_MEMBERS:
+        term = kinds[m].isin("float", "list", "dict")
+        needs = term if needs is None else (needs | term)
+    return _member_reprs(F.when(needs, payload))
+
+
+def python_text(cell: Column, cell_kind: Column, rendered: Column) -> Column:
+    """The cell as Python's ``f'{value}'`` prints it; ``rendered`` is its python_reprs field."""
     return (
         F.when(cell_kind == "str", as_string(cell))
         .when(cell_kind.isin(MISSING, NULL), F.lit("None"))

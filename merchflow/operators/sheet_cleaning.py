@@ -29,138 +29,279 @@ MAX_INT = 2147483647
 
 
 class Cell:
-    """One member of a sheet row: its VARIANT, JSON kind and the row's payload text."""
+    """One member of a sheet row: its VARIANT, JSON kind and Python-rendered raw text."""
 
-    def __init__(self, name: str, cells_col: str = "cells", payload_col: str = "payload"):
+    def __init__(self, name: str):
         self.name = name
-        self.value = F.col(f"{cells_col}.{name}")
-        self.kind = json_cells.kind(self.value)
-        self.payload = F.col(payload_col)
+        self.value = sheet.cell(name)
+        self.kind = sheet.kind_of(name)
 
     def text(self) -> Column:
         return json_cells.as_string(self.value)
 
     def raw(self) -> Column:
-        return json_cells.python_text(self.payload, self.value, self.kind, self.name)
+        return json_cells.python_text(self.value, self.kind, F.col(f"raw_{self.name}"))
 
     def raw_quoted(self) -> Column:
         return F.concat(F.lit("'"), self.raw(), F.lit("'"))
 
 
-def text_rule(cell: Cell, field: str) -> tuple[Column, Column]:
-    """Text or null; trimmed; screened for SQL and HTML. Returns (value, error)."""
-    stripped = text.py_strip(cell.text())
-    type_error = F.when(
+class Rule:
+    """A cell rule in stages, each stage one projection so no value is computed twice.
+
+    ``helpers`` are columns the core needs (in dependency order), ``core`` is the parsed
+    value before checks, ``error`` the message from the core, ``value`` the result.
+    """
+
+    field: str
+
+    def helpers(self) -> list[tuple[str, Column]]:
+        return []
+
+    def core(self) -> Column:
+        raise NotImplementedError
+
+    def error(self, core: Column) -> Column:
+        raise NotImplementedError
+
+    def value(self, core: Column, error: Column) -> Column:
+        return F.when(error.isNull(), core)
+
+
+def _type_error(cell: Cell, field: str) -> Column:
+    return F.when(
         ~cell.kind.isin("str", json_cells.MISSING, json_cells.NULL),
         F.concat(F.lit(f"{field}: expected text, got "), cell.kind),
     )
-    error = F.coalesce(type_error, F.when(cell.kind == "str", text.screen_rule(field, stripped)))
-    return F.when(error.isNull() & (cell.kind == "str"), stripped), error
 
 
-def sheet_handle_rule(cell: Cell) -> tuple[Column, Column]:
+class TextRule(Rule):
+    """Text or null; trimmed; screened for SQL and HTML."""
+
+    def __init__(self, member: str):
+        self.field = member
+        self.cell = Cell(member)
+
+    def core(self) -> Column:
+        return text.py_strip(self.cell.text())
+
+    def error(self, core: Column) -> Column:
+        return F.coalesce(
+            _type_error(self.cell, self.field),
+            F.when(self.cell.kind == "str", text.screen_rule(self.field, core)),
+        )
+
+    def value(self, core: Column, error: Column) -> Column:
+        return F.when(error.isNull() & (self.cell.kind == "str"), core)
+
+
+class HandleRule(Rule):
     """Text rule, then the handle rule; a missing, null or empty handle has no valid characters."""
-    stripped, error = text_rule(cell, "insta_handle")
-    normalized = F.lower(F.regexp_replace(F.coalesce(stripped, F.lit("")), "^@+", ""))
-    alphabet_error = F.when(
-        ~normalized.rlike(text.UNICODE_HANDLE_PATTERN),
-        F.concat(F.lit("insta_handle: invalid characters in '"), normalized, F.lit("'")),
-    )
-    error = F.coalesce(error, alphabet_error)
-    return F.when(error.isNull(), normalized), error
 
+    field = "insta_handle"
 
-def reference_rule(cell: Cell) -> tuple[Column, Column]:
-    value, error = text_rule(cell, "paypal_reference")
-    missing = F.when(
-        cell.kind.isin(json_cells.MISSING, json_cells.NULL),
-        F.lit("paypal_reference: must not be empty"),
-    )
-    error = F.coalesce(error, missing)
-    return F.when(error.isNull(), value), error
+    def __init__(self):
+        self.cell = Cell("insta_handle")
 
+    def helpers(self):
+        return [("_h_stripped", text.py_strip(self.cell.text()))]
 
-def quantity_rule(cell: Cell) -> tuple[Column, Column]:
+    def core(self) -> Column:
+        return F.lower(F.regexp_replace(F.coalesce(F.col("_h_stripped"), F.lit("")), "^@+", ""))
+
+    def error(self, core: Column) -> Column:
+        return F.coalesce(
+            _type_error(self.cell, self.field),
+            F.when(self.cell.kind == "str", text.screen_rule(self.field, F.col("_h_stripped"))),
+            F.when(
+                ~core.rlike(text.UNICODE_HANDLE_PATTERN),
+                F.concat(F.lit("insta_handle: invalid characters in '"), core, F.lit("'")),
+            ),
+        )
+
+
+class ReferenceRule(TextRule):
+    def __init__(self):
+        super().__init__("paypal_reference")
+
+    def error(self, core: Column) -> Column:
+        missing = F.when(
+            self.cell.kind.isin(json_cells.MISSING, json_cells.NULL), F.lit("paypal_reference: must not be empty")
+        )
+        return F.coalesce(super().error(core), missing)
+
+
+class QuantityRule(Rule):
     """A whole number > 0: numbers keep their integer part, true is 1, integer text parses."""
-    as_double = F.try_variant_get(cell.value, "$", "double")
-    stripped = text.py_strip(cell.text())
-    number = (
-        F.when(cell.kind == "int", F.try_variant_get(cell.value, "$", "bigint"))
-        .when(cell.kind == "float", as_double.try_cast("bigint"))
-        .when(cell.kind == "bool", F.when(F.try_variant_get(cell.value, "$", "boolean"), 1).otherwise(0))
-        .when((cell.kind == "str") & stripped.rlike(INTEGER_TEXT), stripped.try_cast("bigint"))
-        .cast("bigint")
-    )
-    error = (
-        F.when(number.isNull(), F.concat(F.lit("quantity: expected integer, got "), cell.raw_quoted()))
-        .when(number <= 0, F.lit("quantity: must be greater than 0"))
-        .when(number > MAX_INT, F.concat(F.lit("quantity: expected integer, got "), cell.raw_quoted()))
-    )
-    return F.when(error.isNull(), number.cast("int")), error
 
+    field = "quantity"
+
+    def __init__(self):
+        self.cell = Cell("quantity")
+
+    def helpers(self):
+        return [("_q_text", text.py_strip(self.cell.text()))]
+
+    def core(self) -> Column:
+        c = self.cell
+        stripped = F.col("_q_text")
+        return (
+            F.when(c.kind == "int", F.try_variant_get(c.value, "$", "bigint"))
+            .when(c.kind == "float", F.try_variant_get(c.value, "$", "double").try_cast("bigint"))
+            .when(c.kind == "bool", F.when(F.try_variant_get(c.value, "$", "boolean"), 1).otherwise(0))
+            .when((c.kind == "str") & stripped.rlike(INTEGER_TEXT), stripped.try_cast("bigint"))
+            .cast("bigint")
+        )
+
+    def error(self, core: Column) -> Column:
+        bad = F.concat(F.lit("quantity: expected integer, got "), self.cell.raw_quoted())
+        return (
+            F.when(core.isNull(), bad)
+            .when(core <= 0, F.lit("quantity: must be greater than 0"))
+            .when(core > MAX_INT, bad)
+        )
+
+    def value(self, core: Column, error: Column) -> Column:
+        return F.when(error.isNull(), core.cast("int"))
 
-def price_rule(cell: Cell) -> tuple[Column, Column]:
+
+class PriceRule(Rule):
     """A number rounded half away from zero to two places, exactly, then required >= 0."""
-    stripped = text.py_strip(cell.text())
-    exact = (
-        F.when(cell.kind.isin("int", "float"), F.try_variant_get(cell.value, "$", "decimal(38,18)"))
-        .when(
-            cell.kind == "bool",
-            F.when(F.try_variant_get(cell.value, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,18)"),
+
+    field = "unit_price"
+
+    def __init__(self):
+        self.cell = Cell("unit_price")
+
+    def helpers(self):
+        return [("_p_text", text.py_strip(self.cell.text()))]
+
+    def core(self) -> Column:
+        c = self.cell
+        stripped = F.col("_p_text")
+        exact = (
+            F.when(c.kind.isin("int", "float"), F.try_variant_get(c.value, "$", "decimal(38,18)"))
+            .when(
+                c.kind == "bool",
+                F.when(F.try_variant_get(c.value, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,18)"),
+            )
+            .when((c.kind == "str") & stripped.rlike(NUMBER_TEXT), stripped.try_cast("decimal(38,18)"))
+        )
+        return F.round(exact, 2).try_cast("decimal(10,2)")
+
+    def error(self, core: Column) -> Column:
+        return (
+            F.when(core.isNull(), F.concat(F.lit("unit_price: expected a number, got "), self.cell.raw_quoted()))
+            .when(core < 0, F.lit("unit_price: price cannot be negative"))
         )
-        .when((cell.kind == "str") & stripped.rlike(NUMBER_TEXT), stripped.try_cast("decimal(38,18)"))
-    )
-    rounded = F.round(exact, 2).try_cast("decimal(10,2)")
-    error = (
-        F.when(rounded.isNull(), F.concat(F.lit("unit_price: expected a number, got "), cell.raw_quoted()))
-        .when(rounded < 0, F.lit("unit_price: price cannot be negative"))
-    )
-    return F.when(error.isNull(), rounded), error
 
 
-def date_rule(cell: Cell) -> tuple[Column, Column]:
+class DateRule(Rule):
     """The calendar date as written; any time or offset is ignored, never applied."""
-    written = cell.text()
-    date_part = F.when(
-        (cell.kind == "str") & written.rlike(DATE_TEXT), F.regexp_extract(written, DATE_TEXT, 1)
-    )
-    parsed = F.try_to_date(date_part, "yyyy-MM-dd")
-    error = F.when(
-        parsed.isNull(),
-        F.concat(F.lit("order_date: expected YYYY-MM-DD format, got "), cell.raw_quoted()),
-    )
-    return F.when(error.isNull(), parsed), error
 
+    field = "order_date"
+
+    def __init__(self):
+        self.cell = Cell("order_date")
+
+    def helpers(self):
+        return [("_d_text", F.when(self.cell.kind == "str", self.cell.text()))]
+
+    def core(self) -> Column:
+        written = F.col("_d_text")
+        part = F.when(written.rlike(DATE_TEXT), F.regexp_extract(written, DATE_TEXT, 1))
+        return F.try_to_date(part, "yyyy-MM-dd")
 
-def status_rule(cell: Cell) -> tuple[Column, Column]:
+    def error(self, core: Column) -> Column:
+        return F.when(
+            core.isNull(), F.concat(F.lit("order_date: expected YYYY-MM-DD format, got "), self.cell.raw_quoted())
+        )
+
+
+class StatusRule(Rule):
     """Trimmed, lower-cased status; 'paid' when absent; any non-text value counts as ''."""
-    normalized = (
-        F.when(cell.kind == json_cells.MISSING, F.lit("paid"))
-        .when(cell.kind == "str", F.lower(text.py_strip(cell.text())))
-        .otherwise(F.lit(""))
-    )
-    return text.status_rule(normalized)
 
+    field = "status"
 
-def link_rule(cell: Cell) -> tuple[Column, Column]:
+    def __init__(self):
+        self.cell = Cell("status")
+
+    def core(self) -> Column:
+        c = self.cell
+        return (
+            F.when(c.kind == json_cells.MISSING, F.lit("paid"))
+            .when(c.kind == "str", F.lower(text.py_strip(c.text())))
+            .otherwise(F.lit(""))
+        )
+
+    def error(self, core: Column) -> Column:
+        return text.status_rule(core)[1]
+
+
+class LinkRule(Rule):
     """The variant code of a link cell: [{display_value}], [code] or a bare code, trimmed."""
-    first = json_cells.element(cell.value, 0)
-    first_kind = json_cells.kind(first)
-    display = F.variant_get(first, "$.display_value", "variant")
-    display_kind = json_cells.kind(display)
-    from_object = (
-        F.when(display_kind == json_cells.MISSING, F.lit(""))
-        .when(display_kind == "str", json_cells.as_string(display))
-    )
-    code = (
-        F.when((cell.kind == "list") & (first_kind == "dict"), from_object)
-        .when((cell.kind == "list") & (first_kind == "str"), json_cells.as_string(first))
-        .when(cell.kind == "str", cell.text())
-    )
-    error = F.when(
-        code.isNull(), F.concat(F.lit("variant_id: unexpected format "), cell.raw_quoted())
+
+    field = "variant_id"
+
+    def __init__(self):
+        self.cell = Cell("variant_id")
+
+    def helpers(self):
+        first = F.col("_l_first")
+        display = F.col("_l_display")
+        return [
+            ("_l_first", json_cells.element(self.cell.value, 0)),
+            ("_l_first_kind", json_cells.kind(first)),
+            ("_l_display", F.when(F.col("_l_first_kind") == "dict", F.variant_get(first, "$.display_value", "variant"))),
+            ("_l_display_kind", json_cells.kind(display)),
+        ]
+
+    def core(self) -> Column:
+        c = self.cell
+        first_kind = F.col("_l_first_kind")
+        display_kind = F.col("_l_display_kind")
+        from_object = (
+            F.when(display_kind == json_cells.MISSING, F.lit(""))
+            .when(display_kind == "str", json_cells.as_string(F.col("_l_display")))
+        )
+        return (
+            F.when((c.kind == "list") & (first_kind == "dict"), from_object)
+            .when((c.kind == "list") & (first_kind == "str"), json_cells.as_string(F.col("_l_first")))
+            .when(c.kind == "str", c.text())
+        )
+
+    def error(self, core: Column) -> Column:
+        return F.when(core.isNull(), F.concat(F.lit("variant_id: unexpected format "), self.cell.raw_quoted()))
+
+    def value(self, core: Column, error: Column) -> Column:
+        return F.when(error.isNull(), text.py_strip(core))
+
+
+def apply_rules(rows: DataFrame, rules: dict[str, Rule]) -> DataFrame:
+    """Add ``_v_<name>`` and ``_e_<name>`` for each rule, stage by stage."""
+    staged = rows
+    for name, rule in rules.items():
+        for helper, expr in rule.helpers():
+            staged = staged.select("*", expr.alias(helper))
+    staged = staged.select("*", *[r.core().alias(f"_c_{n}") for n, r in rules.items()])
+    staged = staged.select("*", *[r.error(F.col(f"_c_{n}")).alias(f"_e_{n}") for n, r in rules.items()])
+    return staged.select(
+        "*", *[r.value(F.col(f"_c_{n}"), F.col(f"_e_{n}")).alias(f"_v_{n}") for n, r in rules.items()]
     )
-    return F.when(error.isNull(), text.py_strip(code)), error
+
+
+# Field order of a sheet row: the first failing field gives the row's error.
+def row_rules() -> dict[str, Rule]:
+    return {
+        "customer_name": TextRule("customer_name"),
+        "insta_handle": HandleRule(),
+        "order_date": DateRule(),
+        "paypal_reference": ReferenceRule(),
+        "variant_code": LinkRule(),
+        "quantity": QuantityRule(),
+        "unit_price": PriceRule(),
+        "status": StatusRule(),
+    }
 
 
 def sheet_row_rules(rows: DataFrame) -> DataFrame:
@@ -168,68 +309,43 @@ def sheet_row_rules(rows: DataFrame) -> DataFrame:
 
     Adds ``ok``, ``error``, the cleaned ``c_*`` columns and ``normalized_handle``.
     """
-    name, name_error = text_rule(Cell("customer_name"), "customer_name")
-    handle, handle_error = sheet_handle_rule(Cell("insta_handle"))
-    order_date, date_error = date_rule(Cell("order_date"))
-    reference, reference_error = reference_rule(Cell("paypal_reference"))
-    code, code_error = link_rule(Cell("variant_id"))
-    quantity, quantity_error = quantity_rule(Cell("quantity"))
-    price, price_error = price_rule(Cell("unit_price"))
-    status, status_error = status_rule(Cell("status"))
-    checked = rows.select(
-        "*",
-        name.alias("_name"), name_error.alias("_e1"),
-        handle.alias("_handle"), handle_error.alias("_e2"),
-        order_date.alias("_date"), date_error.alias("_e3"),
-        reference.alias("_ref"), reference_error.alias("_e4"),
-        code.alias("_code"), code_error.alias("_e5"),
-        quantity.alias("_qty"), quantity_error.alias("_e6"),
-        price.alias("_price"), price_error.alias("_e7"),
-        status.alias("_status"), status_error.alias("_e8"),
-    )
-    error = text.first_error(*[F.col(f"_e{i}") for i in range(1, 9)])
-    ok = error.isNull()
-    out = checked.select(
+    rules = row_rules()
+    checked = apply_rules(sheet.with_raw_cells(rows), rules)
+    error = text.first_error(*[F.col(f"_e_{n}") for n in rules])
+    flagged = checked.select("*", error.alias("_error")).select("*", F.col("_error").isNull().alias("_ok"))
+    return flagged.select(
         *rows.columns,
-        ok.alias("ok"),
-        error.alias("error"),
-        F.when(ok, F.col("_name")).alias("c_customer_name"),
-        F.when(ok, F.col("_handle")).alias("c_insta_handle"),
-        F.when(ok, F.col("_date")).alias("c_order_date"),
-        F.when(ok, F.col("_ref")).alias("c_paypal_reference"),
-        F.when(ok, F.col("_code")).alias("c_variant_code"),
-        F.when(ok, F.col("_qty")).alias("c_quantity"),
-        F.when(ok, F.col("_price")).alias("c_unit_price"),
-        F.when(ok, F.col("_status")).alias("c_status"),
-        F.col("_handle").alias("normalized_handle"),
+        F.col("_ok").alias("ok"),
+        F.col("_error").alias("error"),
+        *[F.when(F.col("_ok"), F.col(f"_v_{n}")).alias(f"c_{n}") for n in rules],
+        F.col("_v_insta_handle").alias("normalized_handle"),
     )
-    return out
 
 
-def _per_position(sheet_rows: DataFrame, rule, name: str, value_name: str) -> DataFrame:
-    rows = sheet.parse_sheet_rows(sheet_rows)
-    value, error = rule(Cell(name))
-    return rows.select("position", value.alias(value_name), error.alias("error"))
+def _per_position(sheet_rows: DataFrame, rule: Rule, value_name: str) -> DataFrame:
+    rows = sheet.with_raw_cells(sheet.parse_sheet_rows(sheet_rows))
+    checked = apply_rules(rows, {"x": rule})
+    return checked.select("position", F.col("_v_x").alias(value_name), F.col("_e_x").alias("error"))
 
 
 def clean_quantities(sheet_rows: DataFrame) -> DataFrame:
-    return _per_position(sheet_rows, quantity_rule, "quantity", "quantity")
+    return _per_position(sheet_rows, QuantityRule(), "quantity")
 
 
 def clean_prices(sheet_rows: DataFrame) -> DataFrame:
-    return _per_position(sheet_rows, price_rule, "unit_price", "unit_price")
+    return _per_position(sheet_rows, PriceRule(), "unit_price")
 
 
 def clean_dates(sheet_rows: DataFrame) -> DataFrame:
-    return _per_position(sheet_rows, date_rule, "order_date", "order_date")
+    return _per_position(sheet_rows, DateRule(), "order_date")
 
 
 def clean_statuses(sheet_rows: DataFrame) -> DataFrame:
-    return _per_position(sheet_rows, status_rule, "status", "status")
+    return _per_position(sheet_rows, StatusRule(), "status")
 
 
 def unwrap_links(sheet_rows: DataFrame) -> DataFrame:
-    return _per_position(sheet_rows, link_rule, "variant_id", "code")
+    return _per_position(sheet_rows, LinkRule(), "code")
 
 
 def quarantine_sheet_rows(sheet_rows: DataFrame) -> DataFrame:

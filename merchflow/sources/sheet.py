@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from merchflow.functions import json_cells
+from merchflow.functions.distributed import materialize
 
 # Members of an exported row, as the spreadsheet names its columns.
 SHEET_MEMBERS = (
@@ -26,42 +27,69 @@ SHEET_MEMBERS = (
 )
 
 
+def cell(name: str) -> F.Column:
+    """The VARIANT cell of a member (NULL when absent or the payload is not an object)."""
+    return F.col(f"cell_{name}")
+
+
+def kind_of(name: str) -> F.Column:
+    """The JSON kind of a member's cell, computed once per row."""
+    return F.col(f"kind_{name}")
+
+
 def parse_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
     """One row per position (overlapping exports repeat rows identically), payload parsed.
 
-    Adds ``parsed`` (payload is a JSON object) and a ``cells`` struct with one VARIANT per
-    declared member; an unparsable payload has every cell NULL.
+    Adds ``parsed`` (payload is a JSON object), ``cell_<member>`` (a VARIANT per declared
+    member) and ``kind_<member>`` (its JSON type). Each is a top-level column produced by its
+    own projection, so the optimizer keeps it as one computed value instead of re-deriving it
+    wherever a rule refers to it.
     """
     unique = sheet_rows.dropDuplicates(["position"])
-    doc = json_cells.parse_payload(F.col("payload"))
-    parsed = unique.select("*", doc.alias("_doc"))
-    obj = json_cells.is_object(F.col("_doc"))
-    cells = F.struct(
-        *[F.when(obj, json_cells.member(F.col("_doc"), m)).alias(m) for m in SHEET_MEMBERS]
+    base = ["row_id", "position", "exported_at", "payload"]
+    parsed = unique.select(*base, json_cells.parse_payload(F.col("payload")).alias("_doc")).select(
+        *base, "_doc", json_cells.is_object(F.col("_doc")).alias("parsed")
+    )
+    cells = parsed.select(
+        *base,
+        "parsed",
+        *[F.when(F.col("parsed"), json_cells.member(F.col("_doc"), m)).alias(f"cell_{m}") for m in SHEET_MEMBERS],
     )
-    return parsed.select(
-        "row_id", "position", "exported_at", "payload", obj.alias("parsed"), cells.alias("cells")
+    typed = cells.select("*", *[F.schema_of_variant(cell(m)).alias(f"schema_{m}") for m in SHEET_MEMBERS])
+    return typed.select(
+        *base,
+        "parsed",
+        *[cell(m) for m in SHEET_MEMBERS],
+        *[json_cells.kind_from_schema(cell(m), F.col(f"schema_{m}")).alias(f"kind_{m}") for m in SHEET_MEMBERS],
     )
 
 
-def processed_flag(cells_col: str = "cells") -> F.Column:
+def with_raw_cells(rows: DataFrame) -> DataFrame:
+    """Adds ``raw_<member>``: the raw cells error messages print, rendered as Python prints them."""
+    kinds = {m: kind_of(m) for m in json_cells.RAW_MEMBERS}
+    rendered = rows.select("*", json_cells.python_reprs(F.col("payload"), kinds).alias("_raws"))
+    return rendered.select(
+        *rows.columns, *[F.col(f"_raws.{m}").alias(f"raw_{m}") for m in json_cells.RAW_MEMBERS]
+    )
+
+
+def processed_flag() -> F.Column:
     """The sheet's loose test ``processed == 1``: 1, 1.0 and true count; text '1' does not."""
-    cell = F.col(f"{cells_col}.processed")
-    k = json_cells.kind(cell)
-    numeric_one = F.try_variant_get(cell, "$", "double") == F.lit(1.0)
+    value = cell("processed")
+    k = kind_of("processed")
+    numeric_one = F.try_variant_get(value, "$", "double") == F.lit(1.0)
     return F.coalesce(
-        F.when(k == "bool", F.try_variant_get(cell, "$", "boolean"))
+        F.when(k == "bool", F.try_variant_get(value, "$", "boolean"))
         .when(k.isin("int", "float"), numeric_one)
         .otherwise(F.lit(False)),
         F.lit(False),
     )
 
 
-def paid_flag(cells_col: str = "cells") -> F.Column:
+def paid_flag() -> F.Column:
     """The status cell is exactly the text 'paid'."""
-    cell = F.col(f"{cells_col}.status")
     return F.coalesce(
-        (json_cells.kind(cell) == "str") & (json_cells.as_string(cell) == F.lit("paid")), F.lit(False)
+        (kind_of("status") == "str") & (json_cells.as_string(cell("status")) == F.lit("paid")), F.lit(False)
     )
 
 
@@ -76,8 +104,12 @@ def ingest_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
 
 
 def selected_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Parsed rows still to be promoted, with their payload and cells."""
-    rows = parse_sheet_rows(sheet_rows)
+    """Parsed rows still to be promoted, with their payload and cells.
+
+    The parsed rows are written once before filtering: a filter pushed below the parsing
+    projections would re-parse every payload for each flag it tests.
+    """
+    rows = materialize(parse_sheet_rows(sheet_rows))
     return rows.filter(F.col("parsed") & ~processed_flag() & paid_flag())
 
 
