@@ -132,3 +132,14 @@ SELECT id, customer_name, insta_handle, order_date, paypal_reference, variant_id
 FROM order_entry
 WHERE status = 'paid' AND processed = false
 """
+
+
+# Reference statement in DuckDB SQL for the queue selection.
+SELECT_QUEUE_SQL = """
+SELECT id, customer_name, insta_handle, order_date, paypal_reference, variant_id, quantity, unit_price,
+       status, processed, error_note, created_at
+FROM order_entry
+WHERE processed = false AND status = 'paid'
+"""
+
+REFERENCE_SQL = {"select_queue": SELECT_QUEUE_SQL}

@@ -166,3 +166,17 @@ def append_restocks(restock_log: DataFrame, variants: DataFrame, as_of: dt.datet
         "quantity_added",
         "notes",
     )
+
+
+# Reference statement in DuckDB SQL for price prefilling (one row per submission).
+PREFILL_PRICES_SQL = """
+WITH subs AS (SELECT DISTINCT ON (request_id) request_id, variant_id, unit_price FROM intake_requests)
+SELECT s.request_id,
+       COALESCE(s.unit_price, p.base_price, CAST(0 AS DECIMAL(10,2))) AS unit_price,
+       s.unit_price IS NULL AS prefilled
+FROM subs s
+LEFT JOIN product_variants v ON v.variant_id = s.variant_id
+LEFT JOIN products p ON p.id = v.product_id
+"""
+
+REFERENCE_SQL = {"prefill_prices": PREFILL_PRICES_SQL}

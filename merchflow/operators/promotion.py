@@ -545,3 +545,13 @@ def entry_outcomes(run: Promotion, key: str = "entry_id") -> DataFrame:
     return run.outcomes.select(
         F.col("line_key").alias(key), "processed", "error_note", "order_number", "insta_handle"
     )
+
+
+# Reference statement in DuckDB SQL for the reference limit with no limit set: the whole queue.
+LIMIT_ORDER_GROUPS_SQL = """
+SELECT id AS entry_id, paypal_reference
+FROM order_entry
+WHERE processed = false AND status = 'paid'
+"""
+
+REFERENCE_SQL = {"limit_order_groups": LIMIT_ORDER_GROUPS_SQL}
