@@ -9,10 +9,12 @@ bounds per (order, variant) row instead:
 * ``lo`` = demand of earlier orders already accepted,
 * ``hi`` = demand of earlier orders accepted or still undecided.
 
-An undecided order is accepted when ``hi + demand <= stock`` on all its variants, rejected when
-``lo + demand > stock`` on any. The earliest undecided order always has ``lo == hi``, so each
-round decides at least one order and no decision is revised; the result equals the sequential
-rule exactly. Variants whose total demand fits their stock never constrain anything and are
+An undecided order is rejected when ``lo + demand > stock`` on any of its variants. Orders
+rejected that way consume nothing, so they are left out of ``hi`` before the acceptance test:
+an undecided order is accepted when ``hi + demand <= stock`` on all its variants. The earliest
+undecided order always has ``lo == hi``, so each round decides at least one order and no
+decision is revised; the result equals the sequential rule exactly. Taking the rejections out
+of ``hi`` within the round roughly halves the number of rounds. Variants whose total demand fits their stock never constrain anything and are
 dropped before the first round; later rounds only touch variants that still have undecided
 orders. Prefix sums are chunked, so a best-selling variant is spread over many tasks.
 """
@@ -56,21 +58,29 @@ def allocate(demand: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> AllocationRe
         rounds += 1
         active = rows.filter(F.col("state") == UNDECIDED).select("variant_key").distinct()
         work = rows.join(active, "variant_key", "left_semi")
-        bounds = exclusive_prefix_sums(
-            work,
+        undecided = F.col("state") == UNDECIDED
+        low = exclusive_prefix_sums(
+            work, ["variant_key"], "orank", {"lo": F.when(F.col("state") == ACCEPTED, F.col("d")).otherwise(0)}, chunk_size
+        )
+        bust = (
+            low.filter(undecided & (F.col("lo") + F.col("d") > F.col("stock")))
+            .select("orank")
+            .distinct()
+            .withColumn("bust", F.lit(True))
+        )
+        marked = work.join(bust, "orank", "left").withColumn("bust", F.coalesce("bust", F.lit(False)))
+        high = exclusive_prefix_sums(
+            marked,
             ["variant_key"],
             "orank",
-            {
-                "lo": F.when(F.col("state") == ACCEPTED, F.col("d")).otherwise(0),
-                "hi": F.when(F.col("state") >= UNDECIDED, F.col("d")).otherwise(0),
-            },
+            {"hi": F.when((F.col("state") >= UNDECIDED) & ~F.col("bust"), F.col("d")).otherwise(0)},
             chunk_size,
         )
         decided = (
-            bounds.filter(F.col("state") == UNDECIDED)
+            high.filter(undecided)
             .groupBy("orank")
             .agg(
-                F.bool_or(F.col("lo") + F.col("d") > F.col("stock")).alias("bust"),
+                F.bool_or("bust").alias("bust"),
                 F.bool_and(F.col("hi") + F.col("d") <= F.col("stock")).alias("fits"),
             )
             .select(
