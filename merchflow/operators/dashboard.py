@@ -41,6 +41,8 @@ def metadata_json(t: ShopTables) -> DataFrame:
         F.struct(*QUEUE_FIELDS).alias("o"),
     )
     listed = queue.agg(F.transform(F.sort_array(F.collect_list(element)), lambda x: x["o"]).alias("queue"))
+    # Both sides are single-row aggregates; a constant key joins them on the executors.
+    both = counts.withColumn("_one", F.lit(1)).join(listed.withColumn("_one", F.lit(1)), "_one")
     doc = F.struct(
         F.struct(
             F.col("pending").alias("order_entry_pending"),
@@ -49,9 +51,9 @@ def metadata_json(t: ShopTables) -> DataFrame:
             F.col("orders").alias("orders"),
             F.col("items").alias("order_items"),
         ).alias("counts"),
-        listed.select("queue").scalar().alias("queue"),
+        F.col("queue"),
     )
-    return counts.select(F.to_json(doc, JSON_OPTIONS).alias("doc"))
+    return both.select(F.to_json(doc, JSON_OPTIONS).alias("doc"))
 
 
 def capped_summary(cap: int) -> str:

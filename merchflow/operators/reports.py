@@ -88,15 +88,13 @@ def join_split_rules(t: ShopTables) -> DataFrame:
     has at most rules x days-with-sales rows, so the join never compares all pairs.
     """
     days = daily_profit(t)
-    span = days.agg(F.min("order_date").alias("first_day"), F.max("order_date").alias("last_day"))
-    first_day = span.select("first_day").scalar()
-    last_day = span.select("last_day").scalar()
+    first_day, last_day = days.agg(F.min("order_date"), F.max("order_date")).first()
     rules = t.profit_splits.join(
         t.stakeholders.select(F.col("id").alias("stakeholder_id"), F.col("name").alias("stakeholder_name")),
         "stakeholder_id",
     )
-    lo = F.greatest(F.col("effective_from"), first_day)
-    hi = F.least(F.coalesce(F.col("effective_to"), last_day), last_day)
+    lo = F.greatest(F.col("effective_from"), F.lit(first_day))
+    hi = F.least(F.coalesce(F.col("effective_to"), F.lit(last_day)), F.lit(last_day))
     rule_days = rules.filter(lo <= hi).select(
         F.col("id").alias("split_id"),
         "stakeholder_name",
