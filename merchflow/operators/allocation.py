@@ -14,9 +14,12 @@ rejected that way consume nothing, so they are left out of ``hi`` before the acc
 an undecided order is accepted when ``hi + demand <= stock`` on all its variants. The earliest
 undecided order always has ``lo == hi``, so each round decides at least one order and no
 decision is revised; the result equals the sequential rule exactly. Taking the rejections out
-of ``hi`` within the round roughly halves the number of rounds. Variants whose total demand fits their stock never constrain anything and are
-dropped before the first round; later rounds only touch variants that still have undecided
-orders. Prefix sums are chunked, so a best-selling variant is spread over many tasks.
+of ``hi`` within the round roughly halves the number of rounds.
+
+Variants whose total demand fits their stock never constrain anything and are dropped before
+the first round. After each round, rows of variants with no undecided order left drop out as
+well, and the decisions of all rounds together are the result. Prefix sums are chunked, so a
+best-selling variant is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -49,16 +52,15 @@ def allocate(demand: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> AllocationRe
         F.sum("d").alias("total"), F.first("stock").alias("stock")
     )
     tight = totals.filter(F.col("total") > F.col("stock")).select("variant_key")
-    rows = demand.join(tight, "variant_key", "left_semi").select(
+    work = demand.join(tight, "variant_key", "left_semi").select(
         "orank", "variant_key", "d", "stock", F.lit(UNDECIDED).alias("state")
     )
-    rows = materialize(rows)
+    work = materialize(work)
+    undecided = F.col("state") == UNDECIDED
+    settled: list[DataFrame] = []
     rounds = 0
-    while rows.filter(F.col("state") == UNDECIDED).limit(1).count() > 0:
+    while not work.isEmpty():
         rounds += 1
-        active = rows.filter(F.col("state") == UNDECIDED).select("variant_key").distinct()
-        work = rows.join(active, "variant_key", "left_semi")
-        undecided = F.col("state") == UNDECIDED
         low = exclusive_prefix_sums(
             work, ["variant_key"], "orank", {"lo": F.when(F.col("state") == ACCEPTED, F.col("d")).otherwise(0)}, chunk_size
         )
@@ -89,14 +91,31 @@ def allocate(demand: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> AllocationRe
             )
             .filter(F.col("new_state") != UNDECIDED)
         )
-        rows = rows.join(decided, "orank", "left").select(
+        decided = materialize(decided)
+        settled.append(decided)
+        updated = work.join(decided, "orank", "left").select(
             "orank", "variant_key", "d", "stock", F.coalesce("new_state", "state").alias("state")
         )
-        rows = materialize(rows)
-    decisions = rows.groupBy("orank").agg((F.max("state") == ACCEPTED).alias("accepted"))
+        # Rows of variants with no undecided order left never change again and only belong to
+        # decided orders (an undecided order keeps all its variants active), so they leave the loop.
+        active = updated.filter(undecided).select("variant_key").distinct()
+        work = materialize(updated.join(active, "variant_key", "left_semi"))
+    decisions = _union_all(
+        [d.select("orank", (F.col("new_state") == ACCEPTED).alias("accepted")) for d in settled],
+        demand.sparkSession,
+    )
     return AllocationResult(decisions=decisions, rounds=rounds)
 
 
+def _union_all(frames: list[DataFrame], spark) -> DataFrame:
+    if not frames:
+        return spark.createDataFrame([], "orank bigint, accepted boolean")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def stock_seen(
     lines: DataFrame, accepted_demand: DataFrame, chunk_size: int = DEFAULT_CHUNK
 ) -> DataFrame:
