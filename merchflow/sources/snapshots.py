@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,10 +94,16 @@ class SnapshotStore:
         entries = self._entries()
         seq = (entries[-1][0] + 1) if entries else 1
         path = f"{self._snapshot_dir()}/{seq:08d}-{run_id}"
-        counts = {}
-        for name, df in tables.items():
+
+        def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+            name, df = item
             df.write.mode("errorifexists").parquet(f"{path}/{name}.parquet")
-            counts[name] = self.spark.read.parquet(f"{path}/{name}.parquet").count()
+            return name, self.spark.read.parquet(f"{path}/{name}.parquet").count()
+
+        # The tables are independent jobs; submitting them together lets small ones share the
+        # cluster instead of queueing. Any failure raises before the marker is written.
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            counts = dict(pool.map(write, tables.items()))
         marker = {"run_id": run_id, "sequence": seq, "row_counts": counts, **(facts or {})}
         stream = self._fs.create(self._Path(f"{path}/{MARKER}"), False)
         try:
