@@ -168,6 +168,12 @@ def append_restocks(restock_log: DataFrame, variants: DataFrame, as_of: dt.datet
     )
 
 
+def logged_restocks(restock_log: DataFrame, checked: DataFrame) -> DataFrame:
+    """The log with accepted incoming records appended; ids already logged are not added twice."""
+    fresh = checked.filter("ok").join(restock_log.select("id"), "id", "left_anti")
+    return restock_log.unionByName(fresh.select(*restock_log.columns))
+
+
 # Reference statement in DuckDB SQL for price prefilling (one row per submission).
 PREFILL_PRICES_SQL = """
 WITH subs AS (SELECT DISTINCT ON (request_id) request_id, variant_id, unit_price FROM intake_requests)

@@ -273,13 +273,25 @@ def validate_intake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_entries(spark: SparkSession, root: str) -> DataFrame:
-    rows = intake.append_entries(read_table(spark, root, "intake_requests"), _tables(spark, root, *INTAKE_INPUTS))
-    return rows.drop("id")
+    """Append valid submissions to the staging queue (one snapshot); return the appended rows."""
+    t = _tables(spark, root, *INTAKE_INPUTS)
+    rows = intake.append_entries(read_table(spark, root, "intake_requests"), t)
+    store = SnapshotStore(spark, fresh_work_path(spark, "append_entries"))
+    path = store.publish(
+        {"order_entry": intake.with_appended(t, rows).order_entry, "staged_requests": rows}, "append-entries"
+    )
+    return store.read(path, "staged_requests").drop("id")
 
 
 def intake_orders(spark: SparkSession, root: str) -> DataFrame:
-    results, _ = intake.intake(read_table(spark, root, "intake_requests"), _tables(spark, root, *INTAKE_INPUTS))
-    return results
+    """Prefill, validate and stage submissions; the queue and every verdict are published together."""
+    t = _tables(spark, root, *INTAKE_INPUTS)
+    results, new_rows = intake.intake(read_table(spark, root, "intake_requests"), t)
+    store = SnapshotStore(spark, fresh_work_path(spark, "intake_orders"))
+    path = store.publish(
+        {"order_entry": intake.with_appended(t, new_rows).order_entry, "intake_results": results}, "intake-orders"
+    )
+    return store.read(path, "intake_results")
 
 
 def enforce_row_caps(spark: SparkSession, root: str, intake_cap: int = 50, order_cap: int = 100) -> DataFrame:
@@ -288,8 +300,18 @@ def enforce_row_caps(spark: SparkSession, root: str, intake_cap: int = 50, order
 
 
 def append_restocks(spark: SparkSession, root: str) -> DataFrame:
+    """Check the log's records as incoming ones and publish the log with the accepted appended.
+
+    Stock is never touched. Records already in the log (same id) are not appended again, so
+    re-running over the same records leaves the log as it is.
+    """
     t = _tables(spark, root, "restock_log", "product_variants")
-    return intake.append_restocks(t.restock_log, t.product_variants).select("id", "ok", "error", "restocked_at")
+    checked = intake.append_restocks(t.restock_log, t.product_variants)
+    store = SnapshotStore(spark, fresh_work_path(spark, "append_restocks"))
+    path = store.publish(
+        {"restock_log": intake.logged_restocks(t.restock_log, checked), "restock_checks": checked}, "append-restocks"
+    )
+    return store.read(path, "restock_checks").select("id", "ok", "error", "restocked_at")
 
 
 def intake_then_promote(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
