@@ -125,15 +125,6 @@ def split_quarantine(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cleaned.filter(F.col("ok")), cleaned.filter(~F.col("ok"))
 
 
-# Reference SQL (DuckDB) for the queue selection over the stored table.
-SELECT_QUEUE_SQL = """
-SELECT id, customer_name, insta_handle, order_date, paypal_reference, variant_id, quantity,
-       unit_price, status, processed, error_note, created_at
-FROM order_entry
-WHERE status = 'paid' AND processed = false
-"""
-
-
 # Reference statement in DuckDB SQL for the queue selection.
 SELECT_QUEUE_SQL = """
 SELECT id, customer_name, insta_handle, order_date, paypal_reference, variant_id, quantity, unit_price,

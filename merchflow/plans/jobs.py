@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from merchflow.operators import audit, cleansing, dashboard, intake, promotion, reports, sheet_cleaning
 from merchflow.plans import incremental, publish
+from merchflow.functions.distributed import materialize
 from merchflow.session import fresh_work_path
 from merchflow.sources import sheet
 from merchflow.sources.snapshots import SnapshotStore
@@ -22,6 +23,20 @@ def _tables(spark: SparkSession, root: str, *names: str):
     return load_shop_tables(spark, root, names=names or None)
 
 
+def _publish(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> tuple[SnapshotStore, str]:
+    """Write ``tables`` as one snapshot in a new folder for this run of job ``name``."""
+    store = SnapshotStore(spark, fresh_work_path(spark, name))
+    return store, store.publish(tables, name)
+
+
+def _published_split(spark: SparkSession, name: str, cleaned: DataFrame) -> DataFrame:
+    """Write clean and quarantined rows as two tables of one snapshot; return both read back."""
+    cleaned = materialize(cleaned)
+    good, bad = cleansing.split_quarantine(cleaned)
+    store, path = _publish(spark, name, {"clean": good, "quarantined": bad})
+    return store.read(path, "clean").unionByName(store.read(path, "quarantined"))
+
+
 # Reports --------------------------------------------------------------------------------
 
 def monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +126,9 @@ def clean_handles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_entries(spark: SparkSession, root: str) -> DataFrame:
-    return cleansing.quarantine_entries(read_table(spark, root, "order_entry"))
+    """Clean the queue; clean and quarantined rows are written, then returned together."""
+    cleaned = cleansing.quarantine_entries(read_table(spark, root, "order_entry"))
+    return _published_split(spark, "quarantine_entries", cleaned)
 
 
 # Spreadsheet exports ---------------------------------------------------------------------
@@ -121,7 +138,9 @@ def ingest_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
-    return sheet_cleaning.quarantine_sheet_rows(read_table(spark, root, "sheet_rows"))
+    """Clean the selected sheet rows; clean and quarantined rows are written, then returned."""
+    cleaned = sheet_cleaning.quarantine_sheet_rows(read_table(spark, root, "sheet_rows"))
+    return _published_split(spark, "quarantine_sheet_rows", cleaned)
 
 
 def clean_quantities(spark: SparkSession, root: str) -> DataFrame:
@@ -154,9 +173,9 @@ def _promotion(spark: SparkSession, root: str, profile: str = "script", limit: i
     return t, promotion.promote_entries(t, profile, limit)
 
 
-def _published_outcomes(spark, t, run, name: str, key: str) -> DataFrame:
+def _published_outcomes(spark, t, run, name: str, key: str, extra: dict | None = None) -> DataFrame:
     store = SnapshotStore(spark, fresh_work_path(spark, name))
-    path = publish.publish_promotion(store, t, run, name)
+    path = publish.publish_promotion(store, t, run, name, extra=extra)
     out = store.read(path, publish.OUTCOMES)
     return out.select(F.col("line_key").alias(key), "processed", "error_note", "order_number", "insta_handle")
 
@@ -169,13 +188,15 @@ def promote_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def promote_orders_sql(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
     t, run = _promotion(spark, root, "sql", limit)
-    return _published_outcomes(spark, t, run, "promote_orders_sql", "entry_id")
+    summary = {"run_summary": promotion.run_summary(run)}
+    return _published_outcomes(spark, t, run, "promote_orders_sql", "entry_id", summary)
 
 
 def promote_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants")
     run = promotion.promote_sheet(t, read_table(spark, root, "sheet_rows"))
-    return _published_outcomes(spark, t, run, "promote_sheet_rows", "position")
+    links = {"links": reports.link_records(promotion.tables_after(t, run))}
+    return _published_outcomes(spark, t, run, "promote_sheet_rows", "position", links)
 
 
 def group_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -208,19 +229,26 @@ def assign_order_ids(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_orders(spark: SparkSession, root: str) -> DataFrame:
-    return promotion.order_headers(_promotion(spark, root)[1])
+    t, run = _promotion(spark, root)
+    _publish(spark, "build_orders", {"shop_orders": promotion.tables_after(t, run).shop_orders})
+    return promotion.order_headers(run)
 
 
 def build_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return promotion.order_item_rows(_promotion(spark, root)[1])
+    t, run = _promotion(spark, root)
+    _publish(spark, "build_order_items", {"order_items": promotion.tables_after(t, run).order_items})
+    return promotion.order_item_rows(run)
 
 
 def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
-    return promotion.stock_after(_promotion(spark, root)[1])
+    t, run = _promotion(spark, root)
+    _publish(spark, "decrement_stock", {"product_variants": promotion.tables_after(t, run).product_variants})
+    return promotion.stock_after(run)
 
 
 def mark_outcomes(spark: SparkSession, root: str) -> DataFrame:
     t, run = _promotion(spark, root)
+    _publish(spark, "mark_outcomes", {"order_entry": promotion.tables_after(t, run).order_entry})
     return promotion.entry_flags(t, run)
 
 
@@ -320,9 +348,15 @@ def intake_then_promote(spark: SparkSession, root: str, limit: int | None = None
     _, new_rows = intake.intake(read_table(spark, root, "intake_requests"), t)
     enlarged = intake.with_appended(t, new_rows)
     run = promotion.promote_entries(enlarged, "sql", limit)
+    after = promotion.tables_after(enlarged, run)
     store = SnapshotStore(spark, fresh_work_path(spark, "intake_then_promote"))
-    publish.publish_promotion(store, enlarged, run, "intake-then-promote")
-    return promotion.run_summary(run)
+    dashboard_views = {
+        "run_summary": promotion.run_summary(run),
+        "dashboard_counts": reports.dashboard_counts(after),
+        "queue_listing": reports.queue_listing(after),
+    }
+    path = publish.publish_promotion(store, enlarged, run, "intake-then-promote", extra=dashboard_views)
+    return store.read(path, "run_summary")
 
 
 # Audits ----------------------------------------------------------------------------------

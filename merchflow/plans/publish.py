@@ -30,14 +30,21 @@ def current_tables(store: SnapshotStore, baseline: ShopTables) -> ShopTables:
 
 
 def publish_promotion(
-    store: SnapshotStore, t: ShopTables, run: promotion.Promotion, run_id: str, facts: dict | None = None
+    store: SnapshotStore,
+    t: ShopTables,
+    run: promotion.Promotion,
+    run_id: str,
+    facts: dict | None = None,
+    extra: dict[str, DataFrame] | None = None,
 ) -> str:
+    """Publish the changed tables, the line outcomes and any ``extra`` tables as one snapshot."""
     after = promotion.tables_after(t, run)
     names = [n for n in CHANGED_BY_PROMOTION if not (run.profile.name == "sheet" and n == "order_entry")]
     tables = {n: getattr(after, n) for n in names}
     tables[OUTCOMES] = run.outcomes.select(
         "line_key", "processed", "error_note", "order_number", "insta_handle"
     )
+    tables.update(extra or {})
     return store.publish(tables, run_id, {"profile": run.profile.name, "rounds": run.rounds, **(facts or {})})
 
 
