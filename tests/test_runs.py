@@ -67,3 +67,21 @@ def test_stream_quarantine_matches_batch_across_restart(spark, data_dir):
     assert sorted(map(tuple, got.select(*columns).collect()), key=repr) == sorted(
         map(tuple, expected.select(*columns).collect()), key=repr
     )
+
+
+def test_promotion_rerun_on_same_input_publishes_identical_tables(spark, data_dir):
+    from merchflow.operators import promotion
+    from merchflow.plans import publish
+
+    t = load_shop_tables(spark, f"{data_dir}/sf0.001")
+    paths = []
+    for _ in range(2):
+        store = SnapshotStore(spark, _fresh())
+        paths.append((store, publish.publish_promotion(store, t, promotion.promote_entries(t, "script"), "run")))
+    (s1, p1), (s2, p2) = paths
+    for name in (*publish.CHANGED_BY_PROMOTION, publish.OUTCOMES):
+        a, b = s1.read(p1, name), s2.read(p2, name)
+        assert a.count() == b.count()
+        assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+    # The input tables are read, never written.
+    assert t.order_entry.count() == load_shop_tables(spark, f"{data_dir}/sf0.001").order_entry.count()
