@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.llm import byte_bpe, exact_dedup, quality, simhash, token_files, toxicity
+from merchflow.llm import byte_bpe, decontamination, exact_dedup, licenses, line_dedup, quality, simhash, token_files, toxicity
 from merchflow.llm.store import id_and_text
 from merchflow.session import fresh_work_path
 from merchflow.sources.tables import table_path
@@ -72,3 +72,18 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     labels = _read(spark, root, "labels").where(_fold(3) != 1).select("doc_id", F.col("quality").alias("label"))
     scored = quality.score_documents(documents, quality.train(documents, labels))
     return scored.select("doc_id", (_fold(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item."""
+    return decontamination.benchmark_leaks(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the lines that earlier text already has taken out."""
+    return line_dedup.deduplicate_lines(_read(spark, root, "documents"))
+
+
+def find_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the licences that its text states."""
+    return licenses.find_licenses(_read(spark, root, "documents"))
