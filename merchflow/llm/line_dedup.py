@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from merchflow.llm.components import connected_components
 from merchflow.llm.store import id_and_text, probably_in, stored, surely_not_in
 
-SHINGLE = 9
+SHINGLE = 12
 WORD_START = rf"(?<![0-9A-Za-zÀ-ɏ])(?=(\S.{{0,{SHINGLE - 1}}}))"
 BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8), (0, 4, 8), (1, 5, 6), (2, 3, 7))
 
