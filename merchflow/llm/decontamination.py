@@ -56,7 +56,7 @@ class TokenHashes(dict):
         elif core.lower() in UNITS:
             value = _hash("<unit>") | VALUE | ends
         else:
-            value = _hash(core.lower()) | ends | (CAPITAL if core[0].isupper() else 0)
+            value = _hash(core.lower()) | ends | (CAPITAL if core[0].isupper() and not core.isupper() else 0)
         self[raw] = value
         return value
 
@@ -98,8 +98,8 @@ def template_windows(texts: list[str], known: TokenHashes, window: int, whole_sh
     for k in range(window):
         inside = k < size[fits]
         following = token[np.minimum(fits + k, len(token) - 1)]
-        mixed = np.where(inside, (mixed ^ following) * np.uint64(0x9E3779B97F4A7C15), mixed)
-        mixed ^= mixed >> np.uint64(29)
+        step = (mixed ^ following) * np.uint64(0x9E3779B97F4A7C15)
+        mixed = np.where(inside, step ^ (step >> np.uint64(29)), mixed)
     return text_of[fits], fits, size[fits], mixed, place, slot, word, raw
 
 

@@ -29,9 +29,12 @@ def shingle_hashes(line: Column) -> Column:
 
 
 def band_minima(hashes: Column) -> Column:
-    """Nine minimum hashes: the nearest one to each of nine fixed numbers by XOR is a random choice."""
-    masks = [(i + 1) * 0x1C71C71C71C71C71 % (1 << 63) for i in range(9)]
-    return F.array(*[F.array_min(F.transform(hashes, lambda h, m=m: h.bitwiseXOR(F.lit(m)))) for m in masks])
+    """Nine minimum hashes: each orders the shingles by bits further down in the same hash."""
+
+    def lowest(skipped_bits: int) -> Column:
+        return F.array_min(F.transform(hashes, lambda h: F.shiftleft(h, skipped_bits)))
+
+    return F.array(*[lowest(6 * i) for i in range(9)])
 
 
 def bands_of(minima: Column) -> Column:

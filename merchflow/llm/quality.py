@@ -79,7 +79,7 @@ def train(documents: DataFrame, labels: DataFrame, max_documents: int = 4000, di
     """
     once = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     chosen = stored(once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents), "quality-sample")
-    rows = documents.join(chosen, "doc_id").mapInArrow(_vectors, "doc_id long, label int, vector binary").collect()
+    rows = documents.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(_vectors, "doc_id long, label int, vector binary").collect()
     rows.sort(key=lambda r: (r["doc_id"], bytes(r["vector"])))
     width = PAIR_TERMS + SHAPE_TERMS
     terms = np.frombuffer(b"".join(bytes(r["vector"]) for r in rows), np.float32).reshape(-1, width)

@@ -149,7 +149,7 @@ def _compared(cell: np.ndarray, home: np.ndarray, node: np.ndarray, value: np.nd
     at_home = np.flatnonzero(home)
     first, count = (starts + n_home)[of], (ends - starts - n_home)[of]
     found_a, found_b, held, step = [], [], 0, 0
-    live = np.flatnonzero(count > 1)
+    live = np.flatnonzero(count > 0)
     while len(live):
         i, j = at_home[live], first[live] + step
         near = (np.bitwise_count(value[i] ^ value[j]) <= max_bits) & (node[i] != node[j])

@@ -186,7 +186,7 @@ def train(
     once = labels.where(F.col("label").isNotNull()).groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     chosen = stored(once.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents), "toxicity-sample")
     sample = stored(
-        documents.join(chosen, "doc_id").mapInArrow(_sample_features(shared), "doc_id long, label int, features array<string>"),
+        documents.select("doc_id", "text").join(chosen, "doc_id").mapInArrow(_sample_features(shared), "doc_id long, label int, features array<string>"),
         "toxicity-features",
     )
     totals = {label: n for label, n in sample.groupBy("label").count().collect()}
