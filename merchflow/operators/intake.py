@@ -76,6 +76,11 @@ def validate_intake(intake_requests: DataFrame, t: ShopTables) -> DataFrame:
     return checked.select("request_id", F.col("error").isNull().alias("ok"), "error")
 
 
+def utc_date(instant: Column) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(instant, F.current_timezone()))
+
+
 def staged_rows(accepted: DataFrame, order_entry: DataFrame) -> DataFrame:
     """Accepted submissions as new order_entry rows: uncleaned values, defaults, fresh ids.
 
@@ -89,7 +94,7 @@ def staged_rows(accepted: DataFrame, order_entry: DataFrame) -> DataFrame:
         (top + F.col("request_id") - low + 1).alias("id"),
         "customer_name",
         "insta_handle",
-        F.coalesce(F.col("order_date"), F.to_date(F.col("submitted_at"))).alias("order_date"),
+        F.coalesce(F.col("order_date"), utc_date(F.col("submitted_at"))).alias("order_date"),
         "paypal_reference",
         "variant_id",
         "quantity",
@@ -169,7 +174,7 @@ def append_restocks(restock_log: DataFrame, variants: DataFrame, as_of: dt.datet
 
 
 def logged_restocks(restock_log: DataFrame, checked: DataFrame) -> DataFrame:
-    """The log with accepted incoming records appended; ids already logged are not added twice."""
+    """``restock_log`` with the accepted incoming records appended; an id it has isn't added twice."""
     fresh = checked.filter("ok").join(restock_log.select("id"), "id", "left_anti")
     return restock_log.unionByName(fresh.select(*restock_log.columns))
 

@@ -302,10 +302,9 @@ def _build(t, profile, lines, orders, line_facts, demand, base_number, rounds) -
     firsts = accepted.join(existing, "handle", "left_anti").groupBy("handle").agg(
         F.min_by(F.struct("customer_name", "order_number"), F.col("orank")).alias("f")
     )
-    new_customers = firsts.select(
-        (max_customer + F.col("f.order_number") - base_number).alias("id"),
-        F.col("f.customer_name").alias("customer_name"),
-        F.col("handle").alias("insta_handle"),
+    named = firsts.select("handle", F.col("f.customer_name").alias("customer_name"), F.col("f.order_number").alias("first_order"))
+    new_customers = dense_index(named, ["first_order"], "id", start=max_customer + 1).select(
+        "id", "customer_name", F.col("handle").alias("insta_handle")
     )
     customer_keys = existing.unionByName(
         new_customers.select(F.col("insta_handle").alias("handle"), F.col("id").alias("customer_id"))
@@ -324,11 +323,11 @@ def _build(t, profile, lines, orders, line_facts, demand, base_number, rounds) -
     )
 
     max_item = t.order_items.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
-    first_line = lines.select(F.min("line_key")).scalar()
-    new_items = line_facts.join(
+    item_lines = line_facts.join(
         new_orders.select("orank", F.col("id").alias("order_row"), F.col("order_id").alias("order_number")), "orank"
-    ).select(
-        (max_item + F.col("line_key") - first_line + 1).alias("id"),
+    )
+    new_items = dense_index(item_lines, ["line_key"], "id", start=max_item + 1).select(
+        "id",
         F.col("order_row").alias("order_id"),
         F.col("variant_key").alias("variant_id"),
         "quantity",
@@ -439,7 +438,7 @@ def tables_after(t: ShopTables, run: Promotion) -> ShopTables:
     return t.replace(**changes)
 
 
-def run_summary(run: Promotion, queued_any: Column | None = None) -> DataFrame:
+def run_summary(run: Promotion) -> DataFrame:
     """Orders processed and failed, failures as {ref, error} in reference order, and a message."""
     o = run.orders
     summary = o.agg(
@@ -458,12 +457,12 @@ def run_summary(run: Promotion, queued_any: Column | None = None) -> DataFrame:
     )
 
 
-# Views of one run, one per promotion step ------------------------------------------------
+# Steps before allocation ------------------------------------------------------------------
 
-def grouped_orders(run: Promotion) -> DataFrame:
+def grouped_orders(lines: DataFrame) -> DataFrame:
     """One row per order: header fields, line count and the ids of its lines ascending."""
-    ids = run.line_facts.groupBy("orank").agg(F.sort_array(F.collect_list("line_key")).alias("entry_ids"))
-    return run.orders.join(ids, "orank").select(
+    ids = lines.filter("ok").groupBy("group_ref").agg(F.sort_array(F.collect_list("line_key")).alias("entry_ids"))
+    return group_orders(lines).join(ids, "group_ref").select(
         F.col("group_ref").alias("paypal_reference"),
         F.col("h.first_line").alias("first_entry_id"),
         F.col("h.handle").alias("insta_handle"),
@@ -475,8 +474,9 @@ def grouped_orders(run: Promotion) -> DataFrame:
     )
 
 
-def resolved_variants(run: Promotion) -> DataFrame:
-    return run.line_facts.select(
+def resolved_variants(lines: DataFrame, product_variants: DataFrame) -> DataFrame:
+    """Each clean line's variant key and opening stock."""
+    return lines.filter("ok").join(catalog_codes(product_variants), "code", "left").select(
         F.col("line_key").alias("entry_id"),
         F.col("code").alias("variant_code"),
         F.col("variant_key").isNotNull().alias("found"),
@@ -485,14 +485,18 @@ def resolved_variants(run: Promotion) -> DataFrame:
     )
 
 
-def duplicate_orders(run: Promotion) -> DataFrame:
-    return run.orders.select(
+def duplicate_orders(lines: DataFrame, shop_orders: DataFrame) -> DataFrame:
+    """Each queued reference, and the stored order that already has it."""
+    queued = lines.filter("ok").select("group_ref").distinct()
+    return queued.join(existing_references(shop_orders), "group_ref", "left").select(
         F.col("group_ref").alias("paypal_reference"),
         F.col("existing_order_number").isNotNull().alias("duplicate"),
         "existing_order_number",
     )
 
 
+# Views of one run, one per later step -------------------------------------------------------
+
 def order_verdicts(run: Promotion) -> DataFrame:
     return run.orders.select(F.col("group_ref").alias("paypal_reference"), "accepted")
 
@@ -541,12 +545,6 @@ def entry_flags(t: ShopTables, run: Promotion) -> DataFrame:
     return mark_outcomes(t.order_entry, run.outcomes).select("id", "processed", "error_note")
 
 
-def entry_outcomes(run: Promotion, key: str = "entry_id") -> DataFrame:
-    return run.outcomes.select(
-        F.col("line_key").alias(key), "processed", "error_note", "order_number", "insta_handle"
-    )
-
-
 # Reference statement in DuckDB SQL for the reference limit with no limit set: the whole queue.
 LIMIT_ORDER_GROUPS_SQL = """
 SELECT id AS entry_id, paypal_reference

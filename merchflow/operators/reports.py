@@ -80,27 +80,30 @@ def daily_profit(t: ShopTables, status: str = "picked_up") -> DataFrame:
     )
 
 
-def join_split_rules(t: ShopTables) -> DataFrame:
-    """Each day's profit matched to every split rule in force that day (both ends inclusive).
+def _rule_days(t: ShopTables) -> DataFrame:
+    """Each split rule on every day it covers, within the span of order dates.
 
-    The range condition becomes an equi-join: each rule is expanded into the days it covers
-    within the span that has sales (open-ended rules stop at the last sale day). The expansion
-    has at most rules x days-with-sales rows, so the join never compares all pairs.
+    Open-ended rules stop at the last order's day, so there are at most rules x days rows.
     """
-    days = daily_profit(t)
-    first_day, last_day = days.agg(F.min("order_date"), F.max("order_date")).first()
+    first_day, last_day = t.shop_orders.agg(F.min("order_date"), F.max("order_date")).first()
     rules = t.profit_splits.join(
         t.stakeholders.select(F.col("id").alias("stakeholder_id"), F.col("name").alias("stakeholder_name")),
         "stakeholder_id",
     )
     lo = F.greatest(F.col("effective_from"), F.lit(first_day))
     hi = F.least(F.coalesce(F.col("effective_to"), F.lit(last_day)), F.lit(last_day))
-    rule_days = rules.filter(lo <= hi).select(
-        F.col("id").alias("split_id"),
-        "stakeholder_name",
-        "ratio",
-        F.explode(F.sequence(lo, hi)).alias("order_date"),
+    return rules.filter(lo <= hi).select(
+        F.col("id").alias("split_id"), "stakeholder_name", "ratio", F.explode(F.sequence(lo, hi)).alias("order_date")
     )
+
+
+def join_split_rules(t: ShopTables) -> DataFrame:
+    """Each day's profit matched to every split rule in force that day (both ends inclusive).
+
+    The range condition becomes an equi-join on the days each rule covers, so the join never
+    compares all pairs.
+    """
+    days, rule_days = daily_profit(t), _rule_days(t)
     joined = days.join(rule_days, "order_date")
     return joined.select(
         "order_date",
@@ -224,30 +227,97 @@ def embed_lookups(t: ShopTables) -> DataFrame:
 
 
 def link_records(t: ShopTables) -> DataFrame:
-    """Two-way links: each order with its item ids and all order ids of its customer.
+    """Every link between two records, readable from both sides.
+
+    Each key gives a row from its holder to the record it names and, if that record exists, the
+    same link the other way round. The output has at most two rows per key.
+    """
+
+    def links(holder: DataFrame, holder_name: str, key: str, target: DataFrame, target_name: str) -> DataFrame:
+        known = target.select(F.col("id").alias("to_id")).distinct().withColumn("found", F.lit(True))
+        held = holder.select(F.col("id").alias("from_id"), F.col(key).alias("to_id")).join(known, "to_id", "left")
+        found = F.coalesce("found", F.lit(False))
+
+        def side(a: str, a_id: str, b: str, b_id: str) -> F.Column:
+            return F.struct(
+                F.lit(a).alias("from_table"), F.col(a_id).alias("from_id"),
+                F.lit(b).alias("to_table"), F.col(b_id).alias("to_id"), found.alias("found"),
+            )
+
+        there, back = side(holder_name, "from_id", target_name, "to_id"), side(target_name, "to_id", holder_name, "from_id")
+        return held.select(F.inline(F.when(found, F.array(there, back)).otherwise(F.array(there))))
+
+    return (
+        links(t.shop_orders, "shop_orders", "customer_id", t.customers, "customers")
+        .unionByName(links(t.order_items, "order_items", "order_id", t.shop_orders, "shop_orders"))
+        .unionByName(links(t.order_items, "order_items", "variant_id", t.product_variants, "product_variants"))
+    )
+
 
-    The customer side lists every order of that customer on every one of its orders, so its
-    size per customer is the customer's order count, as the link itself defines.
+def pickup_list(t: ShopTables) -> DataFrame:
+    """What staff must hand out: paid orders that aren't picked up yet, with customer and goods.
+
+    Lines of one variant merge. An order without items, and goods whose variant, product or
+    customer is missing, stay on the list.
     """
-    items = t.order_items.groupBy(F.col("order_id").alias("id")).agg(
-        F.sort_array(F.collect_list("id")).alias("item_ids")
+    orders = t.shop_orders.filter(F.col("status") == "paid").select(
+        "id", F.col("order_id").alias("order_number"), "order_date", "customer_id"
     )
-    siblings = t.shop_orders.groupBy("customer_id").agg(
-        F.sort_array(F.collect_list("id")).alias("customer_order_ids")
+    goods = t.order_items.groupBy(F.col("order_id").alias("id"), F.col("variant_id").alias("variant_key")).agg(
+        F.sum("quantity").cast("bigint").alias("quantity")
     )
-    known = t.customers.select(F.col("id").alias("customer_id")).distinct().withColumn("_found", F.lit(True))
+    variants = t.product_variants.select(F.col("id").alias("variant_key"), "variant_id", "product_id", "size")
+    products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
+    customers = t.customers.select(F.col("id").alias("customer_id"), "insta_handle", "customer_name")
     rows = (
-        t.shop_orders.select("id", "customer_id")
-        .join(items, "id", "left")
-        .join(siblings, "customer_id", "left")
-        .join(known, "customer_id", "left")
+        orders.join(goods, "id", "left")
+        .join(variants, "variant_key", "left")
+        .join(products, "product_id", "left")
+        .join(customers, "customer_id", "left")
     )
     return rows.select(
-        "id",
-        "customer_id",
-        F.coalesce(F.col("_found"), F.lit(False)).alias("customer_found"),
-        F.coalesce(F.col("item_ids"), F.array().cast("array<bigint>")).alias("item_ids"),
-        F.coalesce(F.col("customer_order_ids"), F.array().cast("array<bigint>")).alias("customer_order_ids"),
+        "id", "variant_key", "order_number", "order_date", "insta_handle", "customer_name", "product_name", "size",
+        "variant_id", F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"),
+    )
+
+
+def product_sales(t: ShopTables) -> DataFrame:
+    """What each product sold, earned and has left; unsold products are listed with zeros."""
+    sold = sales_lines(t).groupBy("product_id").agg(
+        F.sum("quantity").alias("units_sold"),
+        F.count_distinct("order_number").alias("orders"),
+        *[F.sum(c).cast(MONEY_SUM).alias(c) for c in ("revenue", "cost", "profit")],
+        F.max("order_date").alias("last_sold"),
+    )
+    left = t.product_variants.groupBy("product_id").agg(F.sum("current_stock").alias("stock_left"))
+    rows = t.products.select(F.col("id").alias("product_id"), "name").join(sold, "product_id", "left").join(left, "product_id", "left")
+
+    def or_zero(name: str, kind: str) -> F.Column:
+        return F.coalesce(F.col(name), F.lit(0)).cast(kind).alias(name)
+
+    return rows.select(
+        "product_id", "name", or_zero("units_sold", "bigint"), or_zero("orders", "bigint"),
+        *[or_zero(c, MONEY_SUM) for c in ("revenue", "cost", "profit")], "last_sold", or_zero("stock_left", "bigint"),
+    )
+
+
+def reconcile_splits(t: ShopTables) -> DataFrame:
+    """Days with sales on which the split ratios in force don't add up to one, and the profit unshared."""
+    days = daily_profit(t)
+    in_force = _rule_days(t).groupBy("order_date").agg(
+        F.count(F.lit(1)).alias("rules"), F.sum("ratio").cast("decimal(38,4)").alias("ratio_total")
+    )
+    total = F.coalesce("ratio_total", F.lit(0).cast("decimal(38,4)"))
+    return (
+        days.join(in_force, "order_date", "left")
+        .select(
+            "order_date",
+            F.coalesce("rules", F.lit(0)).cast("bigint").alias("rules"),
+            total.alias("ratio_total"),
+            "day_profit",
+            (F.col("day_profit").cast("decimal(20,2)") * (1 - total).cast("decimal(10,4)")).cast(SHARE).alias("unshared"),
+        )
+        .filter(F.col("ratio_total") != 1)
     )
 
 
@@ -265,35 +335,6 @@ JOIN products p ON v.product_id = p.id
 WHERE o.status = 'picked_up'
 """
 
-MONTHLY_REVENUE_SQL = """
-SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month,
-       CAST(SUM(oi.quantity * oi.unit_price) AS DECIMAL(38,2)) AS revenue,
-       CAST(SUM(oi.quantity * p.procurement_price) AS DECIMAL(38,2)) AS cost,
-       CAST(SUM(oi.quantity * (oi.unit_price - p.procurement_price)) AS DECIMAL(38,2)) AS profit
-FROM order_items oi
-JOIN shop_orders o ON oi.order_id = o.id
-JOIN product_variants v ON oi.variant_id = v.id
-JOIN products p ON v.product_id = p.id
-WHERE o.status = 'picked_up'
-GROUP BY 1
-ORDER BY 1
-"""
-
-MONTHLY_REVENUE_PAID_SQL = """
-SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month,
-       strftime(CAST(date_trunc('month', o.order_date) AS DATE), '%b %Y') AS month_label,
-       CAST(SUM(oi.quantity * oi.unit_price) AS DECIMAL(38,2)) AS revenue,
-       CAST(SUM(oi.quantity * p.procurement_price) AS DECIMAL(38,2)) AS cost,
-       CAST(SUM(oi.quantity * (oi.unit_price - p.procurement_price)) AS DECIMAL(38,2)) AS profit
-FROM order_items oi
-JOIN shop_orders o ON oi.order_id = o.id
-JOIN product_variants v ON oi.variant_id = v.id
-JOIN products p ON v.product_id = p.id
-WHERE o.status = 'paid'
-GROUP BY 1, 2
-ORDER BY 1
-"""
-
 JOIN_SPLIT_RULES_SQL = """
 WITH days AS (
     SELECT o.order_date,
@@ -313,36 +354,6 @@ JOIN profit_splits s
 JOIN stakeholders k ON k.id = s.stakeholder_id
 """
 
-STAKEHOLDER_SPLIT_SQL = """
-WITH days AS (
-    SELECT o.order_date,
-           SUM(oi.quantity * (oi.unit_price - p.procurement_price)) AS day_profit
-    FROM order_items oi
-    JOIN shop_orders o ON oi.order_id = o.id
-    JOIN product_variants v ON oi.variant_id = v.id
-    JOIN products p ON v.product_id = p.id
-    WHERE o.status = 'picked_up'
-    GROUP BY o.order_date
-)
-SELECT CAST(date_trunc('month', d.order_date) AS DATE) AS month, k.name AS stakeholder,
-       CAST(SUM(d.day_profit * s.ratio) AS DECIMAL(38,6)) AS stakeholder_profit
-FROM days d
-JOIN profit_splits s
-  ON s.effective_from <= d.order_date AND (s.effective_to IS NULL OR d.order_date <= s.effective_to)
-JOIN stakeholders k ON k.id = s.stakeholder_id
-GROUP BY 1, 2
-ORDER BY 1, 2
-"""
-
-DASHBOARD_COUNTS_SQL = """
-SELECT (SELECT COUNT(*) FROM order_entry
-        WHERE status = 'paid' AND processed = false AND error_note IS NULL) AS pending,
-       (SELECT COUNT(*) FROM order_entry WHERE processed = false AND error_note IS NOT NULL) AS failed,
-       (SELECT COUNT(*) FROM customers) AS customers,
-       (SELECT COUNT(*) FROM shop_orders) AS orders,
-       (SELECT COUNT(*) FROM order_items) AS items
-"""
-
 STOCK_LEVELS_SQL = """
 SELECT id, variant_id, current_stock,
        CASE WHEN current_stock = 0 THEN 'out'
@@ -351,12 +362,6 @@ SELECT id, variant_id, current_stock,
 FROM product_variants
 """
 
-STOCK_OVERVIEW_SQL = """
-SELECT p.name AS product_name, v.size, v.current_stock
-FROM product_variants v JOIN products p ON v.product_id = p.id
-ORDER BY p.name, v.size NULLS LAST
-"""
-
 PRODUCT_CATALOG_SQL = """
 SELECT p.id, p.name, c.name AS category, p.base_price, p.procurement_price
 FROM products p LEFT JOIN product_categories c ON c.id = p.category_id
@@ -391,13 +396,8 @@ FROM shop_orders o LEFT JOIN customers c ON c.id = o.customer_id
 
 REFERENCE_SQL = {
     "sales_lines": SALES_LINES_SQL,
-    "monthly_revenue": MONTHLY_REVENUE_SQL,
-    "monthly_revenue_paid": MONTHLY_REVENUE_PAID_SQL,
     "join_split_rules": JOIN_SPLIT_RULES_SQL,
-    "stakeholder_split": STAKEHOLDER_SPLIT_SQL,
-    "dashboard_counts": DASHBOARD_COUNTS_SQL,
     "stock_levels": STOCK_LEVELS_SQL,
-    "stock_overview": STOCK_OVERVIEW_SQL,
     "product_catalog": PRODUCT_CATALOG_SQL,
     "variant_options": VARIANT_OPTIONS_SQL,
     "queue_listing": QUEUE_LISTING_SQL,

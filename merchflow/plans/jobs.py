@@ -1,7 +1,9 @@
 """Whole jobs: each reads the tables under a folder and returns its result as a DataFrame.
 
 Every job takes ``(spark, root)`` where ``root`` holds one ``<table>.parquet`` per table.
-Jobs that publish tables write under the session's shared work folder.
+Jobs that publish tables take ``store``, the folder of a lasting snapshot store. A run then starts
+from the tables that the last run left there. Without it, each call publishes to a new folder under
+the session's shared work folder and starts from ``root``.
 """
 
 from __future__ import annotations
@@ -9,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.operators import audit, cleansing, dashboard, intake, promotion, reports, sheet_cleaning
+from merchflow.operators import audit, cleansing, customers, dashboard, intake, promotion, reports, sheet_cleaning
 from merchflow.plans import incremental, publish
 from merchflow.functions.distributed import materialize
 from merchflow.session import fresh_work_path
@@ -29,6 +31,14 @@ def _publish(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> tu
     return store, store.publish(tables, name)
 
 
+def _store(spark: SparkSession, name: str, store: str | None) -> SnapshotStore:
+    return SnapshotStore(spark, store or fresh_work_path(spark, name))
+
+
+def _next_run(store: SnapshotStore, name: str) -> str:
+    return f"{name}-{len(store.complete_snapshots()) + 1:06d}"
+
+
 def _published_split(spark: SparkSession, name: str, cleaned: DataFrame) -> DataFrame:
     """Write clean and quarantined rows as two tables of one snapshot; return both read back."""
     cleaned = materialize(cleaned)
@@ -98,7 +108,34 @@ def embed_lookups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_records(spark: SparkSession, root: str) -> DataFrame:
-    return reports.link_records(_tables(spark, root, "shop_orders", "order_items", "customers"))
+    return reports.link_records(_tables(spark, root, "shop_orders", "order_items", "customers", "product_variants"))
+
+
+def pickup_list(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, "shop_orders", "customers", "order_items", "product_variants", "products")
+    return reports.pickup_list(t)
+
+
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, "products", "product_variants", "shop_orders", "order_items")
+    return reports.product_sales(t)
+
+
+def reconcile_splits(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(
+        spark, root, "order_items", "shop_orders", "product_variants", "products", "profit_splits", "stakeholders"
+    )
+    return reports.reconcile_splits(t)
+
+
+def merge_customers(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Merge customers of one identity and move their orders; both tables are published together."""
+    home = _store(spark, "merge_customers", store)
+    t = publish.current_tables(home, _tables(spark, root, "customers", "shop_orders"))
+    merged = materialize(customers.merge_customers(t))
+    after = customers.tables_after(t, merged)
+    home.publish({n: getattr(after, n) for n in ("customers", "shop_orders")}, _next_run(home, "merge-customers"))
+    return merged
 
 
 # Loading ---------------------------------------------------------------------------------
@@ -134,7 +171,10 @@ def quarantine_entries(spark: SparkSession, root: str) -> DataFrame:
 # Spreadsheet exports ---------------------------------------------------------------------
 
 def ingest_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
-    return sheet.ingest_sheet_rows(read_table(spark, root, "sheet_rows"))
+    """Flags of every exported row; rows whose payload can't be read are written aside."""
+    rows = read_table(spark, root, "sheet_rows")
+    _publish(spark, "ingest_sheet_rows", {"unparsable_sheet_rows": sheet.unparsable_rows(rows)})
+    return sheet.ingest_sheet_rows(rows)
 
 
 def quarantine_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -173,42 +213,65 @@ def _promotion(spark: SparkSession, root: str, profile: str = "script", limit: i
     return t, promotion.promote_entries(t, profile, limit)
 
 
-def _published_outcomes(spark, t, run, name: str, key: str, extra: dict | None = None) -> DataFrame:
-    store = SnapshotStore(spark, fresh_work_path(spark, name))
-    path = publish.publish_promotion(store, t, run, name, extra=extra)
+def _published_outcomes(store: SnapshotStore, t, run, name: str, key: str, extra: dict | None = None) -> DataFrame:
+    path = publish.publish_promotion(store, t, run, _next_run(store, name), extra=extra)
     out = store.read(path, publish.OUTCOMES)
     return out.select(F.col("line_key").alias(key), "processed", "error_note", "order_number", "insta_handle")
 
 
-def promote_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Promote the staging queue (default rules), publish the new tables, return line outcomes."""
-    t, run = _promotion(spark, root)
-    return _published_outcomes(spark, t, run, "promote_orders", "entry_id")
+def promote_orders(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Promote the staging queue (default rules), publish the new tables, return line outcomes.
+
+    On a lasting store, a further run retries the rows that failed against the stock then left.
+    """
+    home = _store(spark, "promote_orders", store)
+    t = publish.current_tables(home, _tables(spark, root, *PROMOTION_INPUTS))
+    return _published_outcomes(home, t, promotion.promote_entries(t), "promote_orders", "entry_id")
 
 
-def promote_orders_sql(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
-    t, run = _promotion(spark, root, "sql", limit)
+def promote_orders_sql(spark: SparkSession, root: str, limit: int | None = None, store: str | None = None) -> DataFrame:
+    home = _store(spark, "promote_orders_sql", store)
+    t = publish.current_tables(home, _tables(spark, root, *PROMOTION_INPUTS))
+    run = promotion.promote_entries(t, "sql", limit)
     summary = {"run_summary": promotion.run_summary(run)}
-    return _published_outcomes(spark, t, run, "promote_orders_sql", "entry_id", summary)
+    return _published_outcomes(home, t, run, "promote_orders_sql", "entry_id", summary)
 
 
-def promote_sheet_rows(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants")
-    run = promotion.promote_sheet(t, read_table(spark, root, "sheet_rows"))
-    links = {"links": reports.link_records(promotion.tables_after(t, run))}
-    return _published_outcomes(spark, t, run, "promote_sheet_rows", "position", links)
+def promote_sheet_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Promote the sheet's open rows; publish the tables, each row's flag and note, and the new links.
+
+    On a lasting store, rows that an earlier run promoted are left out of the next one.
+    """
+    home = _store(spark, "promote_sheet_rows", store)
+    t = publish.current_tables(home, _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants"))
+    rows = read_table(spark, root, "sheet_rows")
+    for snapshot in home.complete_snapshots():
+        if "sheet_flags" in snapshot["row_counts"]:
+            done = home.read(snapshot["path"], "sheet_flags").filter("processed").select("position")
+            rows = rows.join(done, "position", "left_anti")
+    run = promotion.promote_sheet(t, rows)
+    added = promotion.tables_after(t, run).replace(
+        shop_orders=run.new_orders.drop("handle", "orank"), order_items=run.new_items.drop("entry_key", "order_number")
+    )
+    flags = run.outcomes.select(F.col("line_key").alias("position"), "processed", "error_note")
+    extra = {"links": reports.link_records(added), "sheet_flags": flags}
+    return _published_outcomes(home, t, run, "promote_sheet_rows", "position", extra)
+
+
+def _queue_lines(spark: SparkSession, root: str) -> DataFrame:
+    return promotion.script_lines(read_table(spark, root, "order_entry"))
 
 
 def group_orders(spark: SparkSession, root: str) -> DataFrame:
-    return promotion.grouped_orders(_promotion(spark, root)[1])
+    return promotion.grouped_orders(_queue_lines(spark, root))
 
 
 def resolve_variants(spark: SparkSession, root: str) -> DataFrame:
-    return promotion.resolved_variants(_promotion(spark, root)[1])
+    return promotion.resolved_variants(_queue_lines(spark, root), read_table(spark, root, "product_variants"))
 
 
 def reject_duplicate_orders(spark: SparkSession, root: str) -> DataFrame:
-    return promotion.duplicate_orders(_promotion(spark, root)[1])
+    return promotion.duplicate_orders(_queue_lines(spark, root), read_table(spark, root, "shop_orders"))
 
 
 def allocate_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -266,11 +329,13 @@ def run_summary(spark: SparkSession, root: str, limit: int | None = None, cap: i
     return dashboard.run_summary(_tables(spark, root, *PROMOTION_INPUTS), limit, cap)
 
 
-def promote_incremental(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:
-    """Promote in ``runs`` arrival windows spanning the queue, each run published as a snapshot."""
+def promote_incremental(spark: SparkSession, root: str, runs: int = 4, store: str | None = None) -> DataFrame:
+    """Promote in ``runs`` arrival windows spanning the queue, each run published as a snapshot.
+
+    On a lasting store, windows that are done are skipped.
+    """
     t = _tables(spark, root, *PROMOTION_INPUTS)
-    store = SnapshotStore(spark, fresh_work_path(spark, "promote_incremental"))
-    return incremental.promote_incremental(store, t, incremental.even_cutoffs(t.order_entry, runs))
+    return incremental.promote_incremental(_store(spark, "promote_incremental", store), t, incremental.even_cutoffs(t.order_entry, runs))
 
 
 # Dashboard documents ---------------------------------------------------------------------
@@ -327,19 +392,19 @@ def enforce_row_caps(spark: SparkSession, root: str, intake_cap: int = 50, order
     return intake.enforce_row_caps(read_table(spark, root, "intake_requests"), t, intake_cap, order_cap)
 
 
-def append_restocks(spark: SparkSession, root: str) -> DataFrame:
-    """Check the log's records as incoming ones and publish the log with the accepted appended.
+def append_restocks(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Check the table's records as incoming ones and append the accepted ones to the store's log.
 
-    Stock is never touched. Records already in the log (same id) are not appended again, so
-    re-running over the same records leaves the log as it is.
+    Stock is never touched. The log is empty in a new store; a record it has isn't appended again.
     """
     t = _tables(spark, root, "restock_log", "product_variants")
+    home = _store(spark, "append_restocks", store)
+    logged = publish.current_tables(home, t.replace(restock_log=t.restock_log.limit(0))).restock_log
     checked = intake.append_restocks(t.restock_log, t.product_variants)
-    store = SnapshotStore(spark, fresh_work_path(spark, "append_restocks"))
-    path = store.publish(
-        {"restock_log": intake.logged_restocks(t.restock_log, checked), "restock_checks": checked}, "append-restocks"
+    path = home.publish(
+        {"restock_log": intake.logged_restocks(logged, checked), "restock_checks": checked}, _next_run(home, "append-restocks")
     )
-    return store.read(path, "restock_checks").select("id", "ok", "error", "restocked_at")
+    return home.read(path, "restock_checks").select("id", "ok", "error", "restocked_at")
 
 
 def intake_then_promote(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
@@ -379,37 +444,40 @@ def audit_split_ratios(spark: SparkSession, root: str) -> DataFrame:
 
 # Snapshots -------------------------------------------------------------------------------
 
-def write_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Promote, then publish the five changed tables as one snapshot; their row counts."""
+def write_tables(spark: SparkSession, root: str, store: str | None = None, run_id: str = "promotion") -> DataFrame:
+    """Promote, then publish the five changed tables as one snapshot; their row counts.
+
+    A run that the store already has isn't written again.
+    """
     t, run = _promotion(spark, root)
     after = promotion.tables_after(t, run)
-    store = SnapshotStore(spark, fresh_work_path(spark, "write_tables"))
     tables = {n: getattr(after, n) for n in publish.CHANGED_BY_PROMOTION}
-    return publish.write_tables(store, tables, "promotion")
+    return publish.write_tables(_store(spark, "write_tables", store), tables, run_id)
 
 
-def reset_tables(spark: SparkSession, root: str) -> DataFrame:
-    store = SnapshotStore(spark, fresh_work_path(spark, "reset_tables"))
-    return publish.reset_tables(store, _tables(spark, root))
+def reset_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    return publish.reset_tables(_store(spark, "reset_tables", store), _tables(spark, root))
 
 
 # Streams ---------------------------------------------------------------------------------
+# ``store`` is the folder a stream keeps its results and progress in; a later call resumes there.
 
-def stream_quarantine_entries(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_work_path(spark, "stream_quarantine_entries")
-    return streams.stream_quarantine_entries(spark, root, out, glob="order_entry.parquet")
+def stream_quarantine_entries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    out = store or fresh_work_path(spark, "stream_quarantine_entries")
+    source, glob = streams.table_source(spark, root, "order_entry")
+    return streams.stream_quarantine_entries(spark, source, out, glob=glob)
 
 
-def stream_intake_requests(spark: SparkSession, root: str) -> DataFrame:
-    out = fresh_work_path(spark, "stream_intake_requests")
+def stream_intake_requests(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    out = store or fresh_work_path(spark, "stream_intake_requests")
     catalog = _tables(spark, root, *INTAKE_INPUTS)
-    return streams.stream_intake_requests(spark, root, catalog, out, glob="intake_requests.parquet")
+    source, glob = streams.table_source(spark, root, "intake_requests")
+    return streams.stream_intake_requests(spark, source, catalog, out, glob=glob)
 
 
-def stream_promote_entries(spark: SparkSession, root: str) -> DataFrame:
-    work = fresh_work_path(spark, "stream_promote_entries")
+def stream_promote_entries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    work = store or fresh_work_path(spark, "stream_promote_entries")
     baseline = _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants")
-    store = SnapshotStore(spark, f"{work}/store")
-    return streams.stream_promote_entries(
-        spark, root, baseline, store, f"{work}/_checkpoint", glob="order_entry.parquet"
-    )
+    source, glob = streams.table_source(spark, root, "order_entry")
+    home = SnapshotStore(spark, f"{work}/store")
+    return streams.stream_promote_entries(spark, source, baseline, home, f"{work}/_checkpoint", glob=glob)

@@ -18,7 +18,7 @@ from merchflow.operators import cleansing, intake, promotion
 from merchflow.plans.publish import current_tables, latest_outcomes, publish_promotion
 from merchflow.sources import schemas
 from merchflow.sources.snapshots import SnapshotStore
-from merchflow.sources.tables import ShopTables, conform
+from merchflow.sources.tables import ShopTables, conform, table_path
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -31,7 +31,8 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
     """Rows written by earlier batches (all when ``before`` is None)."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
+    # with the schema declared, a folder whose first write never finished reads as empty
+    df = spark.read.schema(f"{schema}, batch bigint").parquet(path)
     if before is not None:
         df = df.filter(F.col("batch") < before)
     return df.drop("batch")
@@ -41,6 +42,14 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
+def table_source(spark: SparkSession, root: str, table: str) -> tuple[str, str | None]:
+    """(folder, file filter) to stream ``<root>/<table>.parquet`` from, be it a folder or one file."""
+    path = table_path(root, table)
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return (path, None) if files.getFileStatus(jvm_path).isDirectory() else (root, f"{table}.parquet")
+
+
 def file_stream(
     spark: SparkSession, source: str, table: str, glob: str | None = None, max_files: int | None = None
 ) -> DataFrame:
