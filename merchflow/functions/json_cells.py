@@ -82,17 +82,13 @@ def _member_reprs(payload: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=list(RAW_MEMBERS), dtype="object")
 
 
-def python_reprs(payload: Column, kinds: dict[str, Column]) -> Column:
-    """Python-rendered raw cells, computed only for rows where some member needs Python.
+def python_reprs(payload: Column, needed: Column) -> Column:
+    """Python-rendered raw cells of the rows where ``needed``; NULLs elsewhere.
 
-    Floats (shortest repr), lists and objects (single quotes, key order as written) are
-    printed by Python itself; rows are sent in Arrow batches, one call per row.
+    Floats (shortest repr), lists and objects (single quotes, key order as written) are printed by
+    Python itself, in Arrow batches.
     """
-    needs = None
-    for m in RAW_MEMBERS:
-        term = kinds[m].isin("float", "list", "dict")
-        needs = term if needs is None else (needs | term)
-    return _member_reprs(F.when(needs, payload))
+    return _member_reprs(F.when(needed, payload))
 
 
 def python_text(cell: Column, cell_kind: Column, rendered: Column) -> Column:

@@ -179,14 +179,13 @@ class PriceRule(Rule):
     def core(self) -> Column:
         c = self.cell
         stripped = F.col("_p_text")
-        exact = (
-            F.when(c.kind.isin("int", "float"), F.try_variant_get(c.value, "$", "decimal(38,18)"))
-            .when(
-                c.kind == "bool",
-                F.when(F.try_variant_get(c.value, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,18)"),
-            )
-            .when((c.kind == "str") & stripped.rlike(NUMBER_TEXT), stripped.try_cast("decimal(38,18)"))
+        written = (
+            F.when(c.kind.isin("int", "float"), c.text())
+            .when(c.kind == "bool", F.when(F.try_variant_get(c.value, "$", "boolean"), "1").otherwise("0"))
+            .when((c.kind == "str") & stripped.rlike(NUMBER_TEXT), stripped)
         )
+        # The third decimal alone decides; a cast of all of them would round once before.
+        exact = F.regexp_replace(written, r"(\.[0-9]{3})[0-9]+$", "$1").try_cast("decimal(38,18)")
         return F.round(exact, 2).try_cast("decimal(10,2)")
 
     def error(self, core: Column) -> Column:

@@ -64,10 +64,33 @@ def parse_sheet_rows(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+def _printed_by_python() -> F.Column:
+    """Rows with a cell whose rule may fail and whose message then needs Python's own rendering.
+
+    Well-formed links and numbers within range are the bulk of the rows, and stay out.
+    """
+
+    def beyond(name: str, limit: float) -> F.Column:
+        size = F.abs(F.try_variant_get(cell(name), "$", "double"))
+        return kind_of(name).isin("list", "dict") | ((kind_of(name) == "float") & F.coalesce(size > limit, F.lit(True)))
+
+    head = json_cells.element(cell("variant_id"), 0)
+    display = json_cells.kind(F.try_variant_get(head, "$.display_value", "variant"))
+    is_link = (json_cells.kind(head) == "str") | (
+        (json_cells.kind(head) == "dict") & display.isin("str", json_cells.MISSING)
+    )
+    return (
+        kind_of("order_date").isin("float", "list", "dict")
+        | kind_of("variant_id").isin("float", "dict")
+        | ((kind_of("variant_id") == "list") & ~is_link)
+        | beyond("quantity", 2e9)
+        | beyond("unit_price", 9e7)
+    )
+
+
 def with_raw_cells(rows: DataFrame) -> DataFrame:
     """Adds ``raw_<member>``: the raw cells error messages print, rendered as Python prints them."""
-    kinds = {m: kind_of(m) for m in json_cells.RAW_MEMBERS}
-    rendered = rows.select("*", json_cells.python_reprs(F.col("payload"), kinds).alias("_raws"))
+    rendered = rows.select("*", json_cells.python_reprs(F.col("payload"), _printed_by_python()).alias("_raws"))
     return rendered.select(
         *rows.columns, *[F.col(f"_raws.{m}").alias(f"raw_{m}") for m in json_cells.RAW_MEMBERS]
     )

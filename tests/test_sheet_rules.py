@@ -74,3 +74,12 @@ def test_quarantine_sheet_rows(spark, sheet_data):
                 if row[name] != value:
                     mismatches.append((pos, name, row[name], value))
     assert not mismatches, mismatches[:5]
+
+
+def test_prices_are_rounded_once(spark):
+    """Made-up cells whose digits beyond the third decimal must not round up first."""
+    prices = {'"0.00499999999999999999999"': "0.00", "0.00499999999999999999999": "0.00", '"2.675"': "2.68", "1e1": "10.00", "true": "1.00"}
+    rows = [(f"r{i}", i, f'{{"unit_price": {p}}}') for i, p in enumerate(prices)]
+    exported = spark.createDataFrame(rows, "row_id string, position bigint, payload string").selectExpr("*", "now() as exported_at")
+    got = sorted(sheet_cleaning.clean_prices(exported).collect(), key=lambda r: r.position)
+    assert [str(r.unit_price) for r in got] == list(prices.values())
