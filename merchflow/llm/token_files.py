@@ -46,20 +46,33 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 class PieceEncoder:
-    """Encodes whole texts through their distinct pieces, and remembers up to ``keep`` of these."""
+    """Encodes whole texts through their distinct pieces.
 
-    def __init__(self, definition: str, keep: int = 400_000):
-        self.tokenizer, self.keep, self.known = _tokenizer(definition), keep, {}
+    The last ``keep`` to ``2 * keep`` pieces in use are remembered, in two generations.
+    """
+
+    def __init__(self, definition: str, keep: int = 500_000):
+        self.tokenizer, self.keep, self.known, self.older = _tokenizer(definition), keep, {}, {}
+
+    def _learn(self, pieces: list[bytes]) -> None:
+        if len(self.known) > self.keep:
+            self.known, self.older = {}, self.known
+        new = []
+        for piece in pieces:
+            if piece not in self.known:
+                ids = self.older.get(piece)
+                if ids is None:
+                    new.append(piece)
+                else:
+                    self.known[piece] = ids
+        for piece, coded in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
+            self.known[piece] = array("I", coded.ids).tobytes()
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and the end of each text's ids."""
         pieces = split_texts(texts)
         distinct, at = distinct_pieces(pieces)
-        if len(self.known) > self.keep:
-            self.known.clear()
-        new = [p for p in distinct if p not in self.known]
-        for piece, coded in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False)):
-            self.known[piece] = array("I", coded.ids).tobytes()
+        self._learn(distinct)
         found = [self.known[p] for p in distinct]
         offsets = np.concatenate(([0], np.cumsum([len(x) for x in found], dtype=np.int64))) // 4
         return ids_per_text(pieces, np.frombuffer(b"".join(found), np.uint32), offsets, at)
