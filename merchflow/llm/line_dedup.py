@@ -94,7 +94,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     parts = connected_components(alike)
     grouped = distinct.join(parts, "node", "left").where("n > 1 or component is not null")
     repeated = stored(grouped.select("node", "first", F.coalesce("component", "node").alias("component")), "repeated-lines")
-    stays = repeated.groupBy("component").agg(F.min("first").alias("stays"))
+    stays = stored(repeated.groupBy("component").agg(F.min("first").alias("stays")), "first-lines")
     verdicts = stored(repeated.join(stays, "component").select("node", "stays"), "staying-lines")
     return (
         probably_in(lines.select("doc_id", "doc", "place", "node"), "node", verdicts.select("node"))
