@@ -100,3 +100,16 @@ def python_text(cell: Column, cell_kind: Column, rendered: Column) -> Column:
         .when(cell_kind == "int", as_string(cell))
         .otherwise(rendered)
     )
+
+
+@F.pandas_udf(T.StringType())
+def with_outcome(payload: pd.Series, processed: pd.Series, note: pd.Series) -> pd.Series:
+    """JSON objects with ``processed`` set to 1 or 0, and ``error_note`` to the note unless it is NULL.
+
+    Python rewrites the text, so that other members keep their values whatever their type.
+    """
+    changed = []
+    for text, done, message in zip(payload, processed, note):
+        row = json.loads(text) | {"processed": int(done)}
+        changed.append(json.dumps(row | ({"error_note": message} if isinstance(message, str) else {})))
+    return pd.Series(changed, dtype="object")

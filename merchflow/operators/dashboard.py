@@ -1,4 +1,4 @@
-"""Dashboard documents: the JSON the shop's status page reads, and run summaries.
+"""Dashboard documents: the JSON the shop's status page reads, run summaries, and stock to come.
 
 The documents are single values by nature (one JSON text), built from aggregates: the monthly
 report has one element per month, the metadata document one per queued row.
@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from merchflow.operators import promotion, reports
+from merchflow.functions.distributed import exclusive_prefix_sums
+from merchflow.operators import allocation, promotion, reports
 from merchflow.operators.cleansing import select_queue
 from merchflow.sources.tables import ShopTables
 
@@ -76,9 +77,64 @@ def run_summary(t: ShopTables, limit: int | None = None, cap: int | None = None)
     return promotion.run_summary(run)
 
 
-def stock_after_promotion(t: ShopTables) -> DataFrame:
-    """Stock per variant before and after promoting the queue, with the band after."""
+def limited_runs(t: ShopTables, per_run: int) -> DataFrame:
+    """Each queued reference's outcome, and whether runs of ``per_run`` references ever reach it.
+
+    A failed reference stays queued and takes its place in every later run, so ``per_run`` of them
+    block all references that follow.
+    """
+    orders = promotion.promote_entries(t, "sql").orders.select(
+        "orank", "group_ref", "accepted", "message", F.lit(0).alias("queue")
+    )
+    failures = {"failed_before": F.when(F.col("accepted"), 0).otherwise(1)}
+    counted = exclusive_prefix_sums(orders, ["queue"], "orank", failures, allocation.DEFAULT_CHUNK)
+    return counted.select(
+        F.col("group_ref").alias("paypal_reference"),
+        F.col("accepted").alias("processed"),
+        F.col("message").alias("error"),
+        "failed_before",
+        (F.col("failed_before") < per_run).alias("reached"),
+    )
+
+
+def restock_needs(t: ShopTables) -> DataFrame:
+    """Variants that the queue wants more of than there are, with the units and money missing.
+
+    Only orders that stock alone can stop count. With the missing units added, all of them fit.
+    """
     run = promotion.promote_entries(t, "script")
+    orders = run.orders.filter("eligible").select("orank", "accepted")
+    per_order = run.line_facts.join(orders, "orank").groupBy("variant_key", "orank", "accepted").agg(
+        F.sum("quantity").alias("units")
+    )
+    demand = per_order.groupBy(F.col("variant_key").alias("id")).agg(
+        F.sum("units").alias("demand"), F.count_if(~F.col("accepted")).alias("orders_waiting")
+    )
+    restocked = t.restock_log.groupBy(F.col("variant_id").alias("id")).agg(F.max("restocked_at").alias("last_restocked"))
+    products = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "procurement_price")
+    missing = F.col("demand") - F.col("current_stock")
+    return (
+        t.product_variants.join(demand, "id")
+        .filter(missing > 0)
+        .join(products, "product_id", "left")
+        .join(restocked, "id", "left")
+        .select(
+            "id",
+            "variant_id",
+            "product_name",
+            "current_stock",
+            "demand",
+            missing.alias("units_missing"),
+            "orders_waiting",
+            (missing * F.col("procurement_price")).cast("decimal(38,2)").alias("restock_cost"),
+            "last_restocked",
+        )
+    )
+
+
+def stock_after_promotion(t: ShopTables, profile: str = "script") -> DataFrame:
+    """Stock per variant before and after promoting the queue under a profile's rules, with the band after."""
+    run = promotion.promote_entries(t, profile)
     after = run.stock.select("id", F.col("current_stock").alias("stock_after"))
     names = t.products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"))
     rows = t.product_variants.join(after, "id").join(names, "product_id", "left")

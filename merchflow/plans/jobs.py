@@ -258,6 +258,23 @@ def promote_sheet_rows(spark: SparkSession, root: str, store: str | None = None)
     return _published_outcomes(home, t, run, "promote_sheet_rows", "position", extra)
 
 
+def update_sheet(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Promote the sheet's open rows and publish the sheet with their outcomes beside the shop's tables.
+
+    On a lasting store, a run takes the sheet that the last one left.
+    """
+    home = _store(spark, "update_sheet", store)
+    t = publish.current_tables(home, _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants"))
+    last = home.latest()
+    rows = home.read(last, "sheet_rows") if last else read_table(spark, root, "sheet_rows")
+    run = promotion.promote_sheet(t, rows)
+    outcomes = run.outcomes.select(F.col("line_key").alias("position"), "processed", "error_note")
+    updated = materialize(sheet.updated_rows(rows, outcomes))
+    extra = {"sheet_rows": updated.select(*rows.columns), "sheet_outcomes": updated.drop("exported_at")}
+    path = publish.publish_promotion(home, t, run, _next_run(home, "update-sheet"), extra=extra)
+    return home.read(path, "sheet_outcomes").select("position", "row_id", "outcome", "error_note", "payload")
+
+
 def _queue_lines(spark: SparkSession, root: str) -> DataFrame:
     return promotion.script_lines(read_table(spark, root, "order_entry"))
 
@@ -325,6 +342,19 @@ def stock_after_promotion(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.stock_after_promotion(t)
 
 
+def stock_after_promotion_sql(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, *PROMOTION_INPUTS, "products")
+    return dashboard.stock_after_promotion(t, "sql")
+
+
+def restock_needs(spark: SparkSession, root: str) -> DataFrame:
+    return dashboard.restock_needs(_tables(spark, root, *PROMOTION_INPUTS, "products", "restock_log"))
+
+
+def run_summary_limited(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    return dashboard.limited_runs(_tables(spark, root, *PROMOTION_INPUTS), n)
+
+
 def run_summary(spark: SparkSession, root: str, limit: int | None = None, cap: int | None = None) -> DataFrame:
     return dashboard.run_summary(_tables(spark, root, *PROMOTION_INPUTS), limit, cap)
 

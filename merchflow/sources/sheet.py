@@ -141,3 +141,23 @@ def unparsable_rows(sheet_rows: DataFrame) -> DataFrame:
     return parse_sheet_rows(sheet_rows).filter(~F.col("parsed")).select(
         "position", "row_id", "exported_at", "payload"
     )
+
+
+def updated_rows(sheet_rows: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The whole sheet after a run: one row per position, with ``outcome`` and ``error_note``.
+
+    ``outcomes`` (position, processed, error_note) has the rows that the run took. Their payloads get
+    the flag and, if they failed, the note; all other payloads stay as stored.
+    """
+    taken = outcomes.select("position", "processed", F.when(~F.col("processed"), F.col("error_note")).alias("error_note"))
+    rows = sheet_rows.dropDuplicates(["position"])
+    changed = rows.join(taken, "position").select(
+        *[F.col(c) for c in rows.columns if c != "payload"],
+        json_cells.with_outcome("payload", "processed", "error_note").alias("payload"),
+        F.when(F.col("processed"), "promoted").otherwise("failed").alias("outcome"),
+        "error_note",
+    )
+    untouched = rows.join(taken, "position", "left_anti").select(
+        "*", F.lit("untouched").alias("outcome"), F.lit(None).cast("string").alias("error_note")
+    )
+    return changed.unionByName(untouched)
