@@ -173,10 +173,10 @@ def append_restocks(restock_log: DataFrame, variants: DataFrame, as_of: dt.datet
     )
 
 
-def logged_restocks(restock_log: DataFrame, checked: DataFrame) -> DataFrame:
-    """``restock_log`` with the accepted incoming records appended; an id it has isn't added twice."""
+def new_restocks(restock_log: DataFrame, checked: DataFrame) -> DataFrame:
+    """The accepted incoming records whose ids ``restock_log`` lacks."""
     fresh = checked.filter("ok").join(restock_log.select("id"), "id", "left_anti")
-    return restock_log.unionByName(fresh.select(*restock_log.columns))
+    return fresh.select(*restock_log.columns)
 
 
 # Reference statement in DuckDB SQL for price prefilling (one row per submission).

@@ -25,10 +25,17 @@ def _tables(spark: SparkSession, root: str, *names: str):
     return load_shop_tables(spark, root, names=names or None)
 
 
-def _publish(spark: SparkSession, name: str, tables: dict[str, DataFrame]) -> tuple[SnapshotStore, str]:
-    """Write ``tables`` as one snapshot in a new folder for this run of job ``name``."""
+def _publish(
+    spark: SparkSession, name: str, tables: dict[str, DataFrame], changes: dict[str, tuple[dict, DataFrame]] | None = None
+) -> tuple[SnapshotStore, str]:
+    """Write one snapshot in a new folder for this run of job ``name``."""
     store = SnapshotStore(spark, fresh_work_path(spark, name))
-    return store, store.publish(tables, name)
+    return store, store.publish(tables, name, changes=changes)
+
+
+def _publish_changes(spark: SparkSession, name: str, t, run, table: str) -> None:
+    """Write the rows of ``table`` that a promotion added or changed."""
+    _publish(spark, name, {}, {table: (t.parts[table], publish.changed_rows(t, run)[table])})
 
 
 def _store(spark: SparkSession, name: str, store: str | None) -> SnapshotStore:
@@ -310,13 +317,13 @@ def assign_order_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def build_orders(spark: SparkSession, root: str) -> DataFrame:
     t, run = _promotion(spark, root)
-    _publish(spark, "build_orders", {"shop_orders": promotion.tables_after(t, run).shop_orders})
+    _publish_changes(spark, "build_orders", t, run, "shop_orders")
     return promotion.order_headers(run)
 
 
 def build_order_items(spark: SparkSession, root: str) -> DataFrame:
     t, run = _promotion(spark, root)
-    _publish(spark, "build_order_items", {"order_items": promotion.tables_after(t, run).order_items})
+    _publish_changes(spark, "build_order_items", t, run, "order_items")
     return promotion.order_item_rows(run)
 
 
@@ -328,7 +335,7 @@ def decrement_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def mark_outcomes(spark: SparkSession, root: str) -> DataFrame:
     t, run = _promotion(spark, root)
-    _publish(spark, "mark_outcomes", {"order_entry": promotion.tables_after(t, run).order_entry})
+    _publish_changes(spark, "mark_outcomes", t, run, "order_entry")
     return promotion.entry_flags(t, run)
 
 
@@ -399,10 +406,8 @@ def append_entries(spark: SparkSession, root: str) -> DataFrame:
     """Append valid submissions to the staging queue (one snapshot); return the appended rows."""
     t = _tables(spark, root, *INTAKE_INPUTS)
     rows = intake.append_entries(read_table(spark, root, "intake_requests"), t)
-    store = SnapshotStore(spark, fresh_work_path(spark, "append_entries"))
-    path = store.publish(
-        {"order_entry": intake.with_appended(t, rows).order_entry, "staged_requests": rows}, "append-entries"
-    )
+    added = {"order_entry": (t.parts["order_entry"], rows.drop("request_id"))}
+    store, path = _publish(spark, "append_entries", {"staged_requests": rows}, added)
     return store.read(path, "staged_requests").drop("id")
 
 
@@ -410,10 +415,8 @@ def intake_orders(spark: SparkSession, root: str) -> DataFrame:
     """Prefill, validate and stage submissions; the queue and every verdict are published together."""
     t = _tables(spark, root, *INTAKE_INPUTS)
     results, new_rows = intake.intake(read_table(spark, root, "intake_requests"), t)
-    store = SnapshotStore(spark, fresh_work_path(spark, "intake_orders"))
-    path = store.publish(
-        {"order_entry": intake.with_appended(t, new_rows).order_entry, "intake_results": results}, "intake-orders"
-    )
+    added = {"order_entry": (t.parts["order_entry"], new_rows.drop("request_id"))}
+    store, path = _publish(spark, "intake_orders", {"intake_results": results}, added)
     return store.read(path, "intake_results")
 
 
@@ -429,11 +432,11 @@ def append_restocks(spark: SparkSession, root: str, store: str | None = None) ->
     """
     t = _tables(spark, root, "restock_log", "product_variants")
     home = _store(spark, "append_restocks", store)
-    logged = publish.current_tables(home, t.replace(restock_log=t.restock_log.limit(0))).restock_log
+    log = publish.current_tables(home, t.replace(restock_log=t.restock_log.limit(0)))
     checked = intake.append_restocks(t.restock_log, t.product_variants)
-    path = home.publish(
-        {"restock_log": intake.logged_restocks(logged, checked), "restock_checks": checked}, _next_run(home, "append-restocks")
-    )
+    so_far = log.parts.get("restock_log", {"input": None, "snapshots": []})
+    added = {"restock_log": (so_far, intake.new_restocks(log.restock_log, checked))}
+    path = home.publish({"restock_checks": checked}, _next_run(home, "append-restocks"), changes=added)
     return home.read(path, "restock_checks").select("id", "ok", "error", "restocked_at")
 
 
@@ -450,7 +453,8 @@ def intake_then_promote(spark: SparkSession, root: str, limit: int | None = None
         "dashboard_counts": reports.dashboard_counts(after),
         "queue_listing": reports.queue_listing(after),
     }
-    path = publish.publish_promotion(store, enlarged, run, "intake-then-promote", extra=dashboard_views)
+    arrived = new_rows.drop("request_id")
+    path = publish.publish_promotion(store, t, run, "intake-then-promote", extra=dashboard_views, arrived=arrived)
     return store.read(path, "run_summary")
 
 

@@ -9,6 +9,7 @@ it, else the baseline table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from merchflow.operators import promotion
 from merchflow.sources import schemas
@@ -17,16 +18,38 @@ from merchflow.sources.tables import ShopTables
 
 CHANGED_BY_PROMOTION = ("customers", "shop_orders", "order_items", "product_variants", "order_entry")
 OUTCOMES = "promotion_outcomes"
+MOST_PARTS = 32  # snapshots that a table may lie in before it is written whole again
 
 
 def current_tables(store: SnapshotStore, baseline: ShopTables) -> ShopTables:
     """Each table from the newest complete snapshot holding it, else from ``baseline``."""
     chosen: dict[str, DataFrame] = {}
+    parts: dict[str, dict] = {}
     for snap in reversed(store.complete_snapshots()):
         for name in snap["row_counts"]:
             if name in schemas.SHOP_TABLES and name not in chosen:
                 chosen[name] = store.read(snap["path"], name)
-    return baseline.replace(**chosen)
+                parts[name] = store.parts(snap, name)
+    return baseline.replace(parts=parts, **chosen)
+
+
+def changed_rows(t: ShopTables, run: promotion.Promotion, arrived: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The rows that a run adds to customers, orders and items, and the staging rows it changes.
+
+    ``arrived`` holds staging rows that ``t`` lacks; they are all among the changed ones.
+    """
+    rows = {
+        "customers": run.new_customers,
+        "shop_orders": run.new_orders.drop("handle", "orank"),
+        "order_items": run.new_items.drop("entry_key", "order_number"),
+    }
+    if run.profile.name != "sheet":
+        selected = run.outcomes.select(F.col("line_key").alias("id"))
+        entries = t.order_entry if arrived is None else t.order_entry.unionByName(arrived)
+        rows["order_entry"] = promotion.mark_outcomes(entries.join(selected, "id", "left_semi"), run.outcomes)
+        if arrived is not None:
+            rows["order_entry"] = rows["order_entry"].unionByName(arrived.join(selected, "id", "left_anti"))
+    return rows
 
 
 def publish_promotion(
@@ -36,16 +59,27 @@ def publish_promotion(
     run_id: str,
     facts: dict | None = None,
     extra: dict[str, DataFrame] | None = None,
+    arrived: DataFrame | None = None,
 ) -> str:
-    """Publish the changed tables, the line outcomes and any ``extra`` tables as one snapshot."""
-    after = promotion.tables_after(t, run)
-    names = [n for n in CHANGED_BY_PROMOTION if not (run.profile.name == "sheet" and n == "order_entry")]
-    tables = {n: getattr(after, n) for n in names}
+    """Publish the changed tables, the line outcomes and any ``extra`` tables as one snapshot.
+
+    Of tables that ``t`` read as stored, only new and changed rows are written. A table is written
+    whole when its place is unknown or its rows have come to lie in many snapshots.
+    """
+    entries = t.order_entry if arrived is None else t.order_entry.unionByName(arrived)
+    after = promotion.tables_after(t.replace(order_entry=entries), run)
+    tables = {"product_variants": after.product_variants}
+    changes = {}
+    for name, rows in changed_rows(t, run, arrived).items():
+        if name in t.parts and len(t.parts[name]["snapshots"]) < MOST_PARTS:
+            changes[name] = (t.parts[name], rows)
+        else:
+            tables[name] = getattr(after, name)
     tables[OUTCOMES] = run.outcomes.select(
         "line_key", "processed", "error_note", "order_number", "insta_handle"
     )
     tables.update(extra or {})
-    return store.publish(tables, run_id, {"profile": run.profile.name, "rounds": run.rounds, **(facts or {})})
+    return store.publish(tables, run_id, {"profile": run.profile.name, "rounds": run.rounds, **(facts or {})}, changes)
 
 
 def write_tables(store: SnapshotStore, tables: dict[str, DataFrame], run_id: str) -> DataFrame:
@@ -73,22 +107,12 @@ def reset_tables(store: SnapshotStore, baseline: ShopTables, run_id: str = "rese
 
 def latest_outcomes(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     """Each staged line's outcome from the last run that selected it."""
-    from pyspark.sql import functions as F
-
-    frames = []
-    for snap in store.complete_snapshots():
-        if OUTCOMES in snap["row_counts"]:
-            frames.append(
-                store.read(snap["path"], OUTCOMES).withColumn("_seq", F.lit(snap["sequence"]))
-            )
-    if not frames:
+    paths = [f"{snap['path']}/{OUTCOMES}.parquet" for snap in store.complete_snapshots() if OUTCOMES in snap["row_counts"]]
+    if not paths:
         return spark.createDataFrame(
             [], "line_key bigint, processed boolean, error_note string, order_number bigint, insta_handle string"
         )
-    all_runs = frames[0]
-    for f in frames[1:]:
-        all_runs = all_runs.unionByName(f)
-    last = all_runs.groupBy("line_key").agg(
-        F.max_by(F.struct("processed", "error_note", "order_number", "insta_handle"), "_seq").alias("o")
+    last = store.read_numbered(paths).groupBy("line_key").agg(
+        F.max_by(F.struct("processed", "error_note", "order_number", "insta_handle"), "_sequence").alias("o")
     )
     return last.select("line_key", "o.processed", "o.error_note", "o.order_number", "o.insta_handle")

@@ -5,6 +5,10 @@ Layout under a store folder::
     <store>/snapshots/<seq>-<run_id>/<table>.parquet
     <store>/snapshots/<seq>-<run_id>/_COMPLETE      (JSON: run id, counts, extra facts)
 
+A table may be written whole or as its new and changed rows only. The marker then lists the parts that
+make it up: the input table that the store started from or a whole copy, and the snapshots that added
+rows since. So a run writes as much as it changes, and an input table must stay while a store refers to it.
+
 A snapshot counts only once its marker exists; the marker is written after every table. An
 input folder is never overwritten: each run writes a new sequence number. Publishing the same
 ``run_id`` again returns the existing complete snapshot instead of writing a second one.
@@ -25,6 +29,7 @@ from merchflow.sources import schemas
 from merchflow.sources.tables import conform
 
 MARKER = "_COMPLETE"
+UPDATED_TABLES = {"order_entry"}  # a changed row replaces the earlier one with its id; other tables only grow
 _NAME = re.compile(r"^(\d{8})-(.+)$")
 
 
@@ -82,18 +87,64 @@ class SnapshotStore:
     # Reading and writing -----------------------------------------------------------------
 
     def read(self, path: str, name: str) -> DataFrame:
-        df = self.spark.read.parquet(f"{path}/{name}.parquet")
+        """The whole table as of the snapshot at ``path``."""
+        parts = self.parts(self._read_marker(path) | {"path": path}, name)
+        files = [f"{self._snapshot_dir()}/{s}/{name}.parquet" for s in parts["snapshots"]]
+        first, *later = [parts["input"], *files] if parts["input"] else files
+        df = self.spark.read.parquet(first)
         schema = schemas.ALL_SCHEMAS.get(name)
-        return conform(df, name, schema) if schema is not None else df
-
-    def publish(self, tables: dict[str, DataFrame], run_id: str, facts: dict | None = None) -> str:
-        """Write ``tables`` as a new snapshot, then its marker; return the snapshot path."""
+        if schema is None:
+            return df
+        df = conform(df, name, schema)
+        if not later:
+            return df
+        if name not in UPDATED_TABLES:
+            return df.unionByName(conform(self.spark.read.parquet(*later), name, schema))
+        changed = self.read_numbered(later)
+        newest = changed.groupBy(F.col("id").alias("_id")).agg(F.max("_sequence").alias("_newest"))
+        same_id = F.col("id").eqNullSafe(F.col("_id"))
+        changed = changed.join(newest, same_id & (F.col("_sequence") == F.col("_newest"))).select(*df.columns)
+        return df.join(newest, same_id, "left_anti").unionByName(changed)
+
+    def read_numbered(self, paths: list[str]) -> DataFrame:
+        """Tables of several snapshots in one scan, each row with its snapshot's number as ``_sequence``."""
+        number = F.regexp_extract("_metadata.file_path", r".*/snapshots/(\d{8})-", 1).cast("int")
+        return self.spark.read.parquet(*paths).select("*", number.alias("_sequence"))
+
+    def parts(self, snapshot: dict, name: str) -> dict:
+        """Where the rows of a table in ``snapshot`` lie: ``input`` (a path or None), then ``snapshots``."""
+        whole = {"input": None, "snapshots": [snapshot["path"].rsplit("/", 1)[-1]]}
+        return snapshot.get("parts", {}).get(name, whole)
+
+    def _qualified(self, path: str | None) -> str | None:
+        if path is None:
+            return None
+        p = self._Path(path)
+        return p.getFileSystem(self.spark._jsc.hadoopConfiguration()).makeQualified(p).toString()
+
+    def publish(
+        self,
+        tables: dict[str, DataFrame],
+        run_id: str,
+        facts: dict | None = None,
+        changes: dict[str, tuple[dict, DataFrame]] | None = None,
+    ) -> str:
+        """Write ``tables`` as a new snapshot, then its marker; return the snapshot path.
+
+        ``changes`` holds, for tables not written whole, the parts so far and the new or changed rows.
+        The marker's row counts are those of the rows written.
+        """
         existing = self.find(run_id)
         if existing is not None:
             return existing
         entries = self._entries()
         seq = (entries[-1][0] + 1) if entries else 1
-        path = f"{self._snapshot_dir()}/{seq:08d}-{run_id}"
+        folder = f"{seq:08d}-{run_id}"
+        path = f"{self._snapshot_dir()}/{folder}"
+        parts = {}
+        for name, (so_far, rows) in (changes or {}).items():
+            tables = tables | {name: conform(rows, name, schemas.ALL_SCHEMAS[name])}
+            parts[name] = {"input": self._qualified(so_far["input"]), "snapshots": [*so_far["snapshots"], folder]}
 
         def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
             name, df = item
@@ -104,7 +155,7 @@ class SnapshotStore:
         # cluster instead of queueing. Any failure raises before the marker is written.
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             counts = dict(pool.map(write, tables.items()))
-        marker = {"run_id": run_id, "sequence": seq, "row_counts": counts, **(facts or {})}
+        marker = {"run_id": run_id, "sequence": seq, "row_counts": counts, "parts": parts, **(facts or {})}
         stream = self._fs.create(self._Path(f"{path}/{MARKER}"), False)
         try:
             stream.write(bytearray(json.dumps(marker, sort_keys=True).encode("utf-8")))
@@ -112,12 +163,6 @@ class SnapshotStore:
             stream.close()
         return path
 
-    def counts(self, path: str) -> DataFrame:
-        """table_name, row_count of each table in a snapshot (as recorded in its marker)."""
-        facts = self._read_marker(path)
-        rows = sorted(facts["row_counts"].items())
-        return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
-
 
 def table_counts(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     """Row counts read back from the written files of a snapshot."""

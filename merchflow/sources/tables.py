@@ -78,7 +78,10 @@ def read_table(
 
 @dataclasses.dataclass(frozen=True)
 class ShopTables:
-    """The ten stored tables of the shop as DataFrames."""
+    """The ten stored tables of the shop as DataFrames.
+
+    ``parts`` says where the rows of a table lie, for tables read as stored (see ``snapshots``).
+    """
 
     stakeholders: DataFrame
     product_categories: DataFrame
@@ -90,9 +93,11 @@ class ShopTables:
     order_items: DataFrame
     restock_log: DataFrame
     order_entry: DataFrame
+    parts: dict[str, dict] = dataclasses.field(default_factory=dict)
 
-    def replace(self, **changes: DataFrame) -> "ShopTables":
-        return dataclasses.replace(self, **changes)
+    def replace(self, parts: dict[str, dict] | None = None, **changes: DataFrame) -> "ShopTables":
+        kept = {name: p for name, p in self.parts.items() if name not in changes}
+        return dataclasses.replace(self, parts=kept | (parts or {}), **changes)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in schemas.SHOP_TABLES}
@@ -112,7 +117,7 @@ def load_shop_tables(
             frames[name] = read_table(spark, root, name, as_of)
         else:
             frames[name] = spark.createDataFrame([], schema)
-    return ShopTables(**frames)
+    return ShopTables(**frames, parts={name: {"input": table_path(root, name), "snapshots": []} for name in wanted})
 
 
 def load_report(

@@ -151,7 +151,7 @@ def stream_promote_entries(
 ) -> DataFrame:
     """Promote arriving staging rows, each micro-batch against the stock earlier ones left.
 
-    Each batch appends its rows to the staging table of the newest snapshot, promotes the whole
+    Each batch adds its rows to the staging table of the newest snapshot, promotes the whole
     queue (so earlier failures are retried) and publishes a snapshot keyed by the batch id.
     Returns each staged line's outcome from the last batch that selected it.
     """
@@ -163,9 +163,8 @@ def stream_promote_entries(
         t = current_tables(store, baseline)
         arriving = conform(batch, "order_entry", schemas.ORDER_ENTRY)
         fresh = arriving.join(t.order_entry.select("id"), "id", "left_anti")
-        t = t.replace(order_entry=t.order_entry.unionByName(fresh))
-        run = promotion.promote_entries(t, "script")
-        publish_promotion(store, t, run, run_id, {"batch_id": batch_id})
+        run = promotion.promote_entries(t.replace(order_entry=t.order_entry.unionByName(fresh)), "script")
+        publish_promotion(store, t, run, run_id, {"batch_id": batch_id}, arrived=fresh)
 
     run_stream(file_stream(spark, source, "order_entry", glob, max_files), handle, checkpoint)
     return latest_outcomes(spark, store).select(

@@ -62,6 +62,23 @@ def test_second_promotion_changes_only_notes(spark, folder, work_dir):
     assert _rows(flags[0]) == _rows(flags[1])
 
 
+def test_a_run_writes_only_what_it_changes(spark, folder, work_dir):
+    lines = jobs.promote_orders(spark, folder, store=work_dir).collect()
+    store = SnapshotStore(spark, work_dir)
+    path = store.latest()
+    numbers = {r.order_number for r in lines if r.processed}
+    assert {r.order_id for r in spark.read.parquet(f"{path}/shop_orders.parquet").collect()} == numbers and numbers
+    assert {r.id for r in spark.read.parquet(f"{path}/order_entry.parquet").collect()} == {r.entry_id for r in lines}
+
+    before = load_shop_tables(spark, folder)
+    orders = [r.order_id for r in store.read(path, "shop_orders").collect()]
+    assert sorted(orders) == sorted([r.order_id for r in before.shop_orders.collect()] + list(numbers))
+    flags = {r.id: (r.processed, r.error_note) for r in before.order_entry.collect()}
+    flags |= {r.entry_id: (r.processed, r.error_note) for r in lines}
+    after = store.read(path, "order_entry").collect()
+    assert len(after) == len(flags) and {r.id: (r.processed, r.error_note) for r in after} == flags
+
+
 def test_one_run_is_written_once(spark, folder, work_dir):
     counts = _rows(jobs.write_tables(spark, folder, store=work_dir))
     assert _rows(jobs.write_tables(spark, folder, store=work_dir)) == counts
