@@ -1,10 +1,12 @@
 """Fuzzy line deduplication by MinHash, with DataFrame operations only.
 
-A line's shingles are the ``SHINGLE`` characters from each word start on (from each character on in
-scripts without spaces). Nine minimum hashes stand in a three by three grid; its rows, columns and
-diagonals are the bands, so that few hashes give many triples. Lines that share a band are compared
-with the band's first and last line by the exact Jaccard similarity of their shingles. Union-find over
-the links gives groups of lines, of which the first occurrence stays.
+Lines are alike by the exact Jaccard similarity of their ``CHARACTERS``-character shingles, taken at every
+character. Candidates come from longer shingles at word starts (at each character in scripts without
+spaces), which unlike lines seldom share. Their nine minimum hashes stand in a three by three grid; the
+twelve triples with one hash of each row, each column, or in line are the bands.
+
+Lines that share a band are compared with the band's first and last line. Union-find over the links gives
+groups of lines, of which the first occurrence stays.
 
 Equal lines are collapsed first. Hashes travel between tasks, not texts: only lines that share a band
 with another line are read again for the comparison.
@@ -18,16 +20,29 @@ from pyspark.sql import functions as F
 from merchflow.llm.components import connected_components
 from merchflow.llm.store import id_and_text, probably_in, stored, surely_not_in
 
-SHINGLE = 12
+CHARACTERS = 5
+EVERY_CHARACTER = rf"(?s)(?=(.{{{CHARACTERS}}}|^.+))"  # a shorter line is one shingle
+SHINGLE = 8
 WORD_START = rf"(?<![0-9A-Za-zÀ-ɏ])(?=(\S.{{0,{SHINGLE - 1}}}))"
-BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8), (0, 4, 8), (1, 5, 6), (2, 3, 7))
+BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8), (0, 4, 8), (1, 5, 6), (2, 3, 7), (0, 5, 7), (1, 3, 8), (2, 4, 6))
 
 
 def shingle_hashes(line: Column) -> Column:
-    """A hash of each shingle of a line."""
+    """A hash of each word-start shingle of a line, to find candidates."""
     return F.transform(F.regexp_extract_all(line, F.lit(WORD_START), F.lit(1)), lambda s: F.xxhash64(s))
 
 
+def character_shingles(line: Column) -> Column:
+    """A hash of each distinct shingle of a line, to compare lines exactly."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(EVERY_CHARACTER), F.lit(1)), lambda s: F.xxhash64(s)))
+
+
+def _alike(x: Column, y: Column, similarity: float) -> Column:
+    """Whether two sets of shingles have at least this Jaccard similarity."""
+    shared = F.array(F.size(F.array_intersect(x, y)))
+    return F.exists(shared, lambda both: both >= F.lit(similarity) * (F.size(x) + F.size(y) - both))
+
+
 def band_minima(hashes: Column) -> Column:
     """Nine minimum hashes: each orders the shingles by bits further down in the same hash."""
 
@@ -65,7 +80,10 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     )
     banded = distinct.select("node", F.explode("bands").alias("band"))
     shared = stored(
-        banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high"), "shared-bands"
+        banded.groupBy("band")
+        .agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        .where("low < high"),
+        "shared-bands",
     )
     links = stored(
         probably_in(banded, "band", shared.select("band"))
@@ -77,18 +95,18 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         "line-candidates",
     )
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    compared = stored(
-        probably_in(lines.select("node", "line"), "node", ends)
-        .dropDuplicates(["node"])
-        .join(ends, "node")
-        .select("node", F.array_distinct(shingle_hashes(F.col("line"))).alias("shingles")),
-        "line-shingles",
+    texts = stored(
+        probably_in(lines.select("node", "line"), "node", ends).dropDuplicates(["node"]).join(ends, "node"), "candidate-lines"
     )
-    both = F.size(F.array_intersect("x", "y"))
     alike = (
-        links.join(compared.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-        .join(compared.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
-        .where(both >= F.lit(similarity) * (F.size("x") + F.size("y") - both))
+        links.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
+        .where(
+            F.exists(
+                F.array(F.struct(character_shingles(F.col("x")).alias("x"), character_shingles(F.col("y")).alias("y"))),
+                lambda pair: _alike(pair["x"], pair["y"], similarity),
+            )
+        )
         .select("a", "b")
     )
     parts = connected_components(alike)

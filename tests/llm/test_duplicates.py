@@ -124,6 +124,13 @@ def test_alike_lines_go_but_the_first(spark):
     assert line_dedup.deduplicate_lines(docs.limit(0)).count() == 0
 
 
+def test_a_line_with_one_changed_word_goes(spark):
+    words = "back door lamp fire wind rain gold milk sand ship tree bird fish road hill moon star leaf salt corn".split()
+    changed = [*words[:10], "jump", *words[11:]]
+    out = line_dedup.deduplicate_lines(_documents(spark, [(1, " ".join(words)), (2, " ".join(changed))]))
+    assert {r.doc_id: r.text for r in out.collect()} == {1: " ".join(words), 2: ""}
+
+
 def test_minhash_bands_find_alike_lines(spark):
     """At least 95 of 100 pairs of lines with a similarity from 0.8 to 0.9 share a band."""
     rng = random.Random(9)
