@@ -5,8 +5,10 @@ character. Candidates come from longer shingles at word starts (at each characte
 spaces), which unlike lines seldom share. Their nine minimum hashes stand in a three by three grid; the
 twelve triples with one hash of each row, each column, or in line are the bands.
 
-Lines that share a band are compared with the band's first and last line. Union-find over the links gives
-groups of lines, of which the first occurrence stays.
+Lines that share a band are first compared with the band's first and last line, which links most groups of
+copies. Bands whose lines are still in several groups are then compared pair by pair, in tiles of bounded
+size; each tile gives a spanning forest. Union-find over the links gives groups of lines, of which the
+first occurrence stays.
 
 Equal lines are collapsed first. Hashes travel between tasks, not texts: only lines that share a band
 with another line are read again for the comparison.
@@ -25,6 +27,7 @@ EVERY_CHARACTER = rf"(?s)(?=(.{{{CHARACTERS}}}|^.+))"  # a shorter line is one s
 SHINGLE = 8
 WORD_START = rf"(?<![0-9A-Za-zÀ-ɏ])(?=(\S.{{0,{SHINGLE - 1}}}))"
 BANDS = ((0, 1, 2), (3, 4, 5), (6, 7, 8), (0, 3, 6), (1, 4, 7), (2, 5, 8), (0, 4, 8), (1, 5, 6), (2, 3, 7), (0, 5, 7), (1, 3, 8), (2, 4, 6))
+TILE_LINES = 256
 
 
 def shingle_hashes(line: Column) -> Column:
@@ -43,6 +46,15 @@ def _alike(x: Column, y: Column, similarity: float) -> Column:
     return F.exists(shared, lambda both: both >= F.lit(similarity) * (F.size(x) + F.size(y) - both))
 
 
+def _may_be_alike(x: Column, y: Column, similarity: float) -> Column:
+    """False only for sets that surely aren't alike, by their sizes and the shingles that only one has in a fixed quarter."""
+    least, most = F.least(F.size(x["shingles"]), F.size(y["shingles"])), F.greatest(F.size(x["shingles"]), F.size(y["shingles"]))
+    apart = F.size(x["quarter"]) + F.size(y["quarter"]) - 2 * F.size(F.array_intersect(x["quarter"], y["quarter"]))
+    return (least >= F.lit(similarity - 1e-9) * most) & (
+        F.lit(1 + similarity) * apart <= F.lit(1 - similarity + 1e-9) * (least + most)
+    )
+
+
 def band_minima(hashes: Column) -> Column:
     """Nine minimum hashes: each orders the shingles by bits further down in the same hash."""
 
@@ -57,6 +69,97 @@ def bands_of(minima: Column) -> Column:
     return F.array(*[F.xxhash64(F.lit(n), *[F.get(minima, F.lit(i)) for i in band]) for n, band in enumerate(BANDS)])
 
 
+def _with(value: Column, body) -> Column:
+    """``body(value)``, with the value computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _tile_links(lines: Column, similarity: float) -> Column:
+    """(component, root) links that join the components of all alike lines of one tile.
+
+    Lines are taken in one by one. Each is compared with those before it that aren't in its group yet,
+    and the groups it is alike to become one.
+    """
+    member = "struct<component: bigint, root: bigint, own: int, shingles: array<bigint>, quarter: array<bigint>>"
+
+    def of(line: Column, root: Column) -> Column:
+        kept = [line[c].alias(c) for c in ("own", "shingles", "quarter")]
+        return F.struct(line["component"].alias("component"), root.alias("root"), *kept)
+
+    def take_in(seen: Column, new: Column) -> Column:
+        near = F.filter(
+            seen,
+            lambda old: (old["root"] != new["root"])
+            & ((old["own"] != new["own"]) | new["diagonal"])
+            & _may_be_alike(old, new, similarity)
+            & _alike(old["shingles"], new["shingles"], similarity),
+        )
+        roots = F.array_distinct(F.concat(F.array(new["root"]), F.transform(near, lambda old: old["root"])))
+
+        def merged(joined: Column) -> Column:
+            low = F.array_min(joined)
+            added = F.array(of(new, low))
+            moved = F.transform(seen, lambda old: F.when(F.array_contains(joined, old["root"]), of(old, low)).otherwise(old))
+            return F.concat(F.when(F.size(joined) > 1, moved).otherwise(seen), added)
+
+        return _with(roots, merged)
+
+    def read_line(x: Column) -> Column:
+        return _with(
+            character_shingles(x["line"]),
+            lambda shingles: F.struct(
+                x["component"].alias("component"), x["component"].alias("root"), x["own"].alias("own"),
+                x["diagonal"].alias("diagonal"), shingles.alias("shingles"),
+                F.filter(shingles, lambda h: h.bitwiseAND(3) == 0).alias("quarter"),
+            ),
+        )
+
+    return F.aggregate(
+        F.transform(lines, read_line),
+        F.array().cast(f"array<{member}>"),
+        take_in,
+        lambda seen: F.array_distinct(
+            F.transform(
+                F.filter(seen, lambda x: x["component"] != x["root"]),
+                lambda x: F.struct(x["component"].alias("a"), x["root"].alias("b")),
+            )
+        ),
+    )
+
+
+def _links_within_bands(banded: DataFrame, parts: DataFrame, texts: DataFrame, similarity: float, tile_lines: int) -> DataFrame:
+    """Links (a, b) between components of ``parts`` that have alike lines in one band.
+
+    ``banded`` has the lines of all bands of three or more. A band with more than ``tile_lines`` lines is
+    cut into a grid of tiles, so that each pair of its lines meets in one of them.
+    """
+    members = stored(
+        banded.join(parts, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component")), "band-members"
+    )
+    open_bands = stored(
+        members.groupBy("band")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("band", F.ceil(F.col("n") / tile_lines).cast("int").alias("side")),
+        "open-bands",
+    )
+    own = F.pmod(F.xxhash64("node"), F.col("side")).cast("int")
+    tiled = (
+        members.join(open_bands, "band")
+        .select("band", "node", "component", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("side") - 1)).alias("other"))
+        .join(texts, "node")
+        .select(
+            F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
+            F.struct("component", "own", (F.col("own") == F.col("other")).alias("diagonal"), "line").alias("x"),
+        )
+    )
+    return (
+        tiled.groupBy("tile").agg(F.collect_list("x").alias("lines"))
+        .select(F.explode(_tile_links(F.col("lines"), similarity)).alias("link"))
+        .select("link.a", "link.b")
+    )
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """Each line that isn't blank: doc_id, doc (a hash of the row), place, line, and the line's hash."""
     line = F.lower(F.trim("line"))
@@ -68,7 +171,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
+def repeated_lines(documents: DataFrame, similarity: float = 0.8, tile_lines: int = TILE_LINES) -> DataFrame:
     """doc, places: for each document with repeated lines, those that go."""
     lines = _lines(documents)
     signed = lines.withColumn("hashes", shingle_hashes(F.col("line"))).withColumn("minima", band_minima(F.col("hashes")))
@@ -81,7 +184,7 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     banded = distinct.select("node", F.explode("bands").alias("band"))
     shared = stored(
         banded.groupBy("band")
-        .agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        .agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count(F.lit(1)).alias("n"))
         .where("low < high"),
         "shared-bands",
     )
@@ -109,7 +212,16 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
         )
         .select("a", "b")
     )
-    parts = connected_components(alike)
+    near_ends = stored(connected_components(alike), "line-groups")
+    larger = shared.where("n > 2").select("band")
+    crowded = probably_in(banded, "band", larger).join(larger, "band")
+    joined = stored(connected_components(_links_within_bands(crowded, near_ends, texts, similarity, tile_lines)), "joined-groups")
+    parts = (
+        near_ends.unionByName(joined.select("node", F.col("node").alias("component")))
+        .distinct()
+        .join(joined.select(F.col("node").alias("component"), F.col("component").alias("whole")), "component", "left")
+        .select("node", F.coalesce("whole", "component").alias("component"))
+    )
     grouped = distinct.join(parts, "node", "left").where("n > 1 or component is not null")
     repeated = stored(grouped.select("node", "first", F.coalesce("component", "node").alias("component")), "repeated-lines")
     stays = stored(repeated.groupBy("component").agg(F.min("first").alias("stays")), "first-lines")

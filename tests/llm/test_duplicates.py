@@ -124,6 +124,35 @@ def test_alike_lines_go_but_the_first(spark):
     assert line_dedup.deduplicate_lines(docs.limit(0)).count() == 0
 
 
+def _kept_lines(lines: list[str]) -> set[int]:
+    """The first line of each group, by comparing all pairs."""
+    shingles = [{t[i : i + 5] for i in range(max(1, len(t) - 4))} for t in lines]
+    near = [
+        (a, b) for a, b in itertools.combinations(range(len(lines)), 2)
+        if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])
+    ]
+    return set(_components(range(len(lines)), near).values())
+
+
+def test_variants_of_one_line_go_though_unlike_each_other(spark):
+    """One line and 60 variants, each alike to it alone, and unrelated lines with one beginning."""
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefghijklmnoprstuvw", k=5)) for _ in range(100)]
+    lines = [" ".join(words)]
+    for i in range(60):
+        at = 10 + i % 8 * 10
+        lines.append(" ".join([*words[:at], *(f"{rng.randrange(10**5):05}" for _ in range(8)), *words[at + 8 :]]))
+    lines += [" ".join(words[:50]) + " " + _sentence(rng, 50) for _ in range(10)]
+    expected = _kept_lines(lines)
+    assert len(expected) == 11 and len(_kept_lines(lines[1:61])) > 1
+    docs = _documents(spark, enumerate(lines))
+    for tile_lines in (7, 256):
+        gone = line_dedup.repeated_lines(docs.select("doc_id", "text"), tile_lines=tile_lines)
+        assert gone.count() == len(lines) - len(expected)
+    kept = {r.doc_id for r in line_dedup.deduplicate_lines(docs).collect() if r.text}
+    assert kept == expected
+
+
 def test_a_line_with_one_changed_word_goes(spark):
     words = "back door lamp fire wind rain gold milk sand ship tree bird fish road hill moon star leaf salt corn".split()
     changed = [*words[:10], "jump", *words[11:]]
