@@ -2,8 +2,8 @@
 
 Each sentence of a text is normalised and looked up among known licence sentences. The identifiers found,
 in order, are then matched against rules: a licence is its sentences in their order, with others allowed
-between. Sentences are read in two ways, line by line and with wrapped lines joined, since notices
-stand both alone on a line and wrapped in comments.
+between. Sentences are read in three ways: line by line, with wrapped lines joined, and so that colons and
+semicolons end them too, since notices stand alone on a line, wrapped in comments, or without line breaks.
 """
 
 from __future__ import annotations
@@ -85,6 +85,10 @@ CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}  # the first is told only where the
 
 COMMENT_MARK = r"(?m)^[ \t]*(?://+|#+|/?\*+/?|--|;+|%+)[ \t]*"
 SENTENCE_END = r"(?<!\bv)[.!?]+(?=\s|$)|[:;][ \t]*(?=\n|$)"
+BLANK_LINE = r"\n[ \t\r]*(?=\n)"
+COPYRIGHT_LINE = r"(?m)^[ \t]*(?:(?:copyright|\(c\)|©)[^\n]*\b(?:19|20)\d\d\b|copyright[ \t]*(?:\(c\)|©))[^\n]*$"
+# Known sentences have a colon or semicolon after these words only; there it ends no sentence.
+INNER_COLON = r"(?<!\bsoftware|\bfoundation)[:;](?=\s)"
 LIST_MARK = r"^(?:\d+|[a-z]) "
 
 
@@ -93,6 +97,13 @@ def normalised(sentence: str) -> str:
     return re.sub("[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
+def _copyright_before_grant() -> str:
+    """A copyright notice that runs into the beginning of a long known sentence, in normalised words."""
+    known = [normalised(s).split() for s in SENTENCES.values()]
+    openings = sorted({" ".join(words[:4]) for words in known if len(words) >= 10})
+    return rf"\bcopyright (?:c )?(?:19|20)\d\d [^\u0001]{{0,300}}?(?=\b(?:{'|'.join(openings)}) )"
+
+
 def _known(sentences: Column) -> Column:
     """Identifiers of the known sentences among ``sentences``, in order."""
     table = F.create_map(*[F.lit(x) for name, text in SENTENCES.items() for x in (normalised(text), name)])
@@ -114,17 +125,29 @@ def find_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     an empty table gives an empty result.
     """
     plain = id_and_text(documents, id_col, text_col)
-    marked = F.regexp_replace(F.lower(F.regexp_replace("text", COMMENT_MARK, "")), SENTENCE_END, "\u0001")
-    words = F.regexp_replace(marked, "[^a-z0-9\u0001\n]+", " ")
-    views = plain.select("doc_id", words.alias("words")).select(
+    bare = F.lower(F.regexp_replace("text", COMMENT_MARK, ""))
+    lines = F.regexp_replace(F.regexp_replace(bare, COPYRIGHT_LINE, "$0\u0001"), BLANK_LINE, "\n\u0001")
+    marked = F.regexp_replace(lines, SENTENCE_END, "\u0001")
+
+    def words(text: Column) -> Column:
+        return F.regexp_replace(text, "[^a-z0-9\u0001\n]+", " ")
+
+    def joined(text: Column) -> Column:
+        whole = F.regexp_replace(words(text), " *\n *", " ")
+        return _known(F.split(F.regexp_replace(whole, _copyright_before_grant(), "\u0001"), "\u0001"))
+
+    views = plain.select("doc_id", marked.alias("marked")).select(
         "doc_id",
-        _known(F.split("words", "[\u0001\n]+")).alias("by_line"),
-        _known(F.split(F.regexp_replace("words", " *\n *", " "), "\u0001")).alias("joined"),
+        _known(F.split(words(F.col("marked")), "[\u0001\n]+")).alias("by_line"),
+        joined(F.col("marked")).alias("joined"),
+        joined(F.regexp_replace("marked", INNER_COLON, "\u0001")).alias("by_colon"),
     )
+    ways = [F.col(c) for c in ("by_line", "joined", "by_colon")]
+    most = F.greatest(*[F.size(w) for w in ways])
     found = views.select(
         "doc_id",
-        F.when(F.size("joined") > F.size("by_line"), F.col("joined")).otherwise(F.col("by_line")).alias("sentences"),
-        F.array_distinct(F.concat(_matched(F.col("by_line")), _matched(F.col("joined")))).alias("licenses"),
+        F.coalesce(*[F.when(F.size(w) == most, w) for w in ways]).alias("sentences"),
+        F.array_distinct(F.concat(*[_matched(w) for w in ways])).alias("licenses"),
     )
     licenses = F.col("licenses")
     for inner, outer in CONTAINED.items():

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -146,6 +147,26 @@ def test_licenses(spark):
     assert [r.licenses for r in sorted(rows)] == [*texts.values(), [], [], []]
 
 
+def test_whole_license_files(spark):
+    """Each licence as its usual file, wrapped at 80 characters, and without line breaks."""
+    known = licenses.SENTENCES
+    files = {
+        "MIT": [known["mit-grant"] + ":", known["mit-notice"] + ".", known["mit-warranty"] + "."],
+        "ISC": [known["isc-grant"] + "."],
+        "BSD-2-Clause": [known["bsd-grant"] + ":", "1. " + known["bsd-source"] + ".", "2. " + known["bsd-binary"] + "."],
+        "Apache-2.0": [known["apache-header"] + "; " + known["apache-comply"] + "."],
+        "GPL-3.0-or-later": [known["gpl3-grant"] + "."],
+        "GPL-2.0-or-later": [known["gpl2-grant"] + "."],
+    }
+    texts, expected = [], []
+    for name, parts in files.items():
+        whole = "\n\n".join(["Copyright (c) 2020 Jane Doe", *(textwrap.fill(p, 80) for p in parts)])
+        texts += [whole, whole.replace("Doe\n\n", "Doe\n"), " ".join(whole.split())]
+        expected += [[name]] * 3
+    rows = licenses.find_licenses(_documents(spark, texts)).collect()
+    assert [r.licenses for r in sorted(rows)] == expected
+
+
 def test_archive_records(spark):
     page = b"<html lang=en><head><title>A &amp; B</title></head><body><p>One</p><script>no()</script><p>Two <a href='x'>three</a>"
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nServer: x"
