@@ -19,7 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HIDDEN = re.compile(r"(?is)<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|head)\b.*?(?:</\1\s*>|\Z)")
+# A head needs no rule of its own: of what may stand in it, only these elements hold text. Without an end tag,
+# scripts and styles go on to the end of the page; other elements lose only their tag.
+HIDDEN = re.compile(
+    r"(?is)<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|svg|title)\b.*?</\1\s*>"
+    r"|<(?:script|style)\b(?![^>]*/>).*"
+)
 BREAKS = re.compile(r"(?i)<(?:br|/?(?:p|div|h[1-6]|li|ul|ol|tr|table|section|article|header|footer|nav|blockquote|pre))\b[^>]*>")
 TAG = re.compile(r"(?s)</?[a-zA-Z!?][^>]*>")
 TITLE = re.compile(r"(?is)<title[^>]*>(.*?)</title")

@@ -167,6 +167,13 @@ def test_whole_license_files(spark):
     assert [r.licenses for r in sorted(rows)] == expected
 
 
+def test_pages_with_tags_left_open():
+    assert warc.plain_text("<html><head><title>T</title><meta charset=utf-8><body><p>One") == "One"
+    assert warc.plain_text("<head><title>T</title><link href=x><p>One<p>Two") == "One\nTwo"
+    assert warc.plain_text("<p>One <svg width=1 /> two<p>Three") == "One two\nThree"
+    assert warc.plain_text("<head><style>a</style></head><p>One<svg><text>x</text></svg><script>no()") == "One"
+
+
 def test_archive_records(spark):
     page = b"<html lang=en><head><title>A &amp; B</title></head><body><p>One</p><script>no()</script><p>Two <a href='x'>three</a>"
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nServer: x"
