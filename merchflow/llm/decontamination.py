@@ -5,6 +5,10 @@ keeps its template. Windows of ``window`` template tokens are hash-joined betwee
 benchmark items. Windows that agree at one offset are then checked together: each placeholder value of
 the item must always meet the same value in the document.
 
+Texts are read in three ways, and a match in any of them counts: as templates in which a capitalised word
+is a name unless it begins a sentence, as templates in which it always is, and as plain words. The last
+finds verbatim copies wherever they stand and however many values they hold.
+
 Documents are not shuffled whole. A fixed-size bitmap of the benchmark's windows goes to every task and
 only windows that pass it enter the join, which decides exactly, however large the benchmark is.
 """
@@ -41,6 +45,15 @@ def _hash(name: str) -> int:
 
 
 NAME = _hash("<name>")
+INNER_NAMES, ALL_NAMES, PLAIN = range(3)  # the ways to read a text
+
+
+class PlainHashes(dict):
+    """The hash of each raw token as a plain word."""
+
+    def __missing__(self, raw: str) -> int:
+        self[raw] = value = _hash(EDGES.sub("", raw).lower())
+        return value
 
 
 class TokenHashes(dict):
@@ -61,11 +74,12 @@ class TokenHashes(dict):
         return value
 
 
-def template_windows(texts: list[str], known: TokenHashes, window: int, whole_short: bool):
-    """Windows of all texts: (text number, first token, hash), then each token's text, and value marks.
+def template_windows(texts: list[str], known: TokenHashes, plain: PlainHashes, window: int, whole_short: bool):
+    """For each way to read: windows of all texts (text number, first token, size, hash), then each token's
+    place, value mark and raw token.
 
     With ``whole_short`` a text of fewer tokens than ``window`` is one window of its own length.
-    Windows need at least half their tokens to be plain words.
+    Windows of templates need at least half their tokens to be plain words.
     """
     raw, firsts, sizes = [], [], []
     for text in texts:
@@ -84,41 +98,51 @@ def template_windows(texts: list[str], known: TokenHashes, window: int, whole_sh
     value = value[word]
     first = np.ones(len(value), bool)
     first[1:] = (line_of[1:] != line_of[:-1]) | ((value[:-1] & np.uint64(ENDS_SENTENCE)) != 0)
-    named = ((value & np.uint64(CAPITAL)) != 0) & ~first
-    slot = named | ((value & np.uint64(VALUE)) != 0)
-    token = np.where(named, np.uint64(NAME), value & ~np.uint64(FLAGS))
+    capital = (value & np.uint64(CAPITAL)) != 0
+    valued = (value & np.uint64(VALUE)) != 0
+    bare = value & ~np.uint64(FLAGS)
+    as_words = bare.copy()
+    as_words[valued] = np.fromiter((plain[raw[i]] for i in word[valued]), np.uint64, int(valued.sum()))
     begin = np.searchsorted(text_of, np.arange(len(texts)))
     count = np.bincount(text_of, minlength=len(texts))
     place = np.arange(len(value)) - begin[text_of]
     size = np.minimum(window, count[text_of]) if whole_short else np.full(len(value), window)
-    fits = np.flatnonzero(place + size <= count[text_of])
-    values_before = np.concatenate(([0], np.cumsum(slot)))
-    fits = fits[(values_before[fits + size[fits]] - values_before[fits]) * 2 <= size[fits]]
-    mixed = size[fits].astype(np.uint64)
-    for k in range(window):
-        inside = k < size[fits]
-        following = token[np.minimum(fits + k, len(token) - 1)]
-        step = (mixed ^ following) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = np.where(inside, step ^ (step >> np.uint64(29)), mixed)
-    return text_of[fits], fits, size[fits], mixed, place, slot, word, raw
+    whole = np.flatnonzero(place + size <= count[text_of])
+    none = np.zeros(len(value), bool)
+    for way, named in ((INNER_NAMES, capital & ~first), (ALL_NAMES, capital), (PLAIN, none)):
+        slot = none if way == PLAIN else named | valued
+        token = as_words if way == PLAIN else np.where(named, np.uint64(NAME), bare)
+        values_before = np.concatenate(([0], np.cumsum(slot)))
+        fits = whole[(values_before[whole + size[whole]] - values_before[whole]) * 2 <= size[whole]]
+        mixed = size[fits].astype(np.uint64) + np.uint64(way << 32)
+        for k in range(window):
+            inside = k < size[fits]
+            following = token[np.minimum(fits + k, len(token) - 1)]
+            step = (mixed ^ following) * np.uint64(0x9E3779B97F4A7C15)
+            mixed = np.where(inside, step ^ (step >> np.uint64(29)), mixed)
+        yield way, text_of[fits], fits, size[fits], mixed, place, slot, word, raw
 
 
-WINDOWS = "text_id long, place int, size int, window_hash long, slots array<string>"
+WINDOWS = "text_id long, way int, place int, size int, window_hash long, slots array<string>"
 
 
 def _windows(window: int, sizes: list[int] | None, bitmap):
     """Windows of each row; of documents only those in the bitmap, for each window size in use."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = TokenHashes()
+        known, plain = TokenHashes(), PlainHashes()
         wanted = None if bitmap is None else np.unpackbits(np.frombuffer(bitmap.value, np.uint8), bitorder="little").astype(bool)
         for batch in batches:
             ids, at = batch.column("doc_id").to_pylist(), 0
             for texts in text_slices(x.as_py() for x in batch.column("text")):
                 if len(known) > 500_000:
                     known.clear()
-                for size in [window] if sizes is None else sizes:
-                    text, first, length, mixed, place, slot, word, raw = template_windows(texts, known, size, sizes is None)
+                    plain.clear()
+                found = (
+                    x for size in ([window] if sizes is None else sizes)
+                    for x in template_windows(texts, known, plain, size, sizes is None)
+                )
+                for way, text, first, length, mixed, place, slot, word, raw in found:
                     if wanted is not None:
                         hit = wanted[(mixed & np.uint64((1 << BITMAP_BITS) - 1)).astype(np.int64)]
                         text, first, length, mixed = text[hit], first[hit], length[hit], mixed[hit]
@@ -128,11 +152,12 @@ def _windows(window: int, sizes: list[int] | None, bitmap):
                     ]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([ids[at + i] for i in text.tolist()], pa.int64()), pa.array(place[first], pa.int32()),
+                            pa.array([ids[at + i] for i in text.tolist()], pa.int64()),
+                            pa.array(np.full(len(text), way), pa.int32()), pa.array(place[first], pa.int32()),
                             pa.array(length, pa.int32()),
                             pa.array(mixed.view(np.int64)), pa.array(slots, pa.list_(pa.string())),
                         ],
-                        names=["text_id", "place", "size", "window_hash", "slots"],
+                        names=["text_id", "way", "place", "size", "window_hash", "slots"],
                     )
                 at += len(texts)
 
@@ -179,25 +204,25 @@ def benchmark_leaks(
     plain = id_and_text(documents, id_col, text_col).where(F.col("doc_id").isNotNull())
     met = plain.mapInArrow(_windows(window, sizes, bitmap), WINDOWS)
 
-    known = asked.select(F.col("text_id").alias("item_id"), F.col("place").alias("item_place"), "window_hash", F.col("slots").alias("item_slots"))
-    totals = known.groupBy("item_id").agg(F.count_distinct("item_place").alias("item_windows"))
+    known = asked.select(F.col("text_id").alias("item_id"), "way", F.col("place").alias("item_place"), "window_hash", F.col("slots").alias("item_slots"))
+    totals = known.groupBy("item_id", "way").agg(F.count_distinct("item_place").alias("item_windows"))
     pairs = F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))
     aligned = (
-        met.join(known, "window_hash")
+        met.join(known, ["window_hash", "way"])
         .where(F.size("slots") == F.size("item_slots"))
-        .groupBy(F.col("text_id").alias("doc_id"), "item_id", (F.col("place") - F.col("item_place")).alias("offset"))
+        .groupBy(F.col("text_id").alias("doc_id"), "item_id", "way", (F.col("place") - F.col("item_place")).alias("offset"))
         .agg(F.count_distinct("item_place").alias("matched_windows"), F.array_distinct(pairs).alias("values"))
     )
     consistent = F.size(F.array_distinct(F.col("values.item_slots"))) == F.size("values")
     enough = F.col("matched_windows") >= F.least(F.col("item_windows"), F.lit(max(1, least_tokens - window + 1)))
     changed = F.exists("values", lambda v: v["item_slots"] != v["slots"])
     return (
-        aligned.join(totals, "item_id")
+        aligned.join(totals, ["item_id", "way"])
         .where(consistent & enough)
         .groupBy("doc_id", "item_id")
         .agg(
-            F.max("matched_windows").alias("matched_windows"),
-            F.first("item_windows").alias("item_windows"),
+            F.max(F.struct("matched_windows", "item_windows")).alias("most"),
             F.min(changed).alias("changed_values"),
         )
+        .select("doc_id", "item_id", "most.matched_windows", "most.item_windows", "changed_values")
     )

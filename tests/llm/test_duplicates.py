@@ -204,3 +204,16 @@ def test_benchmark_items_are_found_with_other_values(spark):
     assert got == {(10, 1): False, (11, 1): True, (14, 3): False, (19, 2): False} | {(13, 2): False} and len(found) == len(got)
     assert decontamination.benchmark_leaks(_documents(spark, rows), items.limit(0)).count() == 0
     assert decontamination.benchmark_leaks(_documents(spark, rows).limit(0), items).count() == 0
+
+
+def test_short_items_are_found_in_mid_sentence_and_with_many_values(spark):
+    tom = "Tom buys 12 red apples today. Tom eats 3 of them now. Tom keeps how many?"
+    items = ["What is the capital city of France?", "Compute 15 * 24", "Who Wrote The Long Green River Song?", tom]
+    items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    rows = [
+        (10, "Question 5 What is the capital city of France?"), (11, "now Compute 15 * 24 please"), (12, "Compute 16 * 25"),
+        (13, "as asked, Who Wrote The Long Green River Song?"), (14, tom.replace("Tom", "Ben").replace("12", "40")),
+        (15, tom.replace("Tom eats", "Ben eats")),  # one name became two
+    ]
+    found = decontamination.benchmark_leaks(_documents(spark, rows), items).collect()
+    assert {(r.doc_id, r.item_id): r.changed_values for r in found} == {(10, 0): False, (11, 1): False, (13, 2): False, (14, 3): True}
