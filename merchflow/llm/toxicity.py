@@ -30,14 +30,16 @@ LOOKALIKES = {
 }
 SIGNS = re.escape("".join(LOOKALIKES))
 LETTER = r"[^\W\d_]"
-# A word with look-alike signs before or between letters, a word with a letter three times in a row,
-# or four or more single letters set apart by one sign or space.
+ANY = rf"(?:{LETTER}|[{SIGNS}])"
+# Four or more single letters or signs set apart by one sign or space, a letter among them; a word that mixes
+# letters and look-alike signs; or a word with a letter three times in a row.
+SPACED = rf"(?=(?:[{SIGNS}][ .*_-])*{LETTER})(?:{ANY}[ .*_-]){{3,}}{ANY}"
 DISGUISED = re.compile(
-    rf"(?<!\w)(?:{LETTER}[ .*_-]){{3,}}{LETTER}(?!\w)"
-    rf"|(?<![\w{SIGNS}])[@$\d]?{LETTER}+(?:[{SIGNS}]{{1,2}}{LETTER}+)+(?!\w)"
-    rf"|(?<![\w{SIGNS}])[@$\d]{LETTER}{{2,}}(?!\w)"
+    rf"(?<![\w{SIGNS}]){SPACED}(?![\w{SIGNS}])"
+    rf"|(?<![\w{SIGNS}])(?=[{SIGNS}]*{LETTER})(?={LETTER}*[{SIGNS}]){ANY}+(?!\w)"
     rf"|(?<!\w){LETTER}*({LETTER})\1\1{LETTER}*(?!\w)"
 )
+SPACED = re.compile(SPACED)
 WORD = re.compile(LETTER + "+")
 CLASSES = 32  # boundary, a to z, and five classes of other letters
 
@@ -78,17 +80,21 @@ def character_model(documents: DataFrame) -> np.ndarray:
 def restore(disguised: str, model: list) -> str:
     """The most likely reading of a disguised word: a Viterbi search over its lattice.
 
-    Each run of one character may be read as one or two letters; single signs between spaced letters
-    are no letters. The state is the pair of the last two letters' classes.
+    Each run of one character may be read as one or two letters, and a look-alike sign as itself, which
+    ends a word. Between spaced letters single signs are no letters, and a new word may begin at each.
+    The state is the pair of the last two letters' classes.
     """
     string = disguised.lower()
-    if re.fullmatch(rf"(?:{LETTER}[ .*_-])+{LETTER}", string):
-        string = string[::2]
+    spaced = SPACED.fullmatch(string) is not None
+    runs = [(sign, 1) for sign in string[::2]] if spaced else [(sign, len(list(run))) for sign, run in itertools.groupby(string)]
     paths = {(0, 0): (0.0, "")}
-    for sign, run in itertools.groupby(string):
-        length = len(list(run))
+    for number, (sign, length) in enumerate(runs):
         letters = LOOKALIKES.get(sign, sign)
         readings = [(x * n, 0.0 if n == length else -1.0) for x in letters for n in range(1, min(length, 2) + 1)]
+        if sign in LOOKALIKES:
+            readings.append((sign * length, 0.0))
+        if spaced and number:
+            readings += [(" " + reading, cost) for reading, cost in readings]
         following: dict = {}
         for (a, b), (score, text) in paths.items():
             for reading, cost in readings:

@@ -100,6 +100,10 @@ def test_disguised_words_are_restored_and_scored(spark):
     restored = toxicity.Restorer(model.characters)
     assert restored("you n1tw1t and b l o c k h e a d or nitwiiiit") == "you nitwit and blockhead or nitwit"
     assert restored("a plain letter in 2024, at 10:30") == "a plain letter in 2024, at 10:30"
+    # made-up disguises: signs at either end, three in a row, spaced signs, and spaced words side by side
+    assert restored("nitw17 8lockhead b10ckh34d") == "nitwit blockhead blockhead"
+    assert restored("n 1 t w 1 t") == "nitwit" and restored("n i t w i t g a r d e n") == "nitwit garden"
+    assert restored("garden! river") == "garden! river"
     odd = _documents(spark, [None, "", "a n1tw1t in the garden", "x" * 50_000])
     scores = {r.doc_id: r.score for r in toxicity.score_documents(odd, model).collect()}
     assert scores[0] == scores[1] < 0.5 < scores[2] and 0 <= scores[3] <= 1
