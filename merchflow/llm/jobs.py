@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.llm import byte_bpe, decontamination, exact_dedup, licenses, line_dedup, quality, simhash, token_files, toxicity
+from merchflow.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    filter_audit,
+    licenses,
+    line_dedup,
+    quality,
+    simhash,
+    substring_dedup,
+    token_files,
+    toxicity,
+    whitening,
+)
 from merchflow.llm.store import id_and_text
 from merchflow.session import fresh_work_path
 from merchflow.sources.tables import table_path
@@ -87,3 +100,19 @@ def deduplicate_lines(spark: SparkSession, root: str) -> DataFrame:
 def find_licenses(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the licences that its text states."""
     return licenses.find_licenses(_read(spark, root, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every usable embedding on the first 16 whitened directions."""
+    return whitening.whiten(_read(spark, root, "embeddings"))
+
+
+def audit_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What each of five quality filters removes at each step of every order, for each language."""
+    return filter_audit.filter_interactions(_read(spark, root, "documents"), _read(spark, root, "labels"))
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the number of words that earlier documents have in passages of 50 or more, and a checksum of the rest."""
+    kept = substring_dedup.without_repeats(_read(spark, root, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
