@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from merchflow.llm.components import connected_components
-from merchflow.llm.store import id_and_text, probably_in, stored, surely_not_in
+from merchflow.llm.store import id_and_text, probably_in, stored, surely_not_in, unused_name
 
 CHARACTERS = 5
 EVERY_CHARACTER = rf"(?s)(?=(.{{{CHARACTERS}}}|^.+))"  # a shorter line is one shingle
@@ -41,17 +41,10 @@ def character_shingles(line: Column) -> Column:
 
 
 def _alike(x: Column, y: Column, similarity: float) -> Column:
-    """Whether two sets of shingles have at least this Jaccard similarity."""
+    """Whether two sets of shingles have at least this Jaccard similarity; sets of too different sizes aren't compared."""
     shared = F.array(F.size(F.array_intersect(x, y)))
-    return F.exists(shared, lambda both: both >= F.lit(similarity) * (F.size(x) + F.size(y) - both))
-
-
-def _may_be_alike(x: Column, y: Column, similarity: float) -> Column:
-    """False only for sets that surely aren't alike, by their sizes and the shingles that only one has in a fixed quarter."""
-    least, most = F.least(F.size(x["shingles"]), F.size(y["shingles"])), F.greatest(F.size(x["shingles"]), F.size(y["shingles"]))
-    apart = F.size(x["quarter"]) + F.size(y["quarter"]) - 2 * F.size(F.array_intersect(x["quarter"], y["quarter"]))
-    return (least >= F.lit(similarity - 1e-9) * most) & (
-        F.lit(1 + similarity) * apart <= F.lit(1 - similarity + 1e-9) * (least + most)
+    return (F.least(F.size(x), F.size(y)) >= F.lit(similarity - 1e-9) * F.greatest(F.size(x), F.size(y))) & F.exists(
+        shared, lambda both: both >= F.lit(similarity) * (F.size(x) + F.size(y) - both)
     )
 
 
@@ -75,56 +68,42 @@ def _with(value: Column, body) -> Column:
 
 
 def _tile_links(lines: Column, similarity: float) -> Column:
-    """(component, root) links that join the components of all alike lines of one tile.
+    """(a, b) links that join the components of all alike lines of one tile.
 
     Lines are taken in one by one. Each is compared with those before it that aren't in its group yet,
-    and the groups it is alike to become one.
+    and the groups it is alike to become one. Only the groups' numbers are carried along. Two lines
+    that share several bands are compared in the first of them.
     """
-    member = "struct<component: bigint, root: bigint, own: int, shingles: array<bigint>, quarter: array<bigint>>"
-
-    def of(line: Column, root: Column) -> Column:
-        kept = [line[c].alias(c) for c in ("own", "shingles", "quarter")]
-        return F.struct(line["component"].alias("component"), root.alias("root"), *kept)
-
-    def take_in(seen: Column, new: Column) -> Column:
-        near = F.filter(
-            seen,
-            lambda old: (old["root"] != new["root"])
-            & ((old["own"] != new["own"]) | new["diagonal"])
-            & _may_be_alike(old, new, similarity)
-            & _alike(old["shingles"], new["shingles"], similarity),
-        )
-        roots = F.array_distinct(F.concat(F.array(new["root"]), F.transform(near, lambda old: old["root"])))
+    return _with(
+        F.transform(lines, lambda x: character_shingles(x["line"])), lambda shingles: _folded_links(lines, shingles, similarity)
+    )
+
+
+def _folded_links(lines: Column, shingles: Column, similarity: float) -> Column:
+    def take_in(roots: Column, place: Column) -> Column:
+        new = F.get(lines, place)
+
+        def joins(root: Column, i: Column) -> Column:
+            old = F.get(lines, i)
+            return (
+                (root != new["component"])
+                & ((old["own"] != new["own"]) | new["diagonal"])
+                & (F.get(F.array_intersect(old["bands"], new["bands"]), F.lit(0)) == new["band"])
+                & _alike(F.get(shingles, i), F.get(shingles, place), similarity)
+            )
 
         def merged(joined: Column) -> Column:
             low = F.array_min(joined)
-            added = F.array(of(new, low))
-            moved = F.transform(seen, lambda old: F.when(F.array_contains(joined, old["root"]), of(old, low)).otherwise(old))
-            return F.concat(F.when(F.size(joined) > 1, moved).otherwise(seen), added)
-
-        return _with(roots, merged)
-
-    def read_line(x: Column) -> Column:
-        return _with(
-            character_shingles(x["line"]),
-            lambda shingles: F.struct(
-                x["component"].alias("component"), x["component"].alias("root"), x["own"].alias("own"),
-                x["diagonal"].alias("diagonal"), shingles.alias("shingles"),
-                F.filter(shingles, lambda h: h.bitwiseAND(3) == 0).alias("quarter"),
-            ),
-        )
+            moved = F.transform(roots, lambda root: F.when(F.array_contains(joined, root), low).otherwise(root))
+            return F.concat(F.when(F.size(joined) > 1, moved).otherwise(roots), F.array(low))
 
-    return F.aggregate(
-        F.transform(lines, read_line),
-        F.array().cast(f"array<{member}>"),
-        take_in,
-        lambda seen: F.array_distinct(
-            F.transform(
-                F.filter(seen, lambda x: x["component"] != x["root"]),
-                lambda x: F.struct(x["component"].alias("a"), x["root"].alias("b")),
-            )
-        ),
-    )
+        return _with(F.array_distinct(F.concat(F.array(new["component"]), F.filter(roots, joins))), merged)
+
+    def links(roots: Column) -> Column:
+        pairs = F.transform(roots, lambda root, i: F.struct(F.get(lines, i)["component"].alias("a"), root.alias("b")))
+        return F.array_distinct(F.filter(pairs, lambda pair: pair["a"] != pair["b"]))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(lines) - 1), F.array().cast("array<bigint>"), take_in, links)
 
 
 def _links_within_bands(banded: DataFrame, parts: DataFrame, texts: DataFrame, similarity: float, tile_lines: int) -> DataFrame:
@@ -150,7 +129,7 @@ def _links_within_bands(banded: DataFrame, parts: DataFrame, texts: DataFrame, s
         .join(texts, "node")
         .select(
             F.xxhash64("band", F.least("own", "other"), F.greatest("own", "other")).alias("tile"),
-            F.struct("component", "own", (F.col("own") == F.col("other")).alias("diagonal"), "line").alias("x"),
+            F.struct("component", "own", (F.col("own") == F.col("other")).alias("diagonal"), "band", "bands", "line").alias("x"),
         )
     )
     return (
@@ -198,9 +177,8 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, tile_lines: in
         "line-candidates",
     )
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = stored(
-        probably_in(lines.select("node", "line"), "node", ends).dropDuplicates(["node"]).join(ends, "node"), "candidate-lines"
-    )
+    texts = probably_in(lines.select("node", "line"), "node", ends).dropDuplicates(["node"]).join(ends, "node")
+    texts = stored(texts.join(distinct.select("node", "bands"), "node"), "candidate-lines")
     alike = (
         links.join(texts.select(F.col("node").alias("a"), F.col("line").alias("x")), "a")
         .join(texts.select(F.col("node").alias("b"), F.col("line").alias("y")), "b")
@@ -246,12 +224,13 @@ def deduplicate_lines(documents: DataFrame, id_col: str = "doc_id", text_col: st
     plain = id_and_text(documents, id_col, text_col)
     gone = stored(repeated_lines(plain, similarity), "gone-lines")
     doc = F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col).cast("string"), F.lit("")))
-    marked = documents.withColumn("_doc", doc)
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains(F.col("_places"), i))
+    key, places = unused_name(documents, "doc"), unused_name(documents, "places")
+    marked = documents.withColumn(key, doc)
+    kept = F.filter(F.split(F.col(text_col), "\n"), lambda line, i: ~F.array_contains(F.col(places), i))
     changed = (
-        probably_in(marked, "_doc", gone.select("doc"))
-        .join(gone.select(F.col("doc").alias("_doc"), F.col("places").alias("_places")), "_doc", "left")
-        .withColumn(text_col, F.when(F.col("_places").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
+        probably_in(marked, key, gone.select("doc"))
+        .join(gone.select(F.col("doc").alias(key), F.col("places").alias(places)), key, "left")
+        .withColumn(text_col, F.when(F.col(places).isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")))
     )
-    same = surely_not_in(marked, "_doc", gone.select("doc"))
+    same = surely_not_in(marked, key, gone.select("doc"))
     return same.select(*documents.columns).unionByName(changed.select(*documents.columns))

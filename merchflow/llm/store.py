@@ -47,27 +47,35 @@ def strings(column: pa.Array) -> list[str | None]:
     return column.to_pylist()
 
 
-def _marked(df: DataFrame, key: str, keys: DataFrame, bits: int) -> DataFrame:
-    """``df`` with ``_maybe``: false if its long column ``key`` is surely not in the one-column ``keys``.
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def _kept_if(df: DataFrame, key: str, keys: DataFrame, bits: int, found: bool) -> DataFrame:
+    """Rows of ``df`` whose long column ``key`` may be (``found``) or surely isn't in the one-column ``keys``.
 
     The keys set bits in a table of 64-bit words, which is broadcast: at most ``2 ** (bits - 6)`` rows,
     however many keys there are.
     """
-    word, bit = f"shiftright({{0}} & {(1 << bits) - 1}L, 6)", "cast({0} & 63 as int)"
-    column = keys.columns[0]
-    words = keys.groupBy(F.expr(word.format(f"`{column}`")).alias("_word")).agg(
-        F.expr(f"bit_or(shiftleft(1L, {bit.format(f'`{column}`')}))").alias("_bits")
+    place, bit = f"shiftright({{0}} & {(1 << bits) - 1}L, 6)", "cast({0} & 63 as int)"
+    column, word, mask = keys.columns[0], unused_name(df, "word"), unused_name(df, "mask")
+    words = keys.groupBy(F.expr(place.format(f"`{column}`")).alias(word)).agg(
+        F.expr(f"bit_or(shiftleft(1L, {bit.format(f'`{column}`')}))").alias(mask)
     )
-    maybe = F.expr(f"coalesce(shiftright(_bits, {bit.format(f'`{key}`')}) & 1L, 0L) = 1L")
-    joined = df.join(F.broadcast(words), F.expr(word.format(f"`{key}`")) == F.col("_word"), "left")
-    return joined.withColumn("_maybe", maybe).drop("_word", "_bits")
+    maybe = F.expr(f"coalesce(shiftright({mask}, {bit.format(f'`{key}`')}) & 1L, 0L) = 1L")
+    joined = df.join(F.broadcast(words), F.expr(place.format(f"`{key}`")) == F.col(word), "left")
+    return joined.where(maybe if found else ~maybe).drop(word, mask)
 
 
 def probably_in(df: DataFrame, key: str, keys: DataFrame, bits: int = 25) -> DataFrame:
     """Rows whose ``key`` may be in ``keys``: all that are, few others. Keeps rows out of a later shuffle."""
-    return _marked(df, key, keys, bits).where("_maybe").drop("_maybe")
+    return _kept_if(df, key, keys, bits, True)
 
 
 def surely_not_in(df: DataFrame, key: str, keys: DataFrame, bits: int = 25) -> DataFrame:
     """The other rows: none of their ``key`` values is in ``keys``."""
-    return _marked(df, key, keys, bits).where("not _maybe").drop("_maybe")
+    return _kept_if(df, key, keys, bits, False)
