@@ -89,16 +89,37 @@ def split_texts(texts: list[str]) -> Pieces:
     return Pieces(data, starts, np.append(starts[1:], len(data))[: len(starts)], np.bincount(text_of, minlength=len(texts)))
 
 
+def _numbered(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    number: dict[bytes, int] = {}
+    at = [number.setdefault(raw[a:b], len(number)) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+    return list(number), np.array(at, np.int64)
+
+
 def distinct_pieces(pieces: Pieces) -> tuple[list[bytes], np.ndarray]:
-    """The distinct pieces and, for each piece, the number of its distinct one."""
+    """The distinct pieces and, for each piece, the number of its distinct one.
+
+    Pieces of up to 16 bytes, nearly all, are read as two numbers and grouped by sorting a mix of them.
+    """
     raw = pieces.data.tobytes()
-    number: dict[bytes, int] = {}
-    at = np.fromiter(
-        (number.setdefault(raw[a:b], len(number)) for a, b in zip(pieces.starts.tolist(), pieces.ends.tolist())),
-        np.int64,
-        len(pieces.starts),
-    )
-    return list(number), at
+    sizes = pieces.ends - pieces.starts
+    short = np.flatnonzero(sizes <= 16)
+    starts, sizes = pieces.starts[short], sizes[short]
+    eight = np.ndarray((len(raw) + 9,), "<u8", raw + bytes(16), strides=(1,))  # the eight bytes from each place on
+    kept = np.array([256**n - 1 for n in range(9)], np.uint64)
+    one = eight[starts] & kept[np.minimum(sizes, 8)]
+    two = eight[np.minimum(starts + 8, len(raw))] & kept[np.maximum(sizes - 8, 0)]
+    mix = one * np.uint64(0x9E3779B97F4A7C15) ^ (two + sizes.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
+    _, first, group = np.unique(mix, return_index=True, return_inverse=True)
+    same = first[group]
+    if not ((one == one[same]) & (two == two[same]) & (sizes == sizes[same])).all():  # two pieces with one mix
+        return _numbered(raw, pieces.starts, pieces.ends)
+    distinct = [raw[a:b] for a, b in zip(starts[first].tolist(), (starts + sizes)[first].tolist(), strict=True)]
+    at = np.empty(len(pieces.starts), np.int64)
+    at[short] = group
+    long_ = np.flatnonzero(pieces.ends - pieces.starts > 16)
+    others, where = _numbered(raw, pieces.starts[long_], pieces.ends[long_])
+    at[long_] = where + len(distinct)
+    return distinct + others, at
 
 
 def gathered(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
