@@ -12,16 +12,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from merchflow.session import fresh_work_path
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's position in its low 33 bits
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet under the shared work folder, and read it back.
 
     Used where a result feeds several later steps or where a sampled partitioning must stay
-    fixed if a task is recomputed after an executor is lost.
+    fixed if a task is recomputed after an executor is lost. Later steps read only the columns they
+    need, and the table's true size decides how it is joined.
     """
-    return df.checkpoint(eager=True)
+    path = fresh_work_path(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def dense_index(

@@ -16,6 +16,10 @@ undecided order always has ``lo == hi``, so each round decides at least one orde
 decision is revised; the result equals the sequential rule exactly. Taking the rejections out
 of ``hi`` within the round roughly halves the number of rounds.
 
+The number of rounds grows with the longest chain of orders that compete for one variant after
+another. So once no more than ``SEQUENTIAL_ROWS`` rows are open, one task decides them by the
+sequential rule itself.
+
 Variants whose total demand fits their stock never constrain anything and are dropped before
 the first round. After each round, rows of variants with no undecided order left drop out as
 well, and the decisions of all rounds together are the result. Prefix sums are chunked, so a
@@ -25,7 +29,10 @@ best-selling variant is spread over many tasks.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Iterator
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,6 +40,7 @@ from merchflow.functions.distributed import exclusive_prefix_sums, materialize
 
 UNDECIDED, ACCEPTED, REJECTED = 0, 1, -1
 DEFAULT_CHUNK = 1 << 14
+SEQUENTIAL_ROWS = 100_000  # open rows that one task may decide in order
 
 
 @dataclasses.dataclass
@@ -41,7 +49,27 @@ class AllocationResult:
     rounds: int
 
 
-def allocate(demand: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> AllocationResult:
+def _decide_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sequential rule over rows sorted by order; earlier decisions stand."""
+    rows = [row for batch in batches for row in batch.to_pylist()]
+    taken: dict[int, int] = {}
+    decided = []
+    for orank, lines in groupby(rows, key=lambda row: row["orank"]):
+        lines = list(lines)
+        state = lines[0]["state"]
+        if state == UNDECIDED:
+            fits = all(taken.get(x["variant_key"], 0) + x["d"] <= x["stock"] for x in lines)
+            state = ACCEPTED if fits else REJECTED
+            decided.append({"orank": orank, "new_state": state})
+        if state == ACCEPTED:
+            for x in lines:
+                taken[x["variant_key"]] = taken.get(x["variant_key"], 0) + x["d"]
+    yield pa.RecordBatch.from_pylist(decided, schema=pa.schema([("orank", pa.int64()), ("new_state", pa.int32())]))
+
+
+def allocate(
+    demand: DataFrame, chunk_size: int = DEFAULT_CHUNK, sequential_rows: int = SEQUENTIAL_ROWS
+) -> AllocationResult:
     """Decide the orders that compete for stock.
 
     ``demand`` has one row per (orank, variant_key) of an eligible order with ``d`` (its total
@@ -59,7 +87,7 @@ def allocate(demand: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> AllocationRe
     undecided = F.col("state") == UNDECIDED
     settled: list[DataFrame] = []
     rounds = 0
-    while not work.isEmpty():
+    while (left := work.count()) > sequential_rows:
         rounds += 1
         low = exclusive_prefix_sums(
             work, ["variant_key"], "orank", {"lo": F.when(F.col("state") == ACCEPTED, F.col("d")).otherwise(0)}, chunk_size
@@ -100,6 +128,9 @@ def allocate(demand: DataFrame, chunk_size: int = DEFAULT_CHUNK) -> AllocationRe
         # decided orders (an undecided order keeps all its variants active), so they leave the loop.
         active = updated.filter(undecided).select("variant_key").distinct()
         work = materialize(updated.join(active, "variant_key", "left_semi"))
+    if left:
+        in_order = work.repartition(1).sortWithinPartitions("orank")
+        settled.append(in_order.mapInArrow(_decide_in_order, "orank bigint, new_state int"))
     decisions = _union_all(
         [d.select("orank", (F.col("new_state") == ACCEPTED).alias("accepted")) for d in settled],
         demand.sparkSession,

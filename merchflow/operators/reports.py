@@ -16,9 +16,10 @@ MONEY_SUM = "decimal(38,2)"
 SHARE = "decimal(38,6)"
 
 
-def sales_lines(t: ShopTables, status: str = "picked_up") -> DataFrame:
+def sales_lines(t: ShopTables, status: str = "picked_up", order_columns: tuple[str, ...] = ()) -> DataFrame:
     """Line facts for items whose order has ``status`` and whose variant and product exist.
 
+    ``order_columns`` of shop_orders come along under their own names.
     The small catalog sides are joined first (AQE turns them into broadcasts when their
     measured size allows); the order side is filtered on status at the scan.
     """
@@ -32,7 +33,7 @@ def sales_lines(t: ShopTables, status: str = "picked_up") -> DataFrame:
     variants = t.product_variants.select(F.col("id").alias("variant_key"), "product_id")
     products = t.products.select(F.col("id").alias("product_id"), "procurement_price")
     orders = t.shop_orders.filter(F.col("status") == status).select(
-        F.col("id").alias("order_key"), F.col("order_id").alias("order_number"), "order_date"
+        F.col("id").alias("order_key"), F.col("order_id").alias("order_number"), "order_date", *order_columns
     )
     lines = items.join(variants, "variant_key").join(products, "product_id").join(orders, "order_key")
     qty = F.col("quantity")
@@ -48,6 +49,7 @@ def sales_lines(t: ShopTables, status: str = "picked_up") -> DataFrame:
         (qty * F.col("unit_price")).cast(MONEY_SUM).alias("revenue"),
         (qty * F.col("procurement_price")).cast(MONEY_SUM).alias("cost"),
         (qty * (F.col("unit_price") - F.col("procurement_price"))).cast(MONEY_SUM).alias("profit"),
+        *order_columns,
     )
 
 
@@ -263,7 +265,8 @@ def pickup_list(t: ShopTables) -> DataFrame:
     orders = t.shop_orders.filter(F.col("status") == "paid").select(
         "id", F.col("order_id").alias("order_number"), "order_date", "customer_id"
     )
-    goods = t.order_items.groupBy(F.col("order_id").alias("id"), F.col("variant_id").alias("variant_key")).agg(
+    items = t.order_items.select(F.col("order_id").alias("id"), F.col("variant_id").alias("variant_key"), "quantity")
+    goods = items.join(orders.select("id"), "id", "left_semi").groupBy("id", "variant_key").agg(
         F.sum("quantity").cast("bigint").alias("quantity")
     )
     variants = t.product_variants.select(F.col("id").alias("variant_key"), "variant_id", "product_id", "size")

@@ -8,11 +8,25 @@ the session's shared work folder and starts from ``root``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from merchflow.operators import audit, cleansing, customers, dashboard, intake, promotion, reports, sheet_cleaning
-from merchflow.plans import incremental, publish
+from merchflow.operators import (
+    audit,
+    cleansing,
+    corrections,
+    customers,
+    dashboard,
+    history,
+    intake,
+    migration,
+    promotion,
+    reports,
+    sheet_cleaning,
+)
+from merchflow.plans import incremental, publish, schedule
 from merchflow.functions.distributed import materialize
 from merchflow.session import fresh_work_path
 from merchflow.sources import sheet
@@ -43,7 +57,8 @@ def _store(spark: SparkSession, name: str, store: str | None) -> SnapshotStore:
 
 
 def _next_run(store: SnapshotStore, name: str) -> str:
-    return f"{name}-{len(store.complete_snapshots()) + 1:06d}"
+    """A name that no other run has, also one that starts at the same moment."""
+    return f"{name}-{store.version() + 1:06d}-{uuid.uuid4().hex[:8]}"
 
 
 def _published_split(spark: SparkSession, name: str, cleaned: DataFrame) -> DataFrame:
@@ -135,14 +150,35 @@ def reconcile_splits(spark: SparkSession, root: str) -> DataFrame:
     return reports.reconcile_splits(t)
 
 
+def returning_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants", "products")
+    return history.returning_customers(t)
+
+
+def stock_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.stock_history(_tables(spark, root, "product_variants", "order_items", "shop_orders", "restock_log"))
+
+
+def suggest_codes(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.suggest_codes(_tables(spark, root, "order_entry", "product_variants"))
+
+
+def reconcile_staging(spark: SparkSession, root: str) -> DataFrame:
+    return corrections.reconcile_staging(_tables(spark, root, "order_entry", "shop_orders", "order_items", "product_variants"))
+
+
 def merge_customers(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Merge customers of one identity and move their orders; both tables are published together."""
     home = _store(spark, "merge_customers", store)
-    t = publish.current_tables(home, _tables(spark, root, "customers", "shop_orders"))
-    merged = materialize(customers.merge_customers(t))
-    after = customers.tables_after(t, merged)
-    home.publish({n: getattr(after, n) for n in ("customers", "shop_orders")}, _next_run(home, "merge-customers"))
-    return merged
+
+    def run(t) -> DataFrame:
+        merged = materialize(customers.merge_customers(t))
+        after = customers.tables_after(t, merged)
+        changed = {n: getattr(after, n) for n in ("customers", "shop_orders")}
+        home.publish(changed, _next_run(home, "merge-customers"), version=t.version)
+        return merged
+
+    return publish.on_newest_tables(home, _tables(spark, root, "customers", "shop_orders"), run)
 
 
 # Loading ---------------------------------------------------------------------------------
@@ -232,16 +268,22 @@ def promote_orders(spark: SparkSession, root: str, store: str | None = None) ->
     On a lasting store, a further run retries the rows that failed against the stock then left.
     """
     home = _store(spark, "promote_orders", store)
-    t = publish.current_tables(home, _tables(spark, root, *PROMOTION_INPUTS))
-    return _published_outcomes(home, t, promotion.promote_entries(t), "promote_orders", "entry_id")
+    return publish.on_newest_tables(
+        home,
+        _tables(spark, root, *PROMOTION_INPUTS),
+        lambda t: _published_outcomes(home, t, promotion.promote_entries(t), "promote_orders", "entry_id"),
+    )
 
 
 def promote_orders_sql(spark: SparkSession, root: str, limit: int | None = None, store: str | None = None) -> DataFrame:
     home = _store(spark, "promote_orders_sql", store)
-    t = publish.current_tables(home, _tables(spark, root, *PROMOTION_INPUTS))
-    run = promotion.promote_entries(t, "sql", limit)
-    summary = {"run_summary": promotion.run_summary(run)}
-    return _published_outcomes(home, t, run, "promote_orders_sql", "entry_id", summary)
+
+    def promote(t) -> DataFrame:
+        run = promotion.promote_entries(t, "sql", limit)
+        summary = {"run_summary": promotion.run_summary(run)}
+        return _published_outcomes(home, t, run, "promote_orders_sql", "entry_id", summary)
+
+    return publish.on_newest_tables(home, _tables(spark, root, *PROMOTION_INPUTS), promote)
 
 
 def promote_sheet_rows(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -250,19 +292,21 @@ def promote_sheet_rows(spark: SparkSession, root: str, store: str | None = None)
     On a lasting store, rows that an earlier run promoted are left out of the next one.
     """
     home = _store(spark, "promote_sheet_rows", store)
-    t = publish.current_tables(home, _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants"))
-    rows = read_table(spark, root, "sheet_rows")
-    for snapshot in home.complete_snapshots():
-        if "sheet_flags" in snapshot["row_counts"]:
-            done = home.read(snapshot["path"], "sheet_flags").filter("processed").select("position")
-            rows = rows.join(done, "position", "left_anti")
-    run = promotion.promote_sheet(t, rows)
-    added = promotion.tables_after(t, run).replace(
-        shop_orders=run.new_orders.drop("handle", "orank"), order_items=run.new_items.drop("entry_key", "order_number")
-    )
-    flags = run.outcomes.select(F.col("line_key").alias("position"), "processed", "error_note")
-    extra = {"links": reports.link_records(added), "sheet_flags": flags}
-    return _published_outcomes(home, t, run, "promote_sheet_rows", "position", extra)
+
+    def promote(t) -> DataFrame:
+        rows, flags = read_table(spark, root, "sheet_rows"), home.read_all("sheet_flags")
+        if flags is not None:
+            rows = rows.join(flags.filter("processed").select("position"), "position", "left_anti")
+        run = promotion.promote_sheet(t, rows)
+        added = promotion.tables_after(t, run).replace(
+            shop_orders=run.new_orders.drop("handle", "orank"), order_items=run.new_items.drop("entry_key", "order_number")
+        )
+        new_flags = run.outcomes.select(F.col("line_key").alias("position"), "processed", "error_note")
+        extra = {"links": reports.link_records(added), "sheet_flags": new_flags}
+        return _published_outcomes(home, t, run, "promote_sheet_rows", "position", extra)
+
+    baseline = _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants")
+    return publish.on_newest_tables(home, baseline, promote)
 
 
 def update_sheet(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -271,15 +315,33 @@ def update_sheet(spark: SparkSession, root: str, store: str | None = None) -> Da
     On a lasting store, a run takes the sheet that the last one left.
     """
     home = _store(spark, "update_sheet", store)
-    t = publish.current_tables(home, _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants"))
-    last = home.latest()
-    rows = home.read(last, "sheet_rows") if last else read_table(spark, root, "sheet_rows")
-    run = promotion.promote_sheet(t, rows)
-    outcomes = run.outcomes.select(F.col("line_key").alias("position"), "processed", "error_note")
-    updated = materialize(sheet.updated_rows(rows, outcomes))
-    extra = {"sheet_rows": updated.select(*rows.columns), "sheet_outcomes": updated.drop("exported_at")}
-    path = publish.publish_promotion(home, t, run, _next_run(home, "update-sheet"), extra=extra)
-    return home.read(path, "sheet_outcomes").select("position", "row_id", "outcome", "error_note", "payload")
+
+    def promote(t) -> DataFrame:
+        last = next((s["path"] for s in reversed(home.complete_snapshots()) if "sheet_rows" in s["row_counts"]), None)
+        rows = home.read(last, "sheet_rows") if last else read_table(spark, root, "sheet_rows")
+        run = promotion.promote_sheet(t, rows)
+        outcomes = run.outcomes.select(F.col("line_key").alias("position"), "processed", "error_note")
+        updated = materialize(sheet.updated_rows(rows, outcomes))
+        extra = {"sheet_rows": updated.select(*rows.columns), "sheet_outcomes": updated.drop("exported_at")}
+        path = publish.publish_promotion(home, t, run, _next_run(home, "update-sheet"), extra=extra)
+        return home.read(path, "sheet_outcomes").select("position", "row_id", "outcome", "error_note", "payload")
+
+    baseline = _tables(spark, root, "customers", "shop_orders", "order_items", "product_variants")
+    return publish.on_newest_tables(home, baseline, promote)
+
+
+def migrate_sheet(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Take the sheet's handled sales and open rows over into the tables; each row's outcome."""
+    home = _store(spark, "migrate_sheet", store)
+
+    def migrate(t) -> DataFrame:
+        made = migration.migrate_sheet(read_table(spark, root, "sheet_rows"), t)
+        added = {n: (t.parts[n], getattr(made, n)) for n in ("customers", "shop_orders", "order_items", "order_entry")}
+        outcomes = {"sheet_migration": made.outcomes}
+        path = home.publish(outcomes, _next_run(home, "migrate_sheet"), changes=added, version=t.version)
+        return home.read(path, "sheet_migration")
+
+    return publish.on_newest_tables(home, _tables(spark, root, *PROMOTION_INPUTS), migrate)
 
 
 def _queue_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -402,22 +464,56 @@ def validate_intake(spark: SparkSession, root: str) -> DataFrame:
     return intake.validate_intake(read_table(spark, root, "intake_requests"), _tables(spark, root, *INTAKE_INPUTS))
 
 
-def append_entries(spark: SparkSession, root: str) -> DataFrame:
-    """Append valid submissions to the staging queue (one snapshot); return the appended rows."""
-    t = _tables(spark, root, *INTAKE_INPUTS)
-    rows = intake.append_entries(read_table(spark, root, "intake_requests"), t)
-    added = {"order_entry": (t.parts["order_entry"], rows.drop("request_id"))}
-    store, path = _publish(spark, "append_entries", {"staged_requests": rows}, added)
-    return store.read(path, "staged_requests").drop("id")
+def append_entries(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append valid submissions to the staging queue (one snapshot); return the appended rows.
+
+    On a lasting store, submissions that it has appended are left out.
+    """
+    home = _store(spark, "append_entries", store)
+
+    def append(t) -> DataFrame:
+        requests, appended = read_table(spark, root, "intake_requests"), home.read_all("appended_entries")
+        if appended is not None:
+            requests = requests.join(appended.select("request_id"), "request_id", "left_anti")
+        rows = materialize(intake.append_entries(requests, t))
+        added = {"order_entry": (t.parts["order_entry"], rows.drop("request_id"))}
+        path = home.publish({"appended_entries": rows}, _next_run(home, "append_entries"), changes=added, version=t.version)
+        return home.read(path, "appended_entries").drop("id")
+
+    return publish.on_newest_tables(home, _tables(spark, root, *INTAKE_INPUTS), append)
 
 
-def intake_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Prefill, validate and stage submissions; the queue and every verdict are published together."""
-    t = _tables(spark, root, *INTAKE_INPUTS)
-    results, new_rows = intake.intake(read_table(spark, root, "intake_requests"), t)
-    added = {"order_entry": (t.parts["order_entry"], new_rows.drop("request_id"))}
-    store, path = _publish(spark, "intake_orders", {"intake_results": results}, added)
-    return store.read(path, "intake_results")
+def intake_orders(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Prefill, validate and stage submissions; the queue and every verdict are published together.
+
+    On a lasting store, accepted forms join the queue that the next promotion there reads, and forms
+    that the store has handled are left out.
+    """
+    home = _store(spark, "intake_orders", store)
+    requests = read_table(spark, root, "intake_requests")
+    path = schedule.intake_run(home, _tables(spark, root, *INTAKE_INPUTS), requests, lambda: _next_run(home, "intake"))
+    return home.read(path, schedule.HANDLED)
+
+
+def scheduled_runs(
+    spark: SparkSession, root: str, store: str | None = None, run_times: list[int] | None = None, stop_after: int | None = None
+) -> DataFrame:
+    """Take in forms and promote the queue at each run time, on one lasting store; one log row per run.
+
+    Run times are microseconds since 1970, by default the end of each quarter in which something arrived.
+    """
+    baseline = _tables(spark, root, *PROMOTION_INPUTS, "products")
+    requests = read_table(spark, root, "intake_requests")
+    times = run_times or schedule.quarter_ends(baseline.order_entry, requests)
+    return schedule.scheduled_runs(_store(spark, "scheduled_runs", store), baseline, requests, times, stop_after)
+
+
+def overlapping_runs(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Two promotions and one intake at the same time on one store; the final state of every line and form."""
+    home = _store(spark, "overlapping_runs", store)
+    baseline = _tables(spark, root, *PROMOTION_INPUTS, "products")
+    requests = read_table(spark, root, "intake_requests")
+    return schedule.overlapping_runs(home, baseline, requests, lambda name: _next_run(home, name))
 
 
 def enforce_row_caps(spark: SparkSession, root: str, intake_cap: int = 50, order_cap: int = 100) -> DataFrame:
@@ -432,12 +528,15 @@ def append_restocks(spark: SparkSession, root: str, store: str | None = None) ->
     """
     t = _tables(spark, root, "restock_log", "product_variants")
     home = _store(spark, "append_restocks", store)
-    log = publish.current_tables(home, t.replace(restock_log=t.restock_log.limit(0)))
-    checked = intake.append_restocks(t.restock_log, t.product_variants)
-    so_far = log.parts.get("restock_log", {"input": None, "snapshots": []})
-    added = {"restock_log": (so_far, intake.new_restocks(log.restock_log, checked))}
-    path = home.publish({"restock_checks": checked}, _next_run(home, "append-restocks"), changes=added)
-    return home.read(path, "restock_checks").select("id", "ok", "error", "restocked_at")
+
+    def append(log) -> DataFrame:
+        checked = intake.append_restocks(t.restock_log, t.product_variants)
+        so_far = log.parts.get("restock_log", {"input": None, "snapshots": []})
+        added = {"restock_log": (so_far, intake.new_restocks(log.restock_log, checked))}
+        path = home.publish({"restock_checks": checked}, _next_run(home, "append-restocks"), changes=added, version=log.version)
+        return home.read(path, "restock_checks").select("id", "ok", "error", "restocked_at")
+
+    return publish.on_newest_tables(home, t.replace(restock_log=t.restock_log.limit(0)), append)
 
 
 def intake_then_promote(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:

@@ -8,29 +8,50 @@ it, else the baseline table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.operators import promotion
 from merchflow.sources import schemas
-from merchflow.sources.snapshots import SnapshotStore, table_counts
+from merchflow.sources.snapshots import SnapshotStore, StaleTables, table_counts
 from merchflow.sources.tables import ShopTables
 
 CHANGED_BY_PROMOTION = ("customers", "shop_orders", "order_items", "product_variants", "order_entry")
 OUTCOMES = "promotion_outcomes"
 MOST_PARTS = 32  # snapshots that a table may lie in before it is written whole again
+Result = TypeVar("Result")
 
 
 def current_tables(store: SnapshotStore, baseline: ShopTables) -> ShopTables:
     """Each table from the newest complete snapshot holding it, else from ``baseline``."""
     chosen: dict[str, DataFrame] = {}
     parts: dict[str, dict] = {}
-    for snap in reversed(store.complete_snapshots()):
+    snapshots = store.complete_snapshots()
+    for snap in reversed(snapshots):
         for name in snap["row_counts"]:
             if name in schemas.SHOP_TABLES and name not in chosen:
                 chosen[name] = store.read(snap["path"], name)
                 parts[name] = store.parts(snap, name)
-    return baseline.replace(parts=parts, **chosen)
+    return baseline.replace(parts=parts, version=snapshots[-1]["sequence"] if snapshots else 0, **chosen)
+
+
+def on_newest_tables(
+    store: SnapshotStore, baseline: ShopTables, run: Callable[[ShopTables], Result], first: ShopTables | None = None
+) -> Result:
+    """Do ``run``, which reads the given tables and publishes, and repeat it if another run published meanwhile.
+
+    Each repeat starts from the tables then left, so runs at the same time end as if they had come one
+    after another. One of them always gets through. ``first`` are the tables of the first attempt.
+    """
+    t = first or current_tables(store, baseline)
+    while True:
+        try:
+            return run(t)
+        except StaleTables:
+            t = current_tables(store, baseline)
 
 
 def changed_rows(t: ShopTables, run: promotion.Promotion, arrived: DataFrame | None = None) -> dict[str, DataFrame]:
@@ -79,7 +100,7 @@ def publish_promotion(
         "line_key", "processed", "error_note", "order_number", "insta_handle"
     )
     tables.update(extra or {})
-    return store.publish(tables, run_id, {"profile": run.profile.name, "rounds": run.rounds, **(facts or {})}, changes)
+    return store.publish(tables, run_id, {"profile": run.profile.name, "rounds": run.rounds, **(facts or {})}, changes, t.version)
 
 
 def write_tables(store: SnapshotStore, tables: dict[str, DataFrame], run_id: str) -> DataFrame:
@@ -107,12 +128,12 @@ def reset_tables(store: SnapshotStore, baseline: ShopTables, run_id: str = "rese
 
 def latest_outcomes(spark: SparkSession, store: SnapshotStore) -> DataFrame:
     """Each staged line's outcome from the last run that selected it."""
-    paths = [f"{snap['path']}/{OUTCOMES}.parquet" for snap in store.complete_snapshots() if OUTCOMES in snap["row_counts"]]
-    if not paths:
+    outcomes = store.read_all(OUTCOMES)
+    if outcomes is None:
         return spark.createDataFrame(
             [], "line_key bigint, processed boolean, error_note string, order_number bigint, insta_handle string"
         )
-    last = store.read_numbered(paths).groupBy("line_key").agg(
+    last = outcomes.groupBy("line_key").agg(
         F.max_by(F.struct("processed", "error_note", "order_number", "insta_handle"), "_sequence").alias("o")
     )
     return last.select("line_key", "o.processed", "o.error_note", "o.order_number", "o.insta_handle")

@@ -80,7 +80,8 @@ def read_table(
 class ShopTables:
     """The ten stored tables of the shop as DataFrames.
 
-    ``parts`` says where the rows of a table lie, for tables read as stored (see ``snapshots``).
+    ``parts`` says where the rows of a table lie, for tables read as stored, and ``version`` is the number
+    of the snapshot they were read from (see ``snapshots``).
     """
 
     stakeholders: DataFrame
@@ -94,8 +95,9 @@ class ShopTables:
     restock_log: DataFrame
     order_entry: DataFrame
     parts: dict[str, dict] = dataclasses.field(default_factory=dict)
+    version: int | None = None
 
-    def replace(self, parts: dict[str, dict] | None = None, **changes: DataFrame) -> "ShopTables":
+    def replace(self, parts: dict[str, dict] | None = None, **changes) -> "ShopTables":
         kept = {name: p for name, p in self.parts.items() if name not in changes}
         return dataclasses.replace(self, parts=kept | (parts or {}), **changes)
 
