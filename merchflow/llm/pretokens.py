@@ -12,6 +12,7 @@ import functools
 import unicodedata
 
 import numpy as np
+import pandas as pd
 
 SPACE, LETTER, NUMBER, OTHER, BORDER = range(5)
 # Code points with Unicode's White_Space property.
@@ -98,7 +99,7 @@ def _numbered(raw: bytes, starts: np.ndarray, ends: np.ndarray) -> tuple[list[by
 def distinct_pieces(pieces: Pieces) -> tuple[list[bytes], np.ndarray]:
     """The distinct pieces and, for each piece, the number of its distinct one.
 
-    Pieces of up to 16 bytes, nearly all, are read as two numbers and grouped by sorting a mix of them.
+    Pieces of up to 16 bytes, nearly all, are read as two numbers and grouped by a mix of them.
     """
     raw = pieces.data.tobytes()
     sizes = pieces.ends - pieces.starts
@@ -109,7 +110,9 @@ def distinct_pieces(pieces: Pieces) -> tuple[list[bytes], np.ndarray]:
     one = eight[starts] & kept[np.minimum(sizes, 8)]
     two = eight[np.minimum(starts + 8, len(raw))] & kept[np.maximum(sizes - 8, 0)]
     mix = one * np.uint64(0x9E3779B97F4A7C15) ^ (two + sizes.astype(np.uint64)) * np.uint64(0xD6E8FEB86659FD93)
-    _, first, group = np.unique(mix, return_index=True, return_inverse=True)
+    group, found = pd.factorize(mix)
+    first = np.empty(len(found), np.int64)
+    first[group[::-1]] = np.arange(len(mix))[::-1]
     same = first[group]
     if not ((one == one[same]) & (two == two[same]) & (sizes == sizes[same])).all():  # two pieces with one mix
         return _numbered(raw, pieces.starts, pieces.ends)
