@@ -222,7 +222,13 @@ class Promotion:
     rounds: int
 
 
-def promote(t: ShopTables, lines: DataFrame, profile: Profile, chunk_size: int = allocation.DEFAULT_CHUNK) -> Promotion:
+def promote(
+    t: ShopTables,
+    lines: DataFrame,
+    profile: Profile,
+    chunk_size: int = allocation.DEFAULT_CHUNK,
+    sequential_rows: int = allocation.SEQUENTIAL_ROWS,
+) -> Promotion:
     lines = materialize(lines.select(*LINE_COLUMNS))
 
     orders = group_orders(lines).join(existing_references(t.shop_orders), "group_ref", "left")
@@ -246,7 +252,7 @@ def promote(t: ShopTables, lines: DataFrame, profile: Profile, chunk_size: int =
         .agg(F.sum("quantity").cast("bigint").alias("d"), F.first("stock").alias("stock"))
     )
     demand = materialize(demand)
-    result = allocation.allocate(demand, chunk_size)
+    result = allocation.allocate(demand, chunk_size, sequential_rows)
     orders = orders.join(result.decisions, "orank", "left").withColumn(
         "accepted", F.col("eligible") & F.coalesce(F.col("accepted"), F.lit(True))
     )
@@ -405,11 +411,16 @@ def mark_outcomes(order_entry: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def promote_entries(
-    t: ShopTables, profile: str = "script", limit: int | None = None, arrived_by=None
+    t: ShopTables,
+    profile: str = "script",
+    limit: int | None = None,
+    arrived_by=None,
+    sequential_rows: int = allocation.SEQUENTIAL_ROWS,
 ) -> Promotion:
     """Promote the staging queue of ``t`` under the ``script`` or ``sql`` rules.
 
-    ``arrived_by`` (a timestamp) limits the queue to rows created up to that time.
+    ``arrived_by`` (a timestamp) limits the queue to rows created up to that time. ``sequential_rows``
+    is how many open rows one task may allocate in order.
     """
     p = PROFILES[profile]
     if p.name == "sql":
@@ -418,7 +429,7 @@ def promote_entries(
         lines = script_lines(t.order_entry, arrived_by)
     else:
         raise ValueError("the sheet profile promotes sheet rows; use promote_sheet")
-    return promote(t, lines, p)
+    return promote(t, lines, p, sequential_rows=sequential_rows)
 
 
 def promote_sheet(t: ShopTables, sheet_rows: DataFrame) -> Promotion:

@@ -324,39 +324,6 @@ def reconcile_splits(t: ShopTables) -> DataFrame:
     )
 
 
-# Reference statements in DuckDB SQL, one per report, over the tables registered as views.
-SALES_LINES_SQL = """
-SELECT oi.id AS item_id, o.order_id AS order_number, o.order_date, oi.variant_id AS variant_key,
-       p.id AS product_id, oi.quantity, oi.unit_price, p.procurement_price,
-       CAST(oi.quantity * oi.unit_price AS DECIMAL(38,2)) AS revenue,
-       CAST(oi.quantity * p.procurement_price AS DECIMAL(38,2)) AS cost,
-       CAST(oi.quantity * (oi.unit_price - p.procurement_price) AS DECIMAL(38,2)) AS profit
-FROM order_items oi
-JOIN shop_orders o ON oi.order_id = o.id
-JOIN product_variants v ON oi.variant_id = v.id
-JOIN products p ON v.product_id = p.id
-WHERE o.status = 'picked_up'
-"""
-
-JOIN_SPLIT_RULES_SQL = """
-WITH days AS (
-    SELECT o.order_date,
-           CAST(SUM(oi.quantity * (oi.unit_price - p.procurement_price)) AS DECIMAL(38,2)) AS day_profit
-    FROM order_items oi
-    JOIN shop_orders o ON oi.order_id = o.id
-    JOIN product_variants v ON oi.variant_id = v.id
-    JOIN products p ON v.product_id = p.id
-    WHERE o.status = 'picked_up'
-    GROUP BY o.order_date
-)
-SELECT d.order_date, s.id AS split_id, k.name AS stakeholder_name, s.ratio, d.day_profit,
-       CAST(d.day_profit * s.ratio AS DECIMAL(38,6)) AS share
-FROM days d
-JOIN profit_splits s
-  ON s.effective_from <= d.order_date AND (s.effective_to IS NULL OR d.order_date <= s.effective_to)
-JOIN stakeholders k ON k.id = s.stakeholder_id
-"""
-
 STOCK_LEVELS_SQL = """
 SELECT id, variant_id, current_stock,
        CASE WHEN current_stock = 0 THEN 'out'
@@ -398,8 +365,6 @@ FROM shop_orders o LEFT JOIN customers c ON c.id = o.customer_id
 """
 
 REFERENCE_SQL = {
-    "sales_lines": SALES_LINES_SQL,
-    "join_split_rules": JOIN_SPLIT_RULES_SQL,
     "stock_levels": STOCK_LEVELS_SQL,
     "product_catalog": PRODUCT_CATALOG_SQL,
     "variant_options": VARIANT_OPTIONS_SQL,

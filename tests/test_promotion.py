@@ -35,10 +35,10 @@ def _compare(spark, t, run, shortage, first_number):
     return expected
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_script_promotion_matches_sequential_model(spark, data_dir, scale):
+@pytest.mark.parametrize("scale, sequential_rows", [("sf0.001", 0), ("sf0.001", 50), ("sf0.01", 100_000)])
+def test_script_promotion_matches_sequential_model(spark, data_dir, scale, sequential_rows):
     t = load_shop_tables(spark, f"{data_dir}/{scale}")
-    run = promotion.promote_entries(t, "script")
+    run = promotion.promote_entries(t, "script", sequential_rows=sequential_rows)
     expected = _compare(spark, t, run, _script_shortage, 1001)
     assert any(v[0] for v in expected.values())
     assert any(not v[0] for v in expected.values())
@@ -118,7 +118,7 @@ def test_chain_of_competing_orders(spark):
     for i in range(1, n + 1):
         entries.append((2 * i, f"h{i}", f"R{i:03d}", f"v{i}", 1, None))
         entries.append((2 * i + 1, f"h{i}", f"R{i:03d}", f"v{i + 1}", 1, None))
-    run = promotion.promote_entries(_tables(spark, variants, entries))
+    run = promotion.promote_entries(_tables(spark, variants, entries), sequential_rows=0)
     accepted = sorted(r.group_ref for r in run.orders.filter("accepted").collect())
     assert accepted == [f"R{i:03d}" for i in range(1, n + 1, 2)]
     assert run.rounds >= 2
