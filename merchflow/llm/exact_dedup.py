@@ -1,9 +1,9 @@
 """Exact deduplication: a tree merge of sorted digest runs.
 
 Every document belongs to one leaf of a tree, chosen by a hash of its id. A leaf's run holds one
-entry per distinct text: its digest, the smallest identifier and the number of copies. In each round
-``fan_in`` neighbouring runs are exchanged and merged into one, keeping the smallest identifier, until
-one run is left, which is itself spread over the cluster by digest. The result then goes back down
+entry per distinct text, sorted by digest: the digest, the smallest identifier and the number of copies.
+In each round ``fan_in`` neighbouring runs are exchanged and merged into one, keeping the smallest
+identifier, until one run is left. Every run is spread over the cluster by digest, each part sorted. The result then goes back down
 the same tree, so that no task ever holds more than ``fan_in`` entries of one text, or one leaf's
 share of its copies, however often a text occurs.
 
@@ -12,6 +12,12 @@ Entries count as the same text only if SHA-256, byte length and a second hash al
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,14 +31,41 @@ def normalised_text(text: Column) -> Column:
     return F.regexp_replace(text, r"[\x20\x09-\x0D]+", " ")
 
 
+def _merged_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge equal entries that follow one another; the first of them has the smallest identifier."""
+    held = None  # the last entry, which the next batch may go on with
+    for batch in batches:
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        if not rows.num_rows:
+            continue
+        first = np.ones(rows.num_rows, bool)
+        if len(first) > 1:
+            first[1:] = functools.reduce(
+                np.logical_or,
+                (
+                    pc.not_equal(rows[c].slice(1), rows[c].slice(0, len(first) - 1)).to_numpy()
+                    for c in ("node", *IDENTITY)
+                ),
+            )
+        at = np.flatnonzero(first)
+        sizes = np.add.reduceat(rows["group_size"].to_numpy(), at)
+        place = rows.schema.get_field_index("group_size")
+        merged = rows.take(pa.array(at)).set_column(place, rows.schema.field(place), pa.array(sizes, pa.int64()))
+        merged = merged.combine_chunks().to_batches()[0]
+        yield merged.slice(0, len(at) - 1)
+        held = merged.slice(len(at) - 1)
+    if held is not None:
+        yield held
+
+
 def _merged(runs: DataFrame, node: Column) -> DataFrame:
-    """Bring the runs of one node together, sorted by digest, and merge equal entries."""
-    together = runs.withColumn("node", node).repartition("node", *IDENTITY)
-    return (
-        together.sortWithinPartitions("node", *IDENTITY)
-        .groupBy("node", *IDENTITY)
-        .agg(F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+    """Exchange the runs of each node's children and merge them into one sorted run."""
+    together = (
+        runs.withColumn("node", node)
+        .repartition("node", *IDENTITY)
+        .sortWithinPartitions("node", *IDENTITY, F.asc_nulls_last("keep_id"))
     )
+    return together.mapInArrow(_merged_neighbours, together.schema)
 
 
 def exact_duplicates(
@@ -60,7 +93,7 @@ def exact_duplicates(
         "text-digests",
     )
     runs = digests.groupBy("node", *IDENTITY).agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    levels = [stored(runs, "digest-runs")]
+    levels = [stored(runs.sortWithinPartitions("node", *IDENTITY), "digest-runs")]
     for _ in range(rounds):
         levels.append(stored(_merged(levels[-1], F.floor(F.col("node") / fan_in)), "digest-runs"))
 
