@@ -22,6 +22,7 @@ from merchflow.llm.store import id_and_text, text_slices
 
 NO_PAIR = np.int64(1 << 40)
 MATRIX_CELLS = 2_000_000
+LONG_PIECE = 2_000  # bytes from which a piece is a matrix of its own
 
 
 class PairRanks:
@@ -90,9 +91,13 @@ class ByteBpe:
         made, at = [], 0
         while at < len(rest):
             # a bucket of rows up to an eighth longer than its shortest, as many as fit the matrix
-            end = int(np.searchsorted(sizes, sizes[at] + sizes[at] // 8, side="right"))
-            end = min(end, at + max(1, int(MATRIX_CELLS // sizes[end - 1])))
-            rows = self._merge([pieces[i] for i in rest[at:end]])
+            if sizes[at] >= LONG_PIECE:
+                end = at + 1
+                rows = self._merge_long(pieces[rest[at]])
+            else:
+                end = int(np.searchsorted(sizes, sizes[at] + sizes[at] // 8, side="right"))
+                end = min(end, at + max(1, int(MATRIX_CELLS // sizes[end - 1])))
+                rows = self._merge([pieces[i] for i in rest[at:end]])
             kept = rows >= 0
             counts[rest[at:end]] = kept.sum(axis=1)
             made.append((rest[at:end], rows, kept))
@@ -135,6 +140,39 @@ class ByteBpe:
                 ranks[ok, side[ok]] = self.pairs.of(tokens[ok, side[ok]], tokens[ok, side[ok] + 1])
         return done
 
+    def _merge_long(self, piece: bytes) -> np.ndarray:
+        """The ids of one long piece, as a matrix of one row.
+
+        A round merges all pairs of the lowest rank, from left to right, instead of the leftmost only. That is
+        the same unless a merged token and a neighbour make a pair of lower rank, which must then go first; such
+        a round merges the leftmost pair alone.
+        """
+        tokens = self.byte_ids[np.frombuffer(piece, np.uint8)]
+        ranks = self.pairs.of(tokens[:-1], tokens[1:])
+        while len(ranks) and (best := ranks.min()) < NO_PAIR:
+            at = np.flatnonzero(ranks == best)
+            # of pairs that overlap, every second one of each row of them merges
+            begins = np.concatenate(([True], np.diff(at) > 1))
+            nth = np.arange(len(at)) - np.maximum.accumulate(np.where(begins, np.arange(len(at)), 0))
+            at = at[nth % 2 == 0]
+            if len(at) > 1:
+                after = at[at + 2 < len(tokens)]
+                before = at[at > 0]
+                left = np.where(np.isin(before - 2, at, assume_unique=True), best, tokens[before - 1])
+                lower = self.pairs.of(np.full(len(after), best), tokens[after + 2]).min(initial=NO_PAIR)
+                if min(lower, self.pairs.of(left, np.full(len(before), best)).min(initial=NO_PAIR)) < best:
+                    at = at[:1]
+            tokens[at] = best
+            kept = np.ones(len(tokens), bool)
+            kept[at + 1] = False
+            tokens = tokens[kept]
+            ranks = ranks[kept[1:]]
+            here = at - np.arange(len(at))  # where the merged tokens are now
+            for side in (here - 1, here):
+                side = side[(side >= 0) & (side < len(tokens) - 1)]
+                ranks[side] = self.pairs.of(tokens[side], tokens[side + 1])
+        return tokens[None, :]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in order, and the end of each text's ids."""
         pieces = split_texts(texts)

@@ -31,9 +31,9 @@ LOOKALIKES = {
 SIGNS = re.escape("".join(LOOKALIKES))
 LETTER = r"[^\W\d_]"
 ANY = rf"(?:{LETTER}|[{SIGNS}])"
-# Four or more single letters or signs set apart by one sign or space, a letter among them; a word that mixes
-# letters and look-alike signs; or a word with a letter three times in a row.
-SPACED = rf"(?=(?:[{SIGNS}][ .*_-])*{LETTER})(?:{ANY}[ .*_-]){{3,}}{ANY}"
+# Four or more single letters or signs set apart by one sign or space; a word that mixes letters and look-alike
+# signs; or a word with a letter three times in a row. Only matches that hold a letter are restored.
+SPACED = rf"(?:{ANY}[ .*_-]){{3,}}{ANY}"
 DISGUISED = re.compile(
     rf"(?<![\w{SIGNS}]){SPACED}(?![\w{SIGNS}])"
     rf"|(?<![\w{SIGNS}])(?=[{SIGNS}]*{LETTER})(?={LETTER}*[{SIGNS}]){ANY}+(?!\w)"
@@ -41,6 +41,7 @@ DISGUISED = re.compile(
 )
 SPACED = re.compile(SPACED)
 WORD = re.compile(LETTER + "+")
+HAS_LETTER = re.compile(LETTER)
 CLASSES = 32  # boundary, a to z, and five classes of other letters
 
 
@@ -87,7 +88,7 @@ def restore(disguised: str, model: list) -> str:
     string = disguised.lower()
     spaced = SPACED.fullmatch(string) is not None
     runs = [(sign, 1) for sign in string[::2]] if spaced else [(sign, len(list(run))) for sign, run in itertools.groupby(string)]
-    paths = {(0, 0): (0.0, "")}
+    paths = {(0, 0): (0.0, None)}  # the second value links a path's last reading to those before
     for number, (sign, length) in enumerate(runs):
         letters = LOOKALIKES.get(sign, sign)
         readings = [(x * n, 0.0 if n == length else -1.0) for x in letters for n in range(1, min(length, 2) + 1)]
@@ -96,7 +97,7 @@ def restore(disguised: str, model: list) -> str:
         if spaced and number:
             readings += [(" " + reading, cost) for reading, cost in readings]
         following: dict = {}
-        for (a, b), (score, text) in paths.items():
+        for (a, b), (score, path) in paths.items():
             for reading, cost in readings:
                 p, q, total = a, b, score + cost
                 for letter in reading:
@@ -104,9 +105,14 @@ def restore(disguised: str, model: list) -> str:
                     total += model[p][q][c]
                     p, q = q, c
                 if (p, q) not in following or following[p, q][0] < total:
-                    following[p, q] = (total, text + reading)
+                    following[p, q] = (total, (path, reading))
         paths = following
-    return max((score + model[a][b][0], text) for (a, b), (score, text) in paths.items())[1]
+    path = max(((score + model[a][b][0], path) for (a, b), (score, path) in paths.items()), key=lambda end: end[0])[1]
+    read = []
+    while path:
+        path, reading = path
+        read.append(reading)
+    return "".join(reversed(read))
 
 
 class Restorer:
@@ -117,6 +123,8 @@ class Restorer:
 
     def _word(self, match: re.Match) -> str:
         word = match.group()
+        if not HAS_LETTER.search(word):
+            return word
         if word not in self.known:
             if len(self.known) >= self.keep:
                 self.known.clear()
