@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import os
 import random
 import textwrap
+import time
+import zlib
 
 import numpy as np
 import pytest
@@ -178,6 +181,71 @@ def test_pages_with_tags_left_open():
     assert warc.plain_text("<head><style>a</style></head><p>One<svg><text>x</text></svg><script>no()") == "One"
 
 
+def test_licenses_with_other_names_and_expressions(spark):
+    known = licenses.SENTENCES
+    names = known["bsd-names"].replace("the copyright holder", "Example Inc.")
+    bsd = "\n".join([known["bsd-grant"] + ":", *(f"{n}. {x}." for n, x in enumerate([known["bsd-source"], known["bsd-binary"], names], 1))])
+    texts = {
+        "Copyright (c) 2020, Example Inc.\nAll rights reserved.\n\n" + bsd: ["BSD-3-Clause"],
+        bsd.replace("Neither the name of Example Inc. nor the names of its contributors may", "The name of the author may not"): ["BSD-3-Clause"],
+        "// SPDX-License-Identifier: MIT OR Apache-2.0\nimport x": ["Apache-2.0", "MIT"],
+        "/* SPDX-License-Identifier: (GPL-2.0-only WITH Classpath-exception-2.0) AND BSD-3-Clause */": ["BSD-3-Clause", "GPL-2.0-only"],
+        "This software is licensed under the MIT License.": ["MIT"],
+        "The whole project is distributed under the terms of the Mozilla Public License 2.0.": ["MPL-2.0"],
+        "This software is not licensed under the MIT License.": [],
+        known["lgpl21-grant"] + ".": ["LGPL-2.1-or-later"],
+        known["agpl3-grant"] + ".": ["AGPL-3.0-or-later"],
+        known["unlicense-release"] + ".": ["Unlicense"],
+        f"Copyright (c) 2020 {'Jane Doe, ' * 60} {known['boost-grant']}:": ["BSL-1.0"],
+        f"{known['zlib-warranty']}. In no event will the authors be held liable.\n\n{known['zlib-grant']}:": ["Zlib"],
+    }
+    rows = licenses.find_licenses(_documents(spark, list(texts))).collect()
+    assert [r.licenses for r in sorted(rows)] == list(texts.values())
+
+
+def _kinds_and_text(headers: str, body: bytes) -> tuple[list[str], bytes]:
+    """Record types derived from a response made up for the test, and the text of the last record."""
+    block = f"HTTP/1.1 200 OK\r\n{headers}\r\n\r\n".encode() + body
+    made = warc.derive({"record_id": "<urn:uuid:1>", "target_uri": None, "date": None, "block": block, "payload_digest": None})
+    return [m["warc_type"] for m in made], made[-1]["record"].split(b"\r\n\r\n", 1)[1].strip()
+
+
+def test_encoded_payloads():
+    page, both = "<p>Größe</p><p>two</p>".encode(), ["metadata", "conversion"]
+    text = "Größe\ntwo".encode()
+    packed = gzip.compress(page)
+    chunked = b"".join(b"%x;x=1\r\n%s\r\n" % (len(packed[i : i + 9]), packed[i : i + 9]) for i in range(0, len(packed), 9)) + b"0\r\n\r\n"
+    assert _kinds_and_text("Content-Type: text/html\r\nContent-Encoding: gzip", packed) == (both, text)
+    assert _kinds_and_text("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked) == (both, text)
+    assert _kinds_and_text("Content-Encoding: deflate", zlib.compress(page)) == (both, text)
+    assert _kinds_and_text("Content-Encoding: deflate", zlib.compress(page)[2:-4]) == (both, text)
+    assert _kinds_and_text("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", page) == (both, text)
+    assert _kinds_and_text("Content-Type: image/png", b"\x89PNG<p>x")[0] == ["metadata"]
+    assert _kinds_and_text("Content-Type: text/html\r\nContent-Encoding: br", b"\x0b\x02")[0] == ["metadata"]
+
+
+@pytest.mark.parametrize("part", ["<title>", "<svg ", "<a ", "<!--", "<html lang", "<p", "<noscript>x"])
+def test_unfinished_tags_take_linear_time(part):
+    begin = time.monotonic()
+    _kinds_and_text("Content-Type: text/html", part.encode() * 200_000)
+    assert time.monotonic() - begin < 10
+
+
+def test_long_texts_without_breaks():
+    """One word of many letters encodes as in the tiktoken library; spaced digits stay as they are."""
+    bpe, draw = byte_bpe.load(os.path.join(FOLDER, "byte_bpe_50k.tiktoken")), random.Random(5)
+    other = tiktoken.Encoding("x", pat_str=r"[\s\S]+", mergeable_ranks=bpe.ids, special_tokens={})
+    for letters, size in (("etaoinshrdlu", 100_000), ("ab", 30_000), ("a", 100_001), ("é漢x", 20_000)):
+        text = "".join(draw.choices(letters, k=size))
+        assert bpe.encode([text])[0].tolist() == other.encode_ordinary(text)
+    digits = " ".join(draw.choices("01345789", k=500_000))
+    restorer = toxicity.Restorer(np.zeros((toxicity.CLASSES,) * 3))
+    begin = time.monotonic()
+    assert restorer(digits) == digits
+    restorer(digits[:40_001] + " x")
+    assert time.monotonic() - begin < 30
+
+
 def test_archive_records(spark):
     page = b"<html lang=en><head><title>A &amp; B</title></head><body><p>One</p><script>no()</script><p>Two <a href='x'>three</a>"
     head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nServer: x"
