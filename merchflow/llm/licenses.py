@@ -8,6 +8,7 @@ semicolons end them too, since notices stand alone on a line, wrapped in comment
 
 from __future__ import annotations
 
+import functools
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -90,6 +91,9 @@ VARIANTS = (
 SPDX_TERM = r"\(*[A-Za-z0-9][\w.+-]*[\w+]\)*"
 SPDX = rf"SPDX-License-Identifier:[ \t]*({SPDX_TERM}(?:[ \t]+(?:OR|AND|WITH)[ \t]+{SPDX_TERM})*)"
 
+# Every known sentence has one of these; a text without them needs no closer look.
+CUES = ("licens", "software", "permission", "redistribution", "under")
+
 COMMENT_MARK = r"(?m)^[ \t]*(?://+|#+|/?\*+/?|--|;+|%+)[ \t]*"
 SENTENCE_END = r"(?<!\bv)[.!?]+(?=\s|$)(?!\s+nor the names )|[:;][ \t]*(?=\n|$)"
 BLANK_LINE = r"\n[ \t\r]*(?=\n)"
@@ -165,6 +169,9 @@ def find_licenses(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     an empty table gives an empty result.
     """
     plain = id_and_text(documents, id_col, text_col)
+    low = F.lower("text")
+    cued = F.when(functools.reduce(Column.__or__, (F.contains(low, F.lit(cue)) for cue in CUES)), F.col("text"))
+    plain = plain.withColumn("text", F.coalesce(cued, F.lit("")))
     bare = F.lower(F.regexp_replace("text", COMMENT_MARK, ""))
     lines = F.regexp_replace(F.regexp_replace(bare, COPYRIGHT_LINE, "$0\u0001"), BLANK_LINE, "\n\u0001")
     marked = F.regexp_replace(lines, SENTENCE_END, "\u0001")

@@ -181,6 +181,11 @@ def test_pages_with_tags_left_open():
     assert warc.plain_text("<head><style>a</style></head><p>One<svg><text>x</text></svg><script>no()") == "One"
 
 
+def test_known_sentences_have_a_cue():
+    for sentence in licenses.SENTENCES.values():
+        assert any(cue in sentence.lower() for cue in licenses.CUES)
+
+
 def test_licenses_with_other_names_and_expressions(spark):
     known = licenses.SENTENCES
     names = known["bsd-names"].replace("the copyright holder", "Example Inc.")
