@@ -8,12 +8,14 @@ the session's shared work folder and starts from ``root``.
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from merchflow.operators import (
+    anonymize,
     audit,
     cleansing,
     corrections,
@@ -588,6 +590,18 @@ def write_tables(spark: SparkSession, root: str, store: str | None = None, run_i
     return publish.write_tables(_store(spark, "write_tables", store), tables, run_id)
 
 
+def anonymize_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write a copy of all ten tables that names nobody; every invented value, read back from it.
+
+    The newest snapshot of the store is a folder of tables that all jobs can read. The tables under ``root``
+    are only read.
+    """
+    home = _store(spark, "anonymize_tables", store)
+    copy = anonymize.anonymized(_tables(spark, root), secrets.token_hex(32)).as_dict()
+    path = home.publish(copy, _next_run(home, "anonymized"))
+    return anonymize.personal_values({name: home.read(path, name) for name in anonymize.PERSONAL})
+
+
 def reset_tables(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     return publish.reset_tables(_store(spark, "reset_tables", store), _tables(spark, root))
 
