@@ -8,9 +8,9 @@ from __future__ import annotations
 
 
 def reference_sql() -> dict[str, str]:
-    from merchflow.operators import audit, cleansing, intake, promotion, reports
+    from merchflow.operators import cleansing, intake, promotion, reports
 
     found = {}
-    for module in (cleansing, reports, audit, intake, promotion):
+    for module in (cleansing, reports, intake, promotion):
         found.update(getattr(module, "REFERENCE_SQL", {}))
     return found

@@ -118,129 +118,3 @@ def audit_split_ratios(t: ShopTables) -> DataFrame:
     return open_rules.agg(F.count(F.lit(1)).alias("open_rules"), total.alias("open_total")).select(
         F.col("open_rules").cast("bigint"), "open_total", (F.col("open_total") == 1).alias("ok")
     )
-
-
-# Reference statements in DuckDB SQL for the audits, over the tables registered as views.
-AUDIT_VALUES_SQL = """
-SELECT 'stakeholders' AS table_name, 'not null: id' AS rule, id AS row_id FROM stakeholders WHERE id IS NULL
-UNION ALL SELECT 'stakeholders', 'not null: name', id FROM stakeholders WHERE name IS NULL
-UNION ALL SELECT 'product_categories', 'not null: id', id FROM product_categories WHERE id IS NULL
-UNION ALL SELECT 'product_categories', 'not null: name', id FROM product_categories WHERE name IS NULL
-UNION ALL SELECT 'customers', 'not null: id', id FROM customers WHERE id IS NULL
-UNION ALL SELECT 'customers', 'not null: insta_handle', id FROM customers WHERE insta_handle IS NULL
-UNION ALL SELECT 'products', 'not null: id', id FROM products WHERE id IS NULL
-UNION ALL SELECT 'products', 'not null: name', id FROM products WHERE name IS NULL
-UNION ALL SELECT 'products', 'not null: category_id', id FROM products WHERE category_id IS NULL
-UNION ALL SELECT 'products', 'not null: base_price', id FROM products WHERE base_price IS NULL
-UNION ALL SELECT 'products', 'not null: procurement_price', id FROM products WHERE procurement_price IS NULL
-UNION ALL SELECT 'product_variants', 'not null: id', id FROM product_variants WHERE id IS NULL
-UNION ALL SELECT 'product_variants', 'not null: variant_id', id FROM product_variants WHERE variant_id IS NULL
-UNION ALL SELECT 'product_variants', 'not null: product_id', id FROM product_variants WHERE product_id IS NULL
-UNION ALL SELECT 'product_variants', 'not null: current_stock', id FROM product_variants WHERE current_stock IS NULL
-UNION ALL SELECT 'profit_splits', 'not null: id', id FROM profit_splits WHERE id IS NULL
-UNION ALL SELECT 'profit_splits', 'not null: stakeholder_id', id FROM profit_splits WHERE stakeholder_id IS NULL
-UNION ALL SELECT 'profit_splits', 'not null: ratio', id FROM profit_splits WHERE ratio IS NULL
-UNION ALL SELECT 'profit_splits', 'not null: effective_from', id FROM profit_splits WHERE effective_from IS NULL
-UNION ALL SELECT 'shop_orders', 'not null: id', id FROM shop_orders WHERE id IS NULL
-UNION ALL SELECT 'shop_orders', 'not null: order_id', id FROM shop_orders WHERE order_id IS NULL
-UNION ALL SELECT 'shop_orders', 'not null: customer_id', id FROM shop_orders WHERE customer_id IS NULL
-UNION ALL SELECT 'shop_orders', 'not null: order_date', id FROM shop_orders WHERE order_date IS NULL
-UNION ALL SELECT 'shop_orders', 'not null: status', id FROM shop_orders WHERE status IS NULL
-UNION ALL SELECT 'order_items', 'not null: id', id FROM order_items WHERE id IS NULL
-UNION ALL SELECT 'order_items', 'not null: order_id', id FROM order_items WHERE order_id IS NULL
-UNION ALL SELECT 'order_items', 'not null: variant_id', id FROM order_items WHERE variant_id IS NULL
-UNION ALL SELECT 'order_items', 'not null: quantity', id FROM order_items WHERE quantity IS NULL
-UNION ALL SELECT 'order_items', 'not null: unit_price', id FROM order_items WHERE unit_price IS NULL
-UNION ALL SELECT 'restock_log', 'not null: id', id FROM restock_log WHERE id IS NULL
-UNION ALL SELECT 'restock_log', 'not null: variant_id', id FROM restock_log WHERE variant_id IS NULL
-UNION ALL SELECT 'restock_log', 'not null: restocked_at', id FROM restock_log WHERE restocked_at IS NULL
-UNION ALL SELECT 'restock_log', 'not null: quantity_added', id FROM restock_log WHERE quantity_added IS NULL
-UNION ALL SELECT 'order_entry', 'not null: id', id FROM order_entry WHERE id IS NULL
-UNION ALL SELECT 'order_entry', 'not null: insta_handle', id FROM order_entry WHERE insta_handle IS NULL
-UNION ALL SELECT 'order_entry', 'not null: order_date', id FROM order_entry WHERE order_date IS NULL
-UNION ALL SELECT 'order_entry', 'not null: paypal_reference', id FROM order_entry WHERE paypal_reference IS NULL
-UNION ALL SELECT 'order_entry', 'not null: variant_id', id FROM order_entry WHERE variant_id IS NULL
-UNION ALL SELECT 'order_entry', 'not null: quantity', id FROM order_entry WHERE quantity IS NULL
-UNION ALL SELECT 'order_entry', 'not null: unit_price', id FROM order_entry WHERE unit_price IS NULL
-UNION ALL SELECT 'order_entry', 'not null: status', id FROM order_entry WHERE status IS NULL
-UNION ALL SELECT 'order_entry', 'not null: processed', id FROM order_entry WHERE processed IS NULL
-UNION ALL SELECT 'order_entry', 'not null: created_at', id FROM order_entry WHERE created_at IS NULL
-UNION ALL SELECT 'products', 'base_price >= 0', id FROM products WHERE NOT (base_price >= 0)
-UNION ALL SELECT 'products', 'procurement_price >= 0', id FROM products WHERE NOT (procurement_price >= 0)
-UNION ALL SELECT 'product_variants', 'current_stock >= 0', id FROM product_variants WHERE NOT (current_stock >= 0)
-UNION ALL SELECT 'profit_splits', 'ratio > 0 and ratio <= 1', id FROM profit_splits WHERE NOT (ratio > 0 and ratio <= 1)
-UNION ALL SELECT 'profit_splits', 'effective_to > effective_from', id FROM profit_splits WHERE NOT (effective_to > effective_from)
-UNION ALL SELECT 'shop_orders', 'status in enum', id FROM shop_orders WHERE NOT (status in ('pending', 'paid', 'picked_up'))
-UNION ALL SELECT 'order_items', 'quantity > 0', id FROM order_items WHERE NOT (quantity > 0)
-UNION ALL SELECT 'order_items', 'unit_price >= 0', id FROM order_items WHERE NOT (unit_price >= 0)
-UNION ALL SELECT 'restock_log', 'quantity_added > 0', id FROM restock_log WHERE NOT (quantity_added > 0)
-UNION ALL SELECT 'order_entry', 'quantity > 0', id FROM order_entry WHERE NOT (quantity > 0)
-UNION ALL SELECT 'order_entry', 'unit_price >= 0', id FROM order_entry WHERE NOT (unit_price >= 0)
-"""
-
-AUDIT_UNIQUE_SQL = """
-SELECT 'stakeholders' AS table_name, 'id' AS rule, id AS row_id, CAST(id AS VARCHAR) AS value FROM stakeholders
-  WHERE id IN (SELECT id FROM stakeholders WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'product_categories', 'id', id, CAST(id AS VARCHAR) FROM product_categories
-  WHERE id IN (SELECT id FROM product_categories WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'customers', 'id', id, CAST(id AS VARCHAR) FROM customers
-  WHERE id IN (SELECT id FROM customers WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'products', 'id', id, CAST(id AS VARCHAR) FROM products
-  WHERE id IN (SELECT id FROM products WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'product_variants', 'id', id, CAST(id AS VARCHAR) FROM product_variants
-  WHERE id IN (SELECT id FROM product_variants WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'profit_splits', 'id', id, CAST(id AS VARCHAR) FROM profit_splits
-  WHERE id IN (SELECT id FROM profit_splits WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'shop_orders', 'id', id, CAST(id AS VARCHAR) FROM shop_orders
-  WHERE id IN (SELECT id FROM shop_orders WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'order_items', 'id', id, CAST(id AS VARCHAR) FROM order_items
-  WHERE id IN (SELECT id FROM order_items WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'restock_log', 'id', id, CAST(id AS VARCHAR) FROM restock_log
-  WHERE id IN (SELECT id FROM restock_log WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'order_entry', 'id', id, CAST(id AS VARCHAR) FROM order_entry
-  WHERE id IN (SELECT id FROM order_entry WHERE id IS NOT NULL GROUP BY id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'stakeholders', 'email', id, CAST(email AS VARCHAR) FROM stakeholders
-  WHERE email IN (SELECT email FROM stakeholders WHERE email IS NOT NULL GROUP BY email HAVING COUNT(*) > 1)
-UNION ALL SELECT 'product_categories', 'name', id, CAST(name AS VARCHAR) FROM product_categories
-  WHERE name IN (SELECT name FROM product_categories WHERE name IS NOT NULL GROUP BY name HAVING COUNT(*) > 1)
-UNION ALL SELECT 'customers', 'insta_handle', id, CAST(insta_handle AS VARCHAR) FROM customers
-  WHERE insta_handle IN (SELECT insta_handle FROM customers WHERE insta_handle IS NOT NULL GROUP BY insta_handle HAVING COUNT(*) > 1)
-UNION ALL SELECT 'product_variants', 'variant_id', id, CAST(variant_id AS VARCHAR) FROM product_variants
-  WHERE variant_id IN (SELECT variant_id FROM product_variants WHERE variant_id IS NOT NULL GROUP BY variant_id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'shop_orders', 'order_id', id, CAST(order_id AS VARCHAR) FROM shop_orders
-  WHERE order_id IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING COUNT(*) > 1)
-UNION ALL SELECT 'shop_orders', 'paypal_reference', id, CAST(paypal_reference AS VARCHAR) FROM shop_orders
-  WHERE paypal_reference IN (SELECT paypal_reference FROM shop_orders WHERE paypal_reference IS NOT NULL GROUP BY paypal_reference HAVING COUNT(*) > 1)
-"""
-
-AUDIT_FOREIGN_KEYS_SQL = """
-SELECT 'products' AS table_name, 'products.category_id' AS rule, id AS row_id, category_id AS missing_key FROM products
-  WHERE category_id IS NOT NULL AND category_id NOT IN (SELECT id FROM product_categories WHERE id IS NOT NULL)
-UNION ALL SELECT 'product_variants', 'product_variants.product_id', id, product_id FROM product_variants
-  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM products WHERE id IS NOT NULL)
-UNION ALL SELECT 'profit_splits', 'profit_splits.stakeholder_id', id, stakeholder_id FROM profit_splits
-  WHERE stakeholder_id IS NOT NULL AND stakeholder_id NOT IN (SELECT id FROM stakeholders WHERE id IS NOT NULL)
-UNION ALL SELECT 'shop_orders', 'shop_orders.customer_id', id, customer_id FROM shop_orders
-  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT id FROM customers WHERE id IS NOT NULL)
-UNION ALL SELECT 'order_items', 'order_items.order_id', id, order_id FROM order_items
-  WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT id FROM shop_orders WHERE id IS NOT NULL)
-UNION ALL SELECT 'order_items', 'order_items.variant_id', id, variant_id FROM order_items
-  WHERE variant_id IS NOT NULL AND variant_id NOT IN (SELECT id FROM product_variants WHERE id IS NOT NULL)
-UNION ALL SELECT 'restock_log', 'restock_log.variant_id', id, variant_id FROM restock_log
-  WHERE variant_id IS NOT NULL AND variant_id NOT IN (SELECT id FROM product_variants WHERE id IS NOT NULL)
-"""
-
-AUDIT_SPLIT_RATIOS_SQL = """
-SELECT COUNT(*) AS open_rules,
-       CAST(COALESCE(SUM(ratio), 0) AS DECIMAL(38,4)) AS open_total,
-       COALESCE(SUM(ratio), 0) = 1 AS ok
-FROM profit_splits
-WHERE effective_to IS NULL
-"""
-
-REFERENCE_SQL = {
-    "audit_values": AUDIT_VALUES_SQL,
-    "audit_unique": AUDIT_UNIQUE_SQL,
-    "audit_foreign_keys": AUDIT_FOREIGN_KEYS_SQL,
-    "audit_split_ratios": AUDIT_SPLIT_RATIOS_SQL,
-}
