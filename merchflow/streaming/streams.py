@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from merchflow.functions.distributed import materialize
 from merchflow.operators import cleansing, intake, promotion
 from merchflow.plans.publish import current_tables, latest_outcomes, publish_promotion
 from merchflow.sources import schemas
@@ -27,15 +28,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """Rows written by earlier batches (all when ``before`` is None)."""
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows written by all batches."""
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     # with the schema declared, a folder whose first write never finished reads as empty
-    df = spark.read.schema(f"{schema}, batch bigint").parquet(path)
-    if before is not None:
-        df = df.filter(F.col("batch") < before)
-    return df.drop("batch")
+    return spark.read.schema(f"{schema}, batch bigint").parquet(path).drop("batch")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -120,21 +118,26 @@ def stream_intake_requests(
 ) -> DataFrame:
     """Admit arriving form submissions exactly once, appending accepted ones to staging.
 
-    A request id already handled by an earlier batch is ignored; ids of appended rows
-    continue above every staged id, including rows appended by earlier batches.
+    Request ids already handled are kept as the stream's state, spread over its partitions, and the
+    highest id of a staged row is handed from batch to batch. So a batch reads only what has arrived,
+    however long the stream has run. Appended rows get ids above every staged one.
     """
+    staged = catalog.order_entry.select(F.coalesce(F.max("id"), F.lit(0))).first()[0]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        subs = intake.submissions(conform(batch, "intake_requests", schemas.INTAKE_REQUESTS))
-        seen = read_batches(spark, f"{out}/results", INTAKE_RESULT_SCHEMA, before=batch_id)
-        fresh = subs.join(seen.select("request_id"), "request_id", "left_anti")
-        appended = read_batches(spark, f"{out}/order_entry", STAGED_SCHEMA, before=batch_id)
-        staged = catalog.order_entry.unionByName(appended.drop("request_id"))
-        results, new_rows = intake.intake(fresh, catalog.replace(order_entry=staged))
+        spark = batch.sparkSession
+        # written once, so that the state is asked once
+        fresh = materialize(conform(batch, "intake_requests", schemas.INTAKE_REQUESTS))
+        before = f"{out}/last_id/batch={batch_id - 1}"
+        last = max(staged, spark.read.parquet(before).first()[0]) if batch_id else staged
+        results, new_rows = intake.intake(fresh, catalog.replace(order_entry=spark.range(last, last + 1)))
         _write_batch(results, f"{out}/results", batch_id)
         _write_batch(new_rows, f"{out}/order_entry", batch_id)
+        written = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/order_entry/batch={batch_id}")
+        _write_batch(written.select(F.coalesce(F.max("id"), F.lit(last)).alias("id")), f"{out}/last_id", batch_id)
 
-    run_stream(file_stream(spark, source, "intake_requests", glob, max_files), handle, f"{out}/_checkpoint")
+    requests = file_stream(spark, source, "intake_requests", glob, max_files).dropDuplicates(["request_id"])
+    run_stream(requests, handle, f"{out}/_checkpoint")
     return read_batches(spark, f"{out}/results", INTAKE_RESULT_SCHEMA)
 
 

@@ -2,14 +2,17 @@
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from merchflow.operators import promotion
 from merchflow.plans import jobs
+from merchflow.session import apply_recommended_conf
 from merchflow.sources.snapshots import SnapshotStore
 from merchflow.sources.tables import load_shop_tables, read_table
+from merchflow.streaming import streams
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +52,27 @@ def test_a_stream_goes_on_after_a_stop_in_its_first_write(spark, split_folder, w
     assert jobs.stream_intake_requests(spark, split_folder, store=work_dir).count() > 0
 
 
+def test_arriving_requests_are_judged_without_earlier_results(spark, folder, tmp_path):
+    """Later files hold repeated requests. What earlier batches wrote is out of reach by then."""
+    source, first, second = (str(tmp_path / name) for name in ("arriving", "first", "second"))
+    catalog = load_shop_tables(spark, folder)
+    requests = read_table(spark, folder, "intake_requests").dropDuplicates(["request_id"])
+    early = requests.where("request_id % 3 > 0")
+    for i in range(2):
+        early.where(f"request_id % 2 = {i}").coalesce(1).write.mode("append").parquet(source)
+    apply_recommended_conf(spark)
+    results = streams.stream_intake_requests(spark, source, catalog, first, max_files=1)
+    assert results.count() == early.count()
+    highest = spark.read.parquet(f"{first}/order_entry").selectExpr("max(id)").first()[0]
+
+    shutil.copytree(first, second, ignore=lambda _, names: {"results", "order_entry"} & set(names))
+    requests.coalesce(1).write.mode("append").parquet(source)
+    late = streams.stream_intake_requests(spark, source, catalog, second, max_files=1)
+    assert {r.request_id for r in late.collect()} == {r.request_id for r in requests.where("request_id % 3 = 0").collect()}
+    rows = spark.read.parquet(f"{second}/order_entry").collect()
+    assert len(rows) == late.where("accepted").count() == len({r.id for r in rows}) and min(r.id for r in rows) == highest + 1
+
+
 def test_second_promotion_changes_only_notes(spark, folder, work_dir):
     first = {r.entry_id: r for r in jobs.promote_orders(spark, folder, store=work_dir).collect()}
     store = SnapshotStore(spark, work_dir)
