@@ -9,6 +9,9 @@ Texts are read in three ways, and a match in any of them counts: as templates in
 is a name unless it begins a sentence, as templates in which it always is, and as plain words. The last
 finds verbatim copies wherever they stand and however many values they hold.
 
+Windows made mostly of placeholders fit too many texts, so they don't count. An item that has no others, such
+as a sum to compute, is matched as a whole instead, with its signs: every window of it must recur in place.
+
 Documents are not shuffled whole. A fixed-size bitmap of the benchmark's windows goes to every task and
 only windows that pass it enter the join, which decides exactly, however large the benchmark is.
 """
@@ -45,7 +48,7 @@ def _hash(name: str) -> int:
 
 
 NAME = _hash("<name>")
-INNER_NAMES, ALL_NAMES, PLAIN = range(3)  # the ways to read a text
+INNER_NAMES, ALL_NAMES, PLAIN, WITH_SIGNS = range(4)  # the ways to read a text
 
 
 class PlainHashes(dict):
@@ -63,7 +66,7 @@ class TokenHashes(dict):
         core = EDGES.sub("", raw)
         ends = ENDS_SENTENCE if raw.rstrip("\"')]}»”’")[-1:] in (".", "!", "?", ":") else 0
         if not core:
-            value = NO_WORD
+            value = _hash(raw) | NO_WORD
         elif NUMBER.fullmatch(core):
             value = _hash("<number>") | VALUE | ends
         elif core.lower() in UNITS:
@@ -74,12 +77,15 @@ class TokenHashes(dict):
         return value
 
 
-def template_windows(texts: list[str], known: TokenHashes, plain: PlainHashes, window: int, whole_short: bool):
+def template_windows(
+    texts: list[str], known: TokenHashes, plain: PlainHashes, window: int, whole_short: bool, signs: bool = False
+):
     """For each way to read: windows of all texts (text number, first token, size, hash), then each token's
     place, value mark and raw token.
 
     With ``whole_short`` a text of fewer tokens than ``window`` is one window of its own length.
-    Windows of templates need at least half their tokens to be plain words.
+    Windows of templates need at least half their tokens to be plain words. With ``signs`` the only way to
+    read is WITH_SIGNS, where tokens without letters or digits count and one plain word is enough.
     """
     raw, firsts, sizes = [], [], []
     for text in texts:
@@ -91,7 +97,7 @@ def template_windows(texts: list[str], known: TokenHashes, plain: PlainHashes, w
     value = np.fromiter(map(known.__getitem__, raw), np.uint64, len(raw))
     starts = np.zeros(len(raw) + 1, bool)
     starts[firsts] = True
-    word = np.flatnonzero((value & np.uint64(NO_WORD)) == 0)
+    word = np.arange(len(value)) if signs else np.flatnonzero((value & np.uint64(NO_WORD)) == 0)
     text_of = np.repeat(np.arange(len(texts)), sizes)[word]
     # a line start counts for the first word at or after it
     line_of = np.cumsum(starts[:-1])[word]
@@ -109,11 +115,15 @@ def template_windows(texts: list[str], known: TokenHashes, plain: PlainHashes, w
     size = np.minimum(window, count[text_of]) if whole_short else np.full(len(value), window)
     whole = np.flatnonzero(place + size <= count[text_of])
     none = np.zeros(len(value), bool)
-    for way, named in ((INNER_NAMES, capital & ~first), (ALL_NAMES, capital), (PLAIN, none)):
+    inner = capital & ~first
+    ways = ((WITH_SIGNS, inner),) if signs else ((INNER_NAMES, inner), (ALL_NAMES, capital), (PLAIN, none))
+    for way, named in ways:
         slot = none if way == PLAIN else named | valued
         token = as_words if way == PLAIN else np.where(named, np.uint64(NAME), bare)
-        values_before = np.concatenate(([0], np.cumsum(slot)))
-        fits = whole[(values_before[whole + size[whole]] - values_before[whole]) * 2 <= size[whole]]
+        other = slot | ((value & np.uint64(NO_WORD)) != 0) if signs else slot
+        others_before = np.concatenate(([0], np.cumsum(other)))
+        others = others_before[whole + size[whole]] - others_before[whole]
+        fits = whole[others < size[whole] if signs else others * 2 <= size[whole]]
         mixed = size[fits].astype(np.uint64) + np.uint64(way << 32)
         for k in range(window):
             inside = k < size[fits]
@@ -126,8 +136,26 @@ def template_windows(texts: list[str], known: TokenHashes, plain: PlainHashes, w
 WINDOWS = "text_id long, way int, place int, size int, window_hash long, slots array<string>"
 
 
-def _windows(window: int, sizes: list[int] | None, bitmap):
-    """Windows of each row; of documents only those in the bitmap, for each window size in use."""
+def _item_windows(texts: list[str], known: TokenHashes, plain: PlainHashes, window: int, least_whole: int):
+    """Windows of benchmark items; those without a template window are read with their signs as well.
+
+    Templates of fewer than ``least_whole`` tokens fit too many texts and count as plain words only.
+    """
+    templates = set()
+    for way, text, first, size, mixed, *tokens in template_windows(texts, known, plain, window, True):
+        long = (size >= min(least_whole, window)) | (way == PLAIN)
+        if way == INNER_NAMES:
+            templates.update(text[long].tolist())
+        yield way, text[long], first[long], size[long], mixed[long], *tokens
+    mostly_values = [
+        text if i not in templates and len(text.split()) >= least_whole else "" for i, text in enumerate(texts)
+    ]
+    if any(mostly_values):
+        yield from template_windows(mostly_values, known, plain, window, True, signs=True)
+
+
+def _windows(window: int, least_whole: int, sizes: list[tuple[int, bool]] | None, bitmap):
+    """Windows of each row; of documents only those in the bitmap, for each window size in use, with signs or without."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, plain = TokenHashes(), PlainHashes()
@@ -138,9 +166,8 @@ def _windows(window: int, sizes: list[int] | None, bitmap):
                 if len(known) > 500_000:
                     known.clear()
                     plain.clear()
-                found = (
-                    x for size in ([window] if sizes is None else sizes)
-                    for x in template_windows(texts, known, plain, size, sizes is None)
+                found = _item_windows(texts, known, plain, window, least_whole) if sizes is None else (
+                    x for size, signs in sizes for x in template_windows(texts, known, plain, size, False, signs)
                 )
                 for way, text, first, length, mixed, place, slot, word, raw in found:
                     if wanted is not None:
@@ -186,23 +213,26 @@ def benchmark_leaks(
     item_text_col: str = "text",
     window: int = 8,
     least_tokens: int = 13,
+    least_whole: int = 4,
 ) -> DataFrame:
     """Documents that hold a benchmark item: doc_id, item_id, matched_windows, item_windows, changed_values.
 
     A document matches if ``least_tokens`` consecutive tokens of an item, or the whole of a shorter
     item, recur in it up to consistent placeholder values; ``changed_values`` tells whether any of them
-    differ. Null and empty texts match nothing, nor do rows with a null id. Repeated rows of one id
+    differ. Items of fewer than ``least_whole`` tokens are found only word for word; signs count in items made
+    mostly of values. Null and empty texts match nothing, nor do rows with a null id. Repeated rows of one id
     count as one document. An empty benchmark or table gives an empty result.
     """
     spark = documents.sparkSession
     items = id_and_text(benchmark, item_col, item_text_col).where(F.col("doc_id").isNotNull()).dropDuplicates()
     asked = stored(
-        items.mapInArrow(_windows(window, None, None), WINDOWS), "benchmark-windows"
+        items.mapInArrow(_windows(window, least_whole, None, None), WINDOWS), "benchmark-windows"
     )
-    sizes = [r[0] for r in asked.select("size").distinct().collect()]  # at most ``window`` of them
+    in_use = asked.select("size", (F.col("way") == WITH_SIGNS).alias("signs")).distinct()
+    sizes = [tuple(r) for r in in_use.collect()]  # at most two for each size up to ``window``
     bitmap = spark.sparkContext.broadcast(_bitmap(asked))
     plain = id_and_text(documents, id_col, text_col).where(F.col("doc_id").isNotNull())
-    met = plain.mapInArrow(_windows(window, sizes, bitmap), WINDOWS)
+    met = plain.mapInArrow(_windows(window, least_whole, sizes, bitmap), WINDOWS)
 
     known = asked.select(F.col("text_id").alias("item_id"), "way", F.col("place").alias("item_place"), "window_hash", F.col("slots").alias("item_slots"))
     totals = known.groupBy("item_id", "way").agg(F.count_distinct("item_place").alias("item_windows"))
@@ -214,7 +244,8 @@ def benchmark_leaks(
         .agg(F.count_distinct("item_place").alias("matched_windows"), F.array_distinct(pairs).alias("values"))
     )
     consistent = F.size(F.array_distinct(F.col("values.item_slots"))) == F.size("values")
-    enough = F.col("matched_windows") >= F.least(F.col("item_windows"), F.lit(max(1, least_tokens - window + 1)))
+    part = F.when(F.col("way") != WITH_SIGNS, max(1, least_tokens - window + 1))  # null: the whole item
+    enough = F.col("matched_windows") >= F.least(F.col("item_windows"), part)
     changed = F.exists("values", lambda v: v["item_slots"] != v["slots"])
     return (
         aligned.join(totals, ["item_id", "way"])

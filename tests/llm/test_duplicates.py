@@ -208,12 +208,20 @@ def test_benchmark_items_are_found_with_other_values(spark):
 
 def test_short_items_are_found_in_mid_sentence_and_with_many_values(spark):
     tom = "Tom buys 12 red apples today. Tom eats 3 of them now. Tom keeps how many?"
-    items = ["What is the capital city of France?", "Compute 15 * 24", "Who Wrote The Long Green River Song?", tom]
+    long_sum = "Add 1 + 2 + 3 + 4 + 5 , then take 6 - 7 - 8 - 9"
+    items = [
+        "What is the capital city of France?", "Compute 15 * 24", "Who Wrote The Long Green River Song?", tom, long_sum, "Part 7",
+    ]
     items = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     rows = [
         (10, "Question 5 What is the capital city of France?"), (11, "now Compute 15 * 24 please"), (12, "Compute 16 * 25"),
         (13, "as asked, Who Wrote The Long Green River Song?"), (14, tom.replace("Tom", "Ben").replace("12", "40")),
         (15, tom.replace("Tom eats", "Ben eats")),  # one name became two
+        (16, "Compute 16 + 25"), (17, "Compute 16 *"), (18, "It says: compute 3 * 3."), (19, "Part 8 of 9"), (22, "see part 7"),
+        (20, "Now add 9 + 8 + 7 + 6 + 5 , then take 4 - 3 - 2 - 1 please"), (21, "Add 9 + 8 + 7 + 6 + 5 , then take 4 - 3 + 2 - 1"),
     ]
     found = decontamination.benchmark_leaks(_documents(spark, rows), items).collect()
-    assert {(r.doc_id, r.item_id): r.changed_values for r in found} == {(10, 0): False, (11, 1): False, (13, 2): False, (14, 3): True}
+    assert {(r.doc_id, r.item_id): r.changed_values for r in found} == {
+        (10, 0): False, (11, 1): False, (12, 1): True, (13, 2): False, (14, 3): True,
+        (18, 1): True, (20, 4): True, (22, 5): False,
+    }
