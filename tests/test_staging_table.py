@@ -4,7 +4,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from merchflow.operators import dashboard
+from merchflow.operators import dashboard, promotion
 from merchflow.sources import schemas
 from merchflow.sources.tables import ShopTables
 
@@ -30,3 +30,21 @@ def test_the_status_document_is_whole_and_in_order_when_made_from_small_pieces(s
     assert doc["counts"]["order_entry_pending"] == 22
     none = json.loads(dashboard.metadata_json(ShopTables(**empty)).first().doc)
     assert none["queue"] == [] and none["counts"]["orders"] == 0
+
+
+def test_rows_that_are_not_queued_stay_where_they_are(spark):
+    entries = _entries(spark, [(1, "A", "paid", False), (2, "B", "paid", True), (3, "C", "pending", False), (4, "D", "paid", False)])
+    outcomes = spark.createDataFrame([(1, True, None), (4, False, "no stock")], "line_key bigint, processed boolean, error_note string")
+    rows, others = promotion.split_by_outcome(entries, outcomes)
+    assert {r.id for r in rows.collect()} == {1, 4} and {r.id for r in others.collect()} == {2, 3}
+    plan = others._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_a_row_with_the_id_of_a_queued_one_takes_its_outcome_too(spark):
+    entries = _entries(spark, [(1, "A", "paid", False), (1, "A", "pending", False), (2, "B", None, None), (None, "C", "pending", False)])
+    outcomes = spark.createDataFrame([(1, True, "sold")], "line_key bigint, processed boolean, error_note string")
+    after = sorted((str(r.id), r.processed, r.error_note) for r in promotion.mark_outcomes(entries, outcomes).collect())
+    assert after == [("1", True, "sold"), ("1", True, "sold"), ("2", None, None), ("None", False, None)]
+    changed = promotion.changed_entries(entries, outcomes).collect()
+    assert [(r.id, r.processed) for r in changed] == [(1, True), (1, True)]
