@@ -6,9 +6,11 @@ audit reads each table once and reports ``(table_name, rule, row_id, ...)`` rows
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from merchflow.functions.distributed import materialize
 from merchflow.sources import schemas
 from merchflow.sources.tables import ShopTables
 
@@ -68,21 +70,38 @@ def audit_values(t: ShopTables) -> DataFrame:
     return _union(frames)
 
 
+def value_block(value: Column, kind: T.DataType) -> tuple[Column, Column]:
+    """A value's block and its bit there: 64 whole numbers in a row share one block, a text has its own."""
+    if isinstance(kind, T.IntegralType):
+        return F.shiftright(value, 6), F.expr("shiftleft(1L, cast(_v & 63 as int))")
+    return F.xxhash64(value), F.lit(1).cast("bigint")
+
+
 def audit_unique(t: ShopTables) -> DataFrame:
     """Rows whose non-NULL value of a unique column occurs more than once in its table.
 
-    Counts come from a partially aggregated group-by (a hot value costs one row per task),
-    and the clashing values are joined back to find their rows.
+    Blocks of values that have more rows than distinct bits are found first. Ids mostly follow one another, so
+    there are far fewer blocks than rows. Only the rows of those blocks are then counted value by value.
     """
     tables = t.as_dict()
     rules = [(name, "id") for name in schemas.SHOP_TABLES] + list(UNIQUE_COLUMNS)
-    frames = []
+    filled = []
     for name, column in rules:
-        df = tables[name].select(F.col("id").alias("row_id"), F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
-        clashes = df.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_v")
-        hits = df.join(clashes, "_v", "left_semi")
+        rows = tables[name].select(F.col("id").alias("row_id"), F.col(column).alias("_v")).filter(F.col("_v").isNotNull())
+        block, bit = value_block(F.col("_v"), rows.schema["_v"].dataType)
+        filled.append(rows.select("*", block.alias("_block"), bit.alias("_bit")))
+    crowded = [
+        rows.groupBy("_block").agg(F.count(F.lit(1)).alias("_n"), F.bit_or("_bit").alias("_bits"))
+        .filter(F.col("_n") > F.bit_count("_bits")).select(F.lit(place).alias("_rule"), "_block")
+        for place, rows in enumerate(filled)
+    ]
+    blocks = materialize(_union(crowded))  # its true size decides how it is joined
+    frames = []
+    for place, ((name, column), rows) in enumerate(zip(rules, filled, strict=True)):
+        near = rows.join(blocks.filter(F.col("_rule") == place).select("_block"), "_block", "left_semi").select("row_id", "_v")
+        clashes = near.groupBy("_v").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("_v")
         frames.append(
-            hits.select(
+            near.join(clashes, "_v", "left_semi").select(
                 F.lit(name).alias("table_name"),
                 F.lit(column).alias("rule"),
                 "row_id",

@@ -9,7 +9,9 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from merchflow.operators import audit
 from merchflow.plans import jobs
 from merchflow.sources.snapshots import SnapshotStore
 from merchflow.sources.tables import load_shop_tables
@@ -113,6 +115,13 @@ def test_shared_values(spark, shop):
     assert _rows(jobs.audit_unique(spark, folder)) == expected
 
 
+def test_ids_in_a_row_share_a_block(spark):
+    ids = spark.range(-640, 6400).selectExpr("id AS _v")
+    block, bit = audit.value_block(ids["_v"], ids.schema["_v"].dataType)
+    blocks = ids.groupBy(block.alias("b")).agg(F.bit_count(F.bit_or(bit)).alias("n")).collect()
+    assert len(blocks) == 110 and {r.n for r in blocks} == {64}
+
+
 def test_references_without_parent(spark, shop):
     folder, tables = shop
     expected = Counter()
