@@ -128,11 +128,11 @@ def overlapping_runs(store: SnapshotStore, baseline: ShopTables, requests: DataF
     (``queue``) and per form taken in (``form``).
     """
     start = current_tables(store, baseline)
-    held = start.order_entry.select("id")
+    last = start.order_entry.agg(F.max("id")).first()[0]  # rows that come later get higher ids
     queued = materialize(promotion.select_queue(start.order_entry).select("id"))
 
     def promote(t: ShopTables) -> str:
-        before = t.replace(order_entry=t.order_entry.join(held, "id", "left_semi"))
+        before = t.replace(order_entry=t.order_entry.filter(F.col("id") <= F.lit(last)))
         return publish_promotion(store, t, promotion.promote_entries(before), name("promotion"))
 
     jobs = [

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from merchflow.functions.distributed import dense_index, exclusive_prefix_sums
-from merchflow.operators import promotion
+from merchflow.operators import allocation, promotion
 from merchflow.sources.tables import load_shop_tables
 
 from test_promotion import _compare, _script_shortage
@@ -56,3 +56,20 @@ def test_allocation_with_small_chunks_matches_sequential_model(spark, data_dir):
     lines = promotion.script_lines(t.order_entry)
     run = promotion.promote(t, lines, promotion.PROFILES["script"], chunk_size=7)
     _compare(spark, t, run, _script_shortage, 1001)
+
+
+def test_rejected_orders_leave_the_rounds(spark):
+    """Order 10 waits for a chain of orders; meanwhile 40 orders too large for the rest of variant 99 are settled."""
+    chain = [(i, v, 1, 1) for i in range(1, 11) for v in (i, i + 1)]
+    crowd = [(10, 99, 1, 2), *((i, 99, 2, 2) for i in range(12, 52))]
+    rows = [*chain, (11, 99, 1, 2), *crowd]
+    run = allocation.allocate(spark.createDataFrame(rows, "orank bigint, variant_key bigint, d bigint, stock bigint"), sequential_rows=30)
+    left, accepted = {v: s for _, v, _, s in rows}, {}
+    for orank in sorted({r[0] for r in rows}):
+        lines = [r for r in rows if r[0] == orank]
+        accepted[orank] = all(d <= left[v] for _, v, d, _ in lines)
+        for _, v, d, _ in lines:
+            left[v] -= d * accepted[orank]
+    decided = {r.orank: r.accepted for r in run.decisions.collect()}
+    assert all(decided.get(orank, True) == fits for orank, fits in accepted.items())
+    assert run.rounds == 2

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from merchflow.operators import promotion
 from merchflow.plans import jobs, publish, schedule
 from merchflow.sources.snapshots import SnapshotStore, StaleTables
 from merchflow.sources.tables import load_shop_tables, read_table
@@ -55,9 +56,17 @@ def test_scheduled_runs_stopped_and_restarted(spark, folder, tmp_path):
     assert one.order_entry.count() - t.order_entry.count() == sum(row[1] for row in log)
 
 
-def test_runs_at_the_same_time_lose_nothing(spark, folder, work_dir):
+def test_runs_at_the_same_time_lose_nothing(spark, folder, work_dir, monkeypatch):
     t = load_shop_tables(spark, folder)
+    plans, promote = [], promotion.promote_entries
+
+    def noted(tables, *args, **options):
+        plans.append(tables.order_entry._jdf.queryExecution().optimizedPlan().toString())
+        return promote(tables, *args, **options)
+
+    monkeypatch.setattr(promotion, "promote_entries", noted)
     rows = jobs.overlapping_runs(spark, folder, work_dir).collect()
+    assert "Join" not in plans[0]  # the lines held at the start are found without moving the table
     queued = {r.id for r in t.order_entry.collect() if not r.processed and r.status == "paid"}
     accepted = {r.request_id for r in jobs.intake_orders(spark, folder).collect() if r.accepted}
     assert Counter((r.source, r.source_id) for r in rows) == Counter([("queue", i) for i in queued] + [("form", i) for i in accepted])
