@@ -171,3 +171,9 @@ def test_rerun_changes_nothing(spark):
     notes_1 = {r.id: (r.processed, r.error_note) for r in promotion.tables_after(after, second).order_entry.collect()}
     notes_0 = {r.id: (r.processed, r.error_note) for r in after.order_entry.collect()}
     assert notes_1 == notes_0
+
+
+def test_a_report_on_orders_makes_no_new_rows(spark):
+    run = promotion.promote_entries(_tables(spark, [(1, "x", 5)], [(1, "a", "R1", "x", 4, None)]))
+    assert promotion.run_summary(run).first().processed == 1
+    assert not {"new_customers", "new_orders", "new_items"} & vars(run).keys()
