@@ -10,6 +10,8 @@ it can be a handle at all, and the order of payment references, in which stock i
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,30 +53,46 @@ def _name(key: str, kind: str, raw: Column) -> Column:
     return _within_blanks(raw, F.initcap(F.concat(F.substring(letters, 1, 12), F.lit(" "), F.substring(letters, 13, 12))))
 
 
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _handle(key: str, raw: Column) -> Column:
     """A handle that is accepted, changed by cleaning, and equal to another after it, as ``raw`` is."""
-    bare = F.regexp_replace(text.py_strip(raw), "^@+", "")
-    handle, error = text.handle_rule(raw)
-    # what only the stored function refuses, a letter outside ASCII, stays a reason for it
-    foreign = F.when(handle.rlike(text.ASCII_HANDLE_PATTERN), "").otherwise("é")
-    plain = F.concat(_invented(key, "handle", handle), foreign)
-    spelling = _invented(key, "spelling", bare)
-    mixed = F.concat(
-        F.upper(F.substring(plain, 1, 1)),
-        F.array_join(
-            F.transform(
-                F.sequence(F.lit(2), F.length(plain)),
-                lambda i: F.when(F.substr(spelling, i, F.lit(1)) < "j", F.upper(F.substr(plain, i, F.lit(1))))
-                .otherwise(F.substr(plain, i, F.lit(1))),
+    stripped = text.py_strip(raw)
+    handle, _ = text.handle_rule(raw)  # null if refused
+
+    def accepted(seen: Column) -> Column:
+        # what only the stored function refuses, a letter outside ASCII, stays a reason for it
+        foreign = F.when(seen["handle"].rlike(text.ASCII_HANDLE_PATTERN), "").otherwise("é")
+        plain = F.concat(_invented(key, "handle", seen["handle"]), foreign)
+        return F.when(seen["bare"] == seen["handle"], plain).otherwise(
+            _with(F.struct(plain.alias("plain"), _invented(key, "spelling", seen["bare"]).alias("spelling")), mixed)
+        )
+
+    def mixed(letters: Column) -> Column:
+        plain, spelling = letters["plain"], letters["spelling"]
+        return F.concat(
+            F.upper(F.substring(plain, 1, 1)),
+            F.array_join(
+                F.transform(
+                    F.sequence(F.lit(2), F.length(plain)),
+                    lambda i: F.when(F.substr(spelling, i, F.lit(1)) < "j", F.upper(F.substr(plain, i, F.lit(1))))
+                    .otherwise(F.substr(plain, i, F.lit(1))),
+                ),
+                "",
             ),
-            "",
-        ),
-    )
-    ats = F.regexp_extract(text.py_strip(raw), "^@*", 0)
-    good = F.concat(ats, F.when(bare == handle, plain).otherwise(mixed))
-    normalized = F.lower(bare)
-    refused = F.concat(ats, F.lit("no handle "), _invented(key, "refused", normalized), F.when(bare == normalized, "").otherwise(F.upper(spelling)))
-    return _within_blanks(raw, F.when(error.isNull(), good).otherwise(refused))
+        )
+
+    def refused(seen: Column) -> Column:
+        normalized = F.lower(seen["bare"])
+        spelling = F.upper(_invented(key, "spelling", seen["bare"]))
+        return F.concat(F.lit("no handle "), _invented(key, "refused", normalized), F.when(seen["bare"] == normalized, "").otherwise(spelling))
+
+    seen = F.struct(F.regexp_replace(stripped, "^@+", "").alias("bare"), handle.alias("handle"))
+    made = _with(seen, lambda seen: F.when(seen["handle"].isNotNull(), accepted(seen)).otherwise(refused(seen)))
+    return _within_blanks(raw, F.concat(F.regexp_extract(stripped, "^@*", 0), made))
 
 
 def _note(raw: Column) -> Column:

@@ -6,6 +6,7 @@ import collections
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from merchflow.operators import anonymize
 from merchflow.plans import jobs
@@ -62,3 +63,10 @@ def test_handles_of_every_spelling(spark):
     core = {m.strip().lstrip("@").lower() for m in made[:7]}
     assert core == {made[0]} and made[8].lower() == made[7]
     assert all(" " in m.lstrip("@") for m in made[9:14])
+
+
+def test_digests_of_a_handle_are_not_worked_out_for_each_letter(spark):
+    """One digest per kind and spelling, none inside the loop over the letters."""
+    made = spark.range(1).select(anonymize._handle("key", F.col("id").cast("string")).alias("made"))
+    plan = made._jdf.queryExecution().optimizedPlan().expressions().mkString("\n")
+    assert 0 < plan.count("sha2(") <= 5
