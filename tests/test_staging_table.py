@@ -48,3 +48,9 @@ def test_a_row_with_the_id_of_a_queued_one_takes_its_outcome_too(spark):
     assert after == [("1", True, "sold"), ("1", True, "sold"), ("2", None, None), ("None", False, None)]
     changed = promotion.changed_entries(entries, outcomes).collect()
     assert [(r.id, r.processed) for r in changed] == [(1, True), (1, True)]
+
+
+def test_a_queued_row_without_an_outcome_is_not_among_the_changed_ones(spark):
+    entries = _entries(spark, [(1, "A", "paid", False), (2, "B", "paid", False), (3, "C", "paid", True)])
+    outcomes = spark.createDataFrame([(2, False, "no stock")], "line_key bigint, processed boolean, error_note string")
+    assert [(r.id, r.error_note) for r in promotion.changed_entries(entries, outcomes).collect()] == [(2, "no stock")]
