@@ -4,7 +4,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from merchflow.operators import dashboard, promotion
+from merchflow.operators import dashboard, intake, promotion
 from merchflow.sources import schemas
 from merchflow.sources.tables import ShopTables
 
@@ -54,3 +54,22 @@ def test_a_queued_row_without_an_outcome_is_not_among_the_changed_ones(spark):
     entries = _entries(spark, [(1, "A", "paid", False), (2, "B", "paid", False), (3, "C", "paid", True)])
     outcomes = spark.createDataFrame([(2, False, "no stock")], "line_key bigint, processed boolean, error_note string")
     assert [(r.id, r.error_note) for r in promotion.changed_entries(entries, outcomes).collect()] == [(2, "no stock")]
+
+
+def test_submissions_are_checked_once_for_results_and_new_rows(spark):
+    rows = {
+        "product_variants": [{"id": 1, "variant_id": "tee-m", "product_id": 1, "current_stock": 5}],
+        "products": [{"id": 1, "name": "Tee", "category_id": 1, "base_price": Decimal("9.00"), "procurement_price": Decimal("4.00")}],
+    }
+    t = ShopTables(**{name: spark.createDataFrame(rows.get(name, []), schema) for name, schema in schemas.SHOP_TABLES.items()})
+    at = dt.datetime(2024, 1, 2)
+    # forms made up for the test
+    forms = [
+        {"request_id": n, "submitted_at": at, "insta_handle": "buyer", "paypal_reference": "R", "variant_id": code, "quantity": 1}
+        for n, code in ((5, "tee-m"), (5, "tee-m"), (6, "mug"))
+    ]
+    results, new = intake.intake(spark.createDataFrame(forms, schemas.INTAKE_REQUESTS), t)
+    plan = results._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
+    assert {r.request_id: r.accepted for r in results.collect()} == {5: True, 6: False}
+    assert [(r.id, r.unit_price) for r in new.collect()] == [(1, Decimal("9.00"))]
