@@ -4,6 +4,9 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
+from merchflow.functions import text
 from merchflow.operators import dashboard, intake, promotion
 from merchflow.sources import schemas
 from merchflow.sources.tables import ShopTables
@@ -73,3 +76,17 @@ def test_submissions_are_checked_once_for_results_and_new_rows(spark):
     assert "Join" not in plan and "Aggregate" not in plan
     assert {r.request_id: r.accepted for r in results.collect()} == {5: True, 6: False}
     assert [(r.id, r.unit_price) for r in new.collect()] == [(1, Decimal("9.00"))]
+
+
+def test_each_pattern_of_the_cleaning_rules_is_matched_once_for_a_row(spark):
+    lines = promotion.script_lines(_entries(spark, [(1, " A ", "paid", False)]))
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace") == 1
+    row = lines.first()
+    assert (row.ok, row.group_ref, row.handle, row.out_handle) == (True, "A", "buyer1", "buyer1")
+
+
+def test_white_space_is_stripped_as_python_does(spark):
+    spaces = [chr(i) for i in range(0x3001) if chr(i).isspace()]
+    values = [f"{c}a{c}b{c}{c}" for c in [*spaces, "\u200b", "x"]] + ["".join(spaces), "", None]
+    rows = spark.createDataFrame([(v,) for v in values], "v string").select("v", text.py_strip(F.col("v")).alias("stripped"))
+    assert all(r.stripped == (None if r.v is None else r.v.strip()) for r in rows.collect())
